@@ -76,7 +76,8 @@ def linear_trend_fit(series: DataFrame, by: Sequence[str] = (), value: str = "re
         *[F.sum(expr).alias(name) for name, expr in terms.items()],
         F.max(order).alias("last_month"))
     slope, intercept = _fit_from_sums(*(F.col(c) for c in ("n", "sx", "sy", "sxx", "sxy")))
-    return sums.select(*by, slope.alias("slope"), intercept.alias("intercept"),
+    # A keyless aggregate of an empty series still yields one row; drop it.
+    return sums.where(F.col("n") > 0).select(*by, slope.alias("slope"), intercept.alias("intercept"),
                        F.col("n").cast("bigint").alias("n"), "last_month")
 
 

@@ -1,0 +1,6 @@
+WITH {{clean}},
+{{category_report}}
+SELECT category, total_revenue,
+       CAST(CAST(ROUND(CAST(total_revenue AS DECIMAL(30,0)) * 0.00001, 1) AS DECIMAL(38,1)) AS VARCHAR) || 'L'
+           AS revenue_label
+FROM category_report ORDER BY total_revenue, category NULLS FIRST

@@ -1,0 +1,3 @@
+WITH {{clean}},
+{{city_report}}
+SELECT * FROM city_report ORDER BY revenue DESC, city NULLS FIRST

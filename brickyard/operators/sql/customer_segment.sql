@@ -1,0 +1,3 @@
+WITH {{clean}},
+{{segment_report}}
+SELECT * FROM segment_report ORDER BY revenue DESC, customer_type NULLS FIRST

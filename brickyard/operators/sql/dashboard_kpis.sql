@@ -1,0 +1,15 @@
+WITH {{clean}},
+{{category_report}},
+{{segment_report}},
+totals AS (
+    SELECT (SELECT COALESCE(SUM(total_revenue), 0) FROM category_report) AS total_revenue,
+           (SELECT COALESCE(SUM(gross_margin), 0) FROM category_report) AS margin,
+           (SELECT COUNT(*) FROM clean) AS total_transactions,
+           (SELECT COALESCE(SUM(num_customers), 0) FROM segment_report) AS active_customers
+)
+SELECT CAST(total_revenue AS BIGINT) AS total_revenue,
+       CASE WHEN total_revenue <> 0 THEN CAST(margin AS DOUBLE) / CAST(total_revenue AS DOUBLE) END
+           AS gross_margin_ratio,
+       CAST(total_transactions AS BIGINT) AS total_transactions,
+       CAST(active_customers AS BIGINT) AS active_customers
+FROM totals

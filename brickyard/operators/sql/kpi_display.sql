@@ -1,0 +1,19 @@
+WITH {{clean}},
+{{category_report}},
+{{segment_report}},
+totals AS (
+    SELECT (SELECT COALESCE(SUM(total_revenue), 0) FROM category_report) AS total_revenue,
+           (SELECT COALESCE(SUM(gross_margin), 0) FROM category_report) AS margin,
+           (SELECT COUNT(*) FROM clean) AS total_transactions,
+           (SELECT COALESCE(SUM(num_customers), 0) FROM segment_report) AS active_customers
+)
+SELECT 'Total Revenue' AS kpi, format('{:,}', CAST(total_revenue AS BIGINT)) AS display FROM totals
+UNION ALL
+SELECT 'Gross Margin %',
+       COALESCE(CAST(CAST(ROUND(CAST(CAST(margin AS DOUBLE) / CAST(total_revenue AS DOUBLE) * 100 AS DECIMAL(38,10)), 1)
+                          AS DECIMAL(38,1)) AS VARCHAR) || '%', '')
+FROM totals
+UNION ALL
+SELECT 'Total Transactions', format('{:,}', CAST(total_transactions AS BIGINT)) FROM totals
+UNION ALL
+SELECT 'Active Customers', CAST(CAST(active_customers AS BIGINT) AS VARCHAR) FROM totals

@@ -1,0 +1,3 @@
+WITH {{clean}},
+{{category_report}}
+SELECT * FROM category_report ORDER BY total_revenue DESC, category NULLS FIRST
