@@ -52,6 +52,7 @@ def csv_scan_tolerant(spark: SparkSession, path: str, schema: T.StructType,
     with_corrupt = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
     return (spark.read.options(**_COMMON)
             .option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", "true")
             .option("columnNameOfCorruptRecord", corrupt_column)
             .option("emptyValue", "")
             .schema(with_corrupt)
