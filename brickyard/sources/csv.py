@@ -8,6 +8,7 @@ turning into a silent null.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Formats shared by the writer and the reader, so a written export reads back
@@ -15,6 +16,11 @@ from pyspark.sql import types as T
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Spark reads both an empty field and a quoted empty string as the null value
+# unless the two are told apart: a quoted empty string is read as this
+# sentinel and turned back into "" after parsing.
+_EMPTY_SENTINEL = "\u0000"
+
 _COMMON = {
     "header": "true",
     "sep": ",",
@@ -28,21 +34,29 @@ _COMMON = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with a declared schema; an empty field is null.
+def _restore_empty_strings(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_SENTINEL, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields] + [c for c in df.columns if c not in schema.fieldNames()])
+
+
+def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read headed CSV with a declared schema; an empty field is null, a quoted ``""`` is empty text.
 
     ``FAILFAST`` makes any unparseable value raise when the scan runs, and
     ``enforceSchema=false`` checks the header against the declared names.
     """
-    return (spark.read.options(**_COMMON)
-            .option("mode", "FAILFAST")
-            .option("enforceSchema", "false")
-            .option("emptyValue", "")
-            .schema(schema)
-            .csv(path))
+    raw = (spark.read.options(**_COMMON)
+           .option("mode", "FAILFAST")
+           .option("enforceSchema", "false")
+           .option("emptyValue", _EMPTY_SENTINEL)
+           .schema(schema)
+           .csv(path))
+    return _restore_empty_strings(raw, schema)
 
 
-def csv_scan_tolerant(spark: SparkSession, path: str, schema: T.StructType,
+def csv_scan_tolerant(spark: SparkSession, path: str | list[str], schema: T.StructType,
                       corrupt_column: str = "_corrupt_record") -> DataFrame:
     """Read CSV keeping unparseable lines visible in ``corrupt_column``.
 
@@ -50,13 +64,14 @@ def csv_scan_tolerant(spark: SparkSession, path: str, schema: T.StructType,
     bad lines are found in one distributed pass instead of one job per file.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-    return (spark.read.options(**_COMMON)
-            .option("mode", "PERMISSIVE")
-            .option("recursiveFileLookup", "true")
-            .option("columnNameOfCorruptRecord", corrupt_column)
-            .option("emptyValue", "")
-            .schema(with_corrupt)
-            .csv(path))
+    raw = (spark.read.options(**_COMMON)
+           .option("mode", "PERMISSIVE")
+           .option("recursiveFileLookup", "true")
+           .option("columnNameOfCorruptRecord", corrupt_column)
+           .option("emptyValue", _EMPTY_SENTINEL)
+           .schema(with_corrupt)
+           .csv(path))
+    return _restore_empty_strings(raw, schema)
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
