@@ -53,13 +53,15 @@ def season_factor(date: Column | str) -> Column:
     return expr.otherwise(F.lit(REGULAR_SEASON[1]))
 
 
-def day_spine(bounds: DataFrame, start_col: str = "start", end_col: str = "end") -> DataFrame:
+def day_spine(bounds: DataFrame, start_col: str = "start", end_col: str = "end",
+              keep_start: bool = False) -> DataFrame:
     """One row per day from ``start`` to ``end`` of each bounds row.
 
     ``bounds`` is normally one aggregated row, so the generated days are bounded
     by the calendar, not by the size of the data.
     """
-    return bounds.select(F.explode(F.sequence(F.col(start_col), F.col(end_col))).alias("date"))
+    days = F.explode(F.sequence(F.col(start_col), F.col(end_col))).alias("date")
+    return bounds.select(F.col(start_col), days) if keep_start else bounds.select(days)
 
 
 def month_spine(start_month: Column, end_month: Column) -> Column:

@@ -137,13 +137,12 @@ def revenue_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every day from the first to the last sales date, with month keys and day offsets."""
-    dates = read_table(spark, tables_dir, "sales_raw").where(F.col("date").isNotNull())
+    dates = read_table(spark, tables_dir, "sales_raw").select("date")
     bounds = dates.agg(F.min("date").alias("start"), F.max("date").alias("end")).where(F.col("start").isNotNull())
-    days = day_spine(bounds)
-    first = dates.select(F.min("date")).scalar()
+    days = day_spine(bounds, keep_start=True)
     return days.select("date", month_key("date").alias("month"),
                        F.trunc("date", "month").alias("month_start"),
-                       F.datediff("date", first).cast("bigint").alias("day_index"))
+                       F.datediff("date", "start").cast("bigint").alias("day_index"))
 
 
 def season_factor_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,17 +285,17 @@ def _kpis(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFr
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four headline KPIs."""
+    """The four headline KPIs, from one cleaning pass."""
     t = read_tables(spark, tables_dir, "products", "customers")
-    return _kpis(_clean(spark, tables_dir), t["products"], t["customers"])
+    facts = dashboard.line_facts(_clean(spark, tables_dir))
+    return dashboard.kpis_from_facts(facts, t["products"], t["customers"])
 
 
 def dashboard_kpis_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPIs with the active-customer count estimated by HyperLogLog++."""
     t = read_tables(spark, tables_dir, "products", "customers")
-    clean = _clean(spark, tables_dir)
-    return dashboard.dashboard_kpis(reports.revenue_by_category(clean, t["products"]),
-                                    reports.approx_segment_buyers(clean, t["customers"]), clean)
+    facts = dashboard.line_facts(_clean(spark, tables_dir))
+    return dashboard.kpis_from_facts(facts, t["products"], t["customers"], approx_rsd=0.005)
 
 
 def kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:

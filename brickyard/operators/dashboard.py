@@ -30,6 +30,64 @@ def dashboard_kpis(category_report: DataFrame, segment_report: DataFrame, clean:
              .unionByName(clean.agg(nothing.alias("rev"), nothing.alias("margin"),
                                     F.count(F.lit(1)).cast("bigint").alias("rows"),
                                     nothing.alias("buyers"))))
+    return _kpi_row(parts)
+
+
+def line_facts(clean: DataFrame) -> DataFrame:
+    """Clean lines summed per (product, customer): revenue, margin and line count.
+
+    The KPIs need sums by product, by customer and overall; one aggregate at
+    this grain (map-side partial, so hot keys collapse early) feeds all three.
+    """
+    return clean.groupBy("product_id", "customer_id").agg(
+        F.sum("net_revenue").alias("revenue"),
+        F.sum(F.col("net_revenue") - F.col("total_cost")).alias("margin"),
+        F.count(F.lit(1)).alias("lines"))
+
+
+def kpis_from_facts(facts: DataFrame, products: DataFrame, customers: DataFrame,
+                    approx_rsd: float | None = None) -> DataFrame:
+    """The four KPIs from :func:`line_facts`, with the same values as :func:`dashboard_kpis`.
+
+    One plan, one pass: the facts are left-joined to both masters with match
+    flags, then a single grouping-sets aggregate produces the per-category
+    sums, the per-segment buyers and the grand total together (Spark expands
+    each fact row once per set and shuffles once). Category totals are
+    rounded per category before they are summed, as the dashboard defines
+    them. ``approx_rsd`` switches the buyer count to a HyperLogLog++ estimate
+    with that relative error.
+    """
+    joined = (facts
+              .join(products.select("product_id", "category", F.lit(True).alias("_kp")), "product_id", "left")
+              .join(customers.select("customer_id", "customer_type", F.lit(True).alias("_kc")),
+                    "customer_id", "left")
+              .select("category", "customer_type", "customer_id", "revenue", "margin", "lines",
+                      F.col("_kp").isNotNull().alias("known_product"),
+                      F.col("_kc").isNotNull().alias("known_customer")))
+    category_set = ["known_product", "category"]
+    segment_set = ["known_customer", "customer_type"] + ([] if approx_rsd else ["customer_id"])
+    keys = category_set + segment_set
+    aggs = [F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin"),
+            F.sum("lines").alias("lines"), F.grouping_id().alias("gid")]
+    if approx_rsd:
+        aggs.append(F.approx_count_distinct("customer_id", approx_rsd).alias("buyers"))
+    sets = joined.groupingSets([category_set, segment_set, []], *keys).agg(*aggs)
+    width = len(keys)
+    category_gid = (1 << len(segment_set)) - 1
+    segment_gid = ((1 << width) - 1) ^ category_gid
+    total_gid = (1 << width) - 1
+    in_category = (F.col("gid") == category_gid) & F.col("known_product")
+    in_segment = (F.col("gid") == segment_gid) & F.col("known_customer")
+    buyers = F.col("buyers") if approx_rsd else F.lit(1)
+    parts = sets.select(
+        F.when(in_category, F.round("revenue", 0)).cast("bigint").alias("rev"),
+        F.when(in_category, F.round("margin", 0)).cast("bigint").alias("margin"),
+        F.when(F.col("gid") == total_gid, F.col("lines")).cast("bigint").alias("rows"),
+        F.when(in_segment, buyers).cast("bigint").alias("buyers"))
+    return _kpi_row(parts)
+
+
+def _kpi_row(parts: DataFrame) -> DataFrame:
     totals = parts.agg(F.coalesce(F.sum("rev"), F.lit(0)).cast("bigint").alias("total_revenue"),
                        F.coalesce(F.sum("margin"), F.lit(0)).cast("bigint").alias("margin"),
                        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_transactions"),

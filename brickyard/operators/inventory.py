@@ -32,9 +32,11 @@ def monthly_units_sold(raw: DataFrame, products: DataFrame) -> DataFrame:
     """
     dated = raw.where(F.col("date").isNotNull()).select(
         "product_id", month_key("date").alias("month"), "quantity")
-    first = dated.select(F.min("month")).scalar()
-    last = dated.select(F.max("month")).scalar()
-    grid = (products.select("product_id", F.explode(month_spine(first, last)).alias("month_start"))
+    # One scalar subquery holds both ends of the range; Spark runs it once.
+    bounds = raw.select(F.struct(month_key(F.min("date")).alias("first"),
+                                 month_key(F.max("date")).alias("last"))).scalar()
+    grid = (products.select("product_id", F.explode(month_spine(bounds.getField("first"), bounds.getField("last")))
+                            .alias("month_start"))
             .select("product_id", month_key("month_start").alias("month")))
     sold = dated.groupBy("product_id", "month").agg(
         F.sum(F.greatest(F.col("quantity"), F.lit(0))).alias("sold"))

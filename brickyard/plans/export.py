@@ -10,6 +10,9 @@ after a stop leaves no partial or doubled output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,17 @@ def _count_rows(spark: SparkSession, name_col: str, written: dict[str, DataFrame
     return out
 
 
+def _run_all(writes: dict[str, Callable[[], DataFrame]], parallel: int) -> dict[str, DataFrame]:
+    """Run independent writes as concurrent Spark jobs; return what each wrote, by name.
+
+    The outputs are small and independent, so submitting them together lets
+    the scheduler overlap their stages instead of running them one by one.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write) for name, write in writes.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def report_frames(clean: DataFrame, products: DataFrame, customers: DataFrame,
                   stock: DataFrame) -> dict[str, DataFrame]:
     """The eight exported reports over one clean table."""
@@ -57,7 +71,7 @@ def report_frames(clean: DataFrame, products: DataFrame, customers: DataFrame,
     }
 
 
-def export_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def export_reports(spark: SparkSession, tables_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
     """Audit and clean the raw sales once, then write the eight reports as headed CSV.
 
     Writes ``audit_summary`` and ``sales_clean`` (Parquet) beside the reports
@@ -68,20 +82,24 @@ def export_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     t = read_tables(spark, tables_dir, "products", "customers", "sales_raw", "inventory")
     csv_sink(quality.audit_summary(t["sales_raw"]), f"{out_dir}/audit_summary", single_file=True)
     clean = store_clean(spark, t["sales_raw"], f"{out_dir}/sales_clean")
-    written = {}
-    for name, df in report_frames(clean, t["products"], t["customers"], t["inventory"]).items():
-        path = f"{out_dir}/{name}"
-        csv_sink(df, path, single_file=True)
-        written[name] = csv_scan(spark, path, df.schema)
-    manifest = _count_rows(spark, "report", written)
-    return manifest
+
+    def writer(name: str, df: DataFrame) -> Callable[[], DataFrame]:
+        def write() -> DataFrame:
+            path = f"{out_dir}/{name}"
+            csv_sink(df, path, single_file=True)
+            return csv_scan(spark, path, df.schema)
+        return write
+
+    frames = report_frames(clean, t["products"], t["customers"], t["inventory"])
+    written = _run_all({name: writer(name, df) for name, df in frames.items()}, parallel)
+    return _count_rows(spark, "report", {name: written[name] for name in REPORTS})
 
 
 def dashboard_frames(clean: DataFrame, products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
     """The eight dashboard tables over one clean table."""
     category = reports.revenue_by_category(clean, products)
     segment = reports.customer_segment(clean, customers)
-    kpis = dashboard.dashboard_kpis(category, segment, clean)
+    kpis = dashboard.kpis_from_facts(dashboard.line_facts(clean), products, customers)
     series = reports.monthly_revenue_trend(clean).where(F.col("month").isNotNull())
     monthly = forecast.actual_and_forecast(forecast.trend_with_ma(series),
                                            forecast.forecast_next(forecast.linear_trend_fit(series)))
@@ -97,7 +115,7 @@ def dashboard_frames(clean: DataFrame, products: DataFrame, customers: DataFrame
     }
 
 
-def dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
     """Build the dashboard's eight tables as Parquet under ``out_dir``, each replacing the last.
 
     One cleaning pass feeds every table. Returns ``(table_name, row_count)``
@@ -105,9 +123,14 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     """
     t = read_tables(spark, tables_dir, "products", "customers", "sales_raw")
     clean = store_clean(spark, t["sales_raw"], f"{out_dir}/sales_clean")
-    written = {}
-    for name, df in dashboard_frames(clean, t["products"], t["customers"]).items():
-        path = f"{out_dir}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        written[name] = spark.read.schema(df.schema).parquet(path)
-    return _count_rows(spark, "table_name", written)
+
+    def writer(name: str, df: DataFrame) -> Callable[[], DataFrame]:
+        def write() -> DataFrame:
+            path = f"{out_dir}/{name}"
+            df.coalesce(1).write.mode("overwrite").parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+        return write
+
+    frames = dashboard_frames(clean, t["products"], t["customers"])
+    written = _run_all({name: writer(name, df) for name, df in frames.items()}, parallel)
+    return _count_rows(spark, "table_name", {name: written[name] for name in DASHBOARD_TABLES})
