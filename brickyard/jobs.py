@@ -116,6 +116,21 @@ def approx_city_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             read_table(spark, tables_dir, "customers"))
 
 
+def margin_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, margin and margin percent per product, lowest margin first."""
+    return reports.margin_by_product(_clean(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
+def price_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines charged other than the list price, per product and month."""
+    return reports.price_drift_audit(_clean(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
+def late_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late raw lines were loaded, per sale month."""
+    return quality.late_load_audit(read_table(spark, tables_dir, "sales_raw"))
+
+
 def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded clean revenue per category and month."""
     return reports.monthly_revenue_by(_clean(spark, tables_dir), read_table(spark, tables_dir, "products"),
@@ -303,6 +318,12 @@ def kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.kpi_display(dashboard_kpis(spark, tables_dir))
 
 
+def report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer segment report under the dashboard sheet's labels and number formats."""
+    segment = customer_segment(spark, tables_dir)
+    return dashboard.report_table(segment, dashboard.SEGMENT_SHEET)
+
+
 def sales_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 100 clean rows in a total sort order."""
     return dashboard.sales_sample(_clean(spark, tables_dir), 100)

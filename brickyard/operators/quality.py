@@ -140,3 +140,23 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for df in counts[1:]:
         out = out.unionByName(df)
     return out
+
+
+def utc_date(ts: str = "loaded_at"):
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
+def late_load_audit(raw: DataFrame) -> DataFrame:
+    """How late raw lines reach the warehouse, per sale month.
+
+    One row per month of sale date (null dates form a null month): ``lines``,
+    ``late_lines`` (loaded more than one day after the sale, by UTC load date)
+    and ``max_delay_days``. A month is final once no more late lines can
+    arrive for it, which tells a monthly report when it can be frozen.
+    """
+    delay = F.datediff(utc_date("loaded_at"), F.col("date"))
+    return (raw.groupBy(F.date_format("date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(delay > 1).cast("bigint").alias("late_lines"),
+                 F.max(delay).cast("bigint").alias("max_delay_days")))

@@ -107,27 +107,74 @@ def city_performance(clean: DataFrame, customers: DataFrame) -> DataFrame:
 def approx_segment_buyers(clean: DataFrame, customers: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Segments with exact revenue and an estimated buyer count (HyperLogLog++).
 
-    The estimate needs no shuffle of customer ids: each map task keeps one
-    sketch per segment. ``rsd`` is the relative standard error.
+    Lines are first summed per customer, so the join with the master is at
+    customer grain; each segment then keeps one sketch of its buyers.
+    ``rsd`` is the relative standard error.
     """
-    joined = clean.select("customer_id", "net_revenue").join(
-        customers.select("customer_id", "customer_type"), "customer_id")
+    per_customer = clean.groupBy("customer_id").agg(F.sum("net_revenue").alias("revenue"))
+    joined = per_customer.join(customers.select("customer_id", "customer_type"), "customer_id")
     return (joined.groupBy("customer_type")
             .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("num_customers"),
-                 rounded(F.sum("net_revenue")).alias("revenue"))
+                 rounded(F.sum("revenue")).alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc_nulls_first("customer_type")))
 
 
-def approx_city_transactions(clean: DataFrame, customers: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """City performance with exact revenue and an estimated distinct transaction count."""
-    joined = clean.select("customer_id", "transaction_id", "net_revenue").join(
-        customers.select("customer_id", "city"), "customer_id")
+def approx_city_transactions(clean: DataFrame, customers: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """City performance with exact revenue and an estimated distinct transaction count.
+
+    Each customer's transaction ids are folded into a HyperLogLog sketch
+    (map-side partial aggregation absorbs a customer with a large share of
+    all lines), the sketches meet the master at customer grain, and each
+    city unions its customers' sketches. No sales line is joined. With
+    ``lg_config_k`` 16 the relative standard error is about 0.4 %.
+    """
+    per_customer = clean.groupBy("customer_id").agg(
+        F.hll_sketch_agg("transaction_id", lg_config_k).alias("ids"),
+        F.sum("net_revenue").alias("revenue"))
+    joined = per_customer.join(customers.select("customer_id", "city"), "customer_id")
     return (joined.groupBy("city")
-            .agg(rounded(F.sum("net_revenue")).alias("revenue"),
-                 F.approx_count_distinct("transaction_id", rsd).cast("bigint").alias("transactions"))
+            .agg(rounded(F.sum("revenue")).alias("revenue"),
+                 F.hll_sketch_estimate(F.hll_union_agg("ids")).cast("bigint").alias("transactions"))
             .orderBy(F.desc("revenue"), F.asc_nulls_first("city")))
 
 
+def margin_by_product(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue, gross margin and margin percent per product, lowest margin percent first.
+
+    Finds the low-margin lines inside a category. Cost comes from the sales
+    line; lines are summed per product before the join.
+    """
+    per_product = clean.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), F.sum("net_revenue").alias("revenue"),
+        F.sum(F.col("net_revenue") - F.col("total_cost")).alias("margin"))
+    joined = per_product.join(products.select("product_id", "product_name", "category"), "product_id")
+    return (joined.select(
+        "product_id", "product_name", "category", F.col("units").cast("bigint").alias("units_sold"),
+        rounded(F.col("revenue")).alias("revenue"), rounded(F.col("margin")).alias("gross_margin"),
+        F.round(F.try_divide(F.col("margin") * 100, F.col("revenue")), 1).cast("double").alias("margin_pct"))
+        .orderBy(F.asc_nulls_last("margin_pct"), "product_id"))
+
+
+def price_drift_audit(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean lines charged a unit price other than the product's current list price.
+
+    One row per product and sale month with such lines: the number of lines,
+    their units, and ``price_gap`` = Σ (list price − charged price) × quantity,
+    exact in cents (positive when customers paid less than list). Lines are
+    first summed per (product, month, charged price), so the join sees at most
+    a few rows per product and month.
+    """
+    per_price = (clean.groupBy("product_id", month_key("date").alias("month"), "unit_price")
+                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")))
+    listed = products.select("product_id", F.col("unit_price").alias("list_price"))
+    drifted = (per_price.join(listed, "product_id")
+               .where(F.col("unit_price") != F.col("list_price")))
+    return (drifted.groupBy("product_id", "month")
+            .agg(F.sum("lines").cast("bigint").alias("lines"), F.sum("units").cast("bigint").alias("units"),
+                 F.sum((F.col("list_price") - F.col("unit_price")) * F.col("units"))
+                 .cast("decimal(38,2)").alias("price_gap")))
+
+
 def monthly_revenue_by(clean: DataFrame, master: DataFrame, key: str, group: str,
                        drop_null_months: bool = False) -> DataFrame:
     """Rounded revenue per ``group`` of a master and calendar month.

@@ -1,0 +1,5 @@
+WITH {{clean}},
+{{segment_report}}
+SELECT customer_type AS "Customer Type", num_customers AS "Num Customers",
+       format('{:,}', revenue) AS "Revenue", format('{:,}', avg_revenue_per_customer) AS "Avg Revenue / Customer"
+FROM segment_report
