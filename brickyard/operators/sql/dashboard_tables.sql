@@ -1,0 +1,14 @@
+WITH {{clean}},
+{{category_report}},
+{{segment_report}},
+{{city_report}},
+{{monthly_report}},
+{{report_counts}}
+SELECT 'kpis' AS table_name, CAST(1 AS BIGINT) AS row_count
+UNION ALL SELECT 'kpi_display', CAST(4 AS BIGINT)
+UNION ALL SELECT 'category_summary', CAST(COUNT(*) AS BIGINT) FROM category_report
+UNION ALL SELECT 'monthly_summary', CAST(n + CASE WHEN n > 0 THEN 3 ELSE 0 END AS BIGINT) FROM month_count
+UNION ALL SELECT 'customer_segment', CAST(COUNT(*) AS BIGINT) FROM segment_report
+UNION ALL SELECT 'city_summary', CAST(COUNT(*) AS BIGINT) FROM city_report
+UNION ALL SELECT 'top10_products', CAST(n AS BIGINT) FROM top_count
+UNION ALL SELECT 'sales_sample', CAST(LEAST(100, (SELECT COUNT(*) FROM clean)) AS BIGINT)

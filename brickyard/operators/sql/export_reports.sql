@@ -1,0 +1,16 @@
+WITH {{clean}},
+{{category_report}},
+{{segment_report}},
+{{city_report}},
+{{monthly_report}},
+{{report_counts}}
+SELECT 'revenue_by_category' AS report, CAST(COUNT(*) AS BIGINT) AS row_count FROM category_report
+UNION ALL SELECT 'monthly_revenue_trend', CAST(COUNT(*) AS BIGINT) FROM monthly_report
+UNION ALL SELECT 'top10_products', CAST(n AS BIGINT) FROM top_count
+UNION ALL SELECT 'customer_segment', CAST(COUNT(*) AS BIGINT) FROM segment_report
+UNION ALL SELECT 'at_risk_inventory', CAST(COUNT(*) AS BIGINT)
+          FROM inventory i JOIN products p ON p.product_id = i.product_id
+          WHERE i.closing_stock < i.reorder_level AND i.month = (SELECT MAX(month) FROM inventory)
+UNION ALL SELECT 'city_performance', CAST(COUNT(*) AS BIGINT) FROM city_report
+UNION ALL SELECT 'monthly_trend_with_ma', CAST(n AS BIGINT) FROM month_count
+UNION ALL SELECT 'revenue_forecast_next3', CAST(CASE WHEN n > 0 THEN 3 ELSE 0 END AS BIGINT) FROM month_count
