@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, stating what each report returns.
+"""Expected results written as SQL in DuckDB's dialect, one statement per report.
 
 The tests run these over the same Parquet tables, registered as views under
 their table names, and compare the Spark jobs with them. A file may include a
