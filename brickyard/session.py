@@ -57,8 +57,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, as in a local run, a fresh folder is made and registered
-    as the checkpoint folder, so later calls in the session agree.
+    neither is set in a local run, a fresh folder is made and registered as
+    the checkpoint folder, so later calls in the session agree; on a cluster
+    the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -67,6 +68,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                           "executors cannot write to a folder on the driver's machine")
     local = tempfile.mkdtemp(prefix="brickyard-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
