@@ -292,6 +292,22 @@ def inventory_ledger_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.inventory_ledger_check(read_table(spark, tables_dir, "inventory"))
 
 
+def receipts_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts per month, with unknown products and missing quantities counted."""
+    t = read_tables(spark, tables_dir, "receipts", "products")
+    return inventory.receipts_audit(t["receipts"], t["products"])
+
+
+def snapshot_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock snapshots revised after their first load."""
+    return inventory.snapshot_revision_audit(read_table(spark, tables_dir, "inventory"))
+
+
+def ledger_vs_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computed ledger closing stock beside the stored snapshots."""
+    return inventory.ledger_vs_snapshot(_ledger(spark, tables_dir), read_table(spark, tables_dir, "inventory"))
+
+
 # ---- dashboard -----------------------------------------------------------
 
 def _kpis(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

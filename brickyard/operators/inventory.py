@@ -148,6 +148,61 @@ def inventory_ledger_check(inventory: DataFrame) -> DataFrame:
     return checked.select("product_id", "month", F.explode(issues).alias("issue"))
 
 
+def receipts_audit(receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """Receipts per month of receipt, with those the stock ledger ignores or counts as zero.
+
+    One row per ``yyyy-MM`` of ``received_date``: ``receipts``, ``units``
+    (null quantities as zero), ``unknown_product_receipts`` (product id in no
+    master row, exact match) and ``null_quantity_receipts``. Receipts are
+    counted per product first, so the master join is at product grain.
+    """
+    per_product = receipts.groupBy("product_id", month_key("received_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("units"),
+        F.count_if(F.col("quantity").isNull()).alias("nulls"))
+    known = products.select("product_id", F.lit(True).alias("_known")).distinct()
+    flagged = per_product.join(known, "product_id", "left")
+    return flagged.groupBy("month").agg(
+        F.sum("n").cast("bigint").alias("receipts"), F.sum("units").cast("bigint").alias("units"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)).cast("bigint")
+        .alias("unknown_product_receipts"),
+        F.sum("nulls").cast("bigint").alias("null_quantity_receipts"))
+
+
+def snapshot_revision_audit(inventory: DataFrame) -> DataFrame:
+    """Stock snapshots revised after their first load, with what changed.
+
+    One row per (product, month) holding more than one distinct
+    ``snapshot_at``: the number of revisions, and ``sold`` and
+    ``closing_stock`` of the first and of the latest snapshot. Copies of one
+    snapshot are not revisions.
+    """
+    per_key = inventory.groupBy("product_id", "month").agg(
+        F.count_distinct("snapshot_at").alias("versions"),
+        F.min(F.struct("snapshot_at", "sold", "closing_stock")).alias("_first"),
+        F.max(F.struct("snapshot_at", "sold", "closing_stock")).alias("_last"))
+    return per_key.where(F.col("versions") > 1).select(
+        "product_id", "month", (F.col("versions") - 1).cast("bigint").alias("revisions"),
+        F.col("_first.sold").alias("first_sold"), F.col("_last.sold").alias("latest_sold"),
+        F.col("_first.closing_stock").alias("first_closing_stock"),
+        F.col("_last.closing_stock").alias("latest_closing_stock"))
+
+
+def ledger_vs_snapshot(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The computed stock ledger beside the stored snapshots, per product and month.
+
+    A full outer join at product-month grain of the ledger's closing stock
+    and each key's latest snapshot: ``difference = snapshot − ledger``, null
+    where either side is missing. Shows where the stored stock diverges from
+    what sales, receipts and opening counts imply.
+    """
+    snap = latest_snapshots(inventory).select("product_id", "month",
+                                              F.col("closing_stock").alias("snapshot_closing_stock"))
+    both = ledger.select("product_id", "month", F.col("closing_stock").alias("ledger_closing_stock")).join(
+        snap, ["product_id", "month"], "full")
+    return both.select("product_id", "month", "ledger_closing_stock", "snapshot_closing_stock",
+                       (F.col("snapshot_closing_stock") - F.col("ledger_closing_stock")).alias("difference"))
+
+
 def ledger_columns(df: DataFrame) -> DataFrame:
     """Project a ledger-shaped frame to the ledger's columns in order."""
     return df.select(*LEDGER_COLUMNS)
