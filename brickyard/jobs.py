@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from brickyard.functions.dates import day_spine, month_key, season, season_factor
 from brickyard.operators import catalog, dashboard, forecast, inventory, pricing, quality, reports
+from brickyard.plans import export, ledger, loads
+from brickyard.session import run_dir
+from brickyard.sources import catalog as named
 from brickyard.sources.tables import read_table, read_tables
 
 
@@ -360,39 +363,29 @@ def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end analysis run into a fresh folder under the shared folder; returns its manifest."""
-    from brickyard.plans.export import export_reports as run
-    from brickyard.session import run_dir
-    return run(spark, tables_dir, run_dir(spark, "export_reports"))
+    return export.export_reports(spark, tables_dir, run_dir(spark, "export_reports"))
 
 
 def dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard build into a fresh folder under the shared folder; returns its manifest."""
-    from brickyard.plans.export import dashboard_tables as run
-    from brickyard.session import run_dir
-    return run(spark, tables_dir, run_dir(spark, "dashboard_tables"))
+    return export.dashboard_tables(spark, tables_dir, run_dir(spark, "dashboard_tables"))
 
 
 def stock_ledger_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly stock refresh: store the ledger, return the products below reorder level."""
-    from brickyard.plans.ledger import stock_ledger_refresh as run
-    from brickyard.session import run_dir
-    return run(spark, tables_dir, f"{run_dir(spark, 'stock_ledger')}/ledger")
+    return ledger.stock_ledger_refresh(spark, tables_dir, f"{run_dir(spark, 'stock_ledger')}/ledger")
 
 
 def inventory_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert all stock snapshots into a fresh stored inventory table and read it back."""
-    from brickyard.plans.loads import merge_inventory_snapshots, read_inventory_table
-    from brickyard.session import run_dir
     path = f"{run_dir(spark, 'inventory')}/inventory"
-    merge_inventory_snapshots(spark, read_table(spark, tables_dir, "inventory"), path)
-    return read_inventory_table(spark, path)
+    loads.merge_inventory_snapshots(spark, read_table(spark, tables_dir, "inventory"), path)
+    return loads.read_inventory_table(spark, path)
 
 
 def table_create_as(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the clean table as ``sales_clean`` (dropping any earlier one) and read it back."""
-    from brickyard.session import run_dir
-    from brickyard.sources.catalog import table_create_as as create
-    return create(spark, "default.sales_clean", _clean(spark, tables_dir),
+    return named.table_create_as(spark, "default.sales_clean", _clean(spark, tables_dir),
                   f"{run_dir(spark, 'tables')}/sales_clean")
 
 
@@ -410,7 +403,6 @@ ORDER BY revenue DESC
 
 def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the clean table and customers by name, then run the city report as SQL text."""
-    from brickyard.sources.catalog import sql_query as run, table_replace
-    table_replace(_clean(spark, tables_dir), "sales_clean")
-    table_replace(read_table(spark, tables_dir, "customers"), "customers")
-    return run(spark, CITY_REPORT_SQL)
+    named.table_replace(_clean(spark, tables_dir), "sales_clean")
+    named.table_replace(read_table(spark, tables_dir, "customers"), "customers")
+    return named.sql_query(spark, CITY_REPORT_SQL)

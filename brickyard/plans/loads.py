@@ -54,8 +54,11 @@ def _relative(path: F.Column, root: str) -> F.Column:
 
 def landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Paths, relative to ``landing_dir``, of the CSV files waiting there (contents are not read)."""
-    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-              .option("recursiveFileLookup", "true").load(landing_dir).select("path"))
+    try:
+        listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+                  .option("recursiveFileLookup", "true").load(landing_dir).select("path"))
+    except AnalysisException:
+        return spark.createDataFrame([], f"{SOURCE_FILE} string")
     return listed.select(_relative(F.col("path"), landing_dir).alias(SOURCE_FILE))
 
 
