@@ -80,8 +80,14 @@ def export_reports(spark: SparkSession, tables_dir: str, out_dir: str, parallel:
     ``(report, row_count)``, counted from the written files.
     """
     t = read_tables(spark, tables_dir, "products", "customers", "sales_raw", "inventory")
-    csv_sink(quality.audit_summary(t["sales_raw"]), f"{out_dir}/audit_summary", single_file=True)
-    clean = store_clean(spark, t["sales_raw"], f"{out_dir}/sales_clean")
+
+    def audit() -> DataFrame:
+        csv_sink(quality.audit_summary(t["sales_raw"]), f"{out_dir}/audit_summary", single_file=True)
+        return csv_scan(spark, f"{out_dir}/audit_summary", quality.audit_summary(t["sales_raw"]).schema)
+
+    first = _run_all({"audit_summary": audit,
+                      "sales_clean": lambda: store_clean(spark, t["sales_raw"], f"{out_dir}/sales_clean")}, 2)
+    clean = first["sales_clean"]
 
     def writer(name: str, df: DataFrame) -> Callable[[], DataFrame]:
         def write() -> DataFrame:
