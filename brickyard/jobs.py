@@ -353,6 +353,11 @@ def category_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.category_chart_series(revenue_by_category(spark, tables_dir))
 
 
+def supplier_cost_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit cost movement of each catalogue item across supplier feeds."""
+    return catalog.supplier_cost_changes(read_table(spark, tables_dir, "catalog_feed"))
+
+
 def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier catalogue feeds flattened into numbered product rows."""
     return catalog.flatten_catalog(read_table(spark, tables_dir, "catalog_feed"))
