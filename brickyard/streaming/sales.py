@@ -25,7 +25,7 @@ from brickyard import schemas
 from brickyard.functions.dates import month_key
 from brickyard.operators.quality import clean_lines
 from brickyard.operators.reports import rounded
-from brickyard.plans.loads import merge_inventory_snapshots
+from brickyard.plans.loads import merge_clean_batch, merge_inventory_snapshots
 
 BATCH = "batch_id"
 
@@ -62,6 +62,26 @@ def start_sales_clean(raw: DataFrame, table_path: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
+def start_sales_clean_merge(raw: DataFrame, table_path: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Stream the clean lines into the stored table by merging each micro-batch.
+
+    The same result as :func:`start_sales_clean`, with the stored table
+    (partitioned by sale month) as the de-duplication state instead of the
+    state store: each micro-batch is de-duplicated with a map-side combine,
+    so a very hot group of copies collapses before any shuffle, and only the
+    stored months it touches are read. The merge is idempotent, so a batch
+    replayed after a restart inserts nothing twice. Read the result with
+    :func:`brickyard.plans.loads.read_clean_table`.
+    """
+    spark = raw.sparkSession
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_clean_batch(spark, batch, table_path)
+
+    return _start(raw.writeStream.outputMode("append").foreachBatch(merge), checkpoint, trigger)
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch's changed rows under its batch id."""
     def write(changes: DataFrame, batch_id: int) -> None:

@@ -149,6 +149,15 @@ def test_clean_stream_survives_a_restart(spark, tmp_path):
         ("2024-01", 245), ("2024-02", 45), ("2024-04", 343), ("2024-05", 110)]
 
 
+def test_merging_clean_stream_survives_a_restart(spark, tmp_path):
+    feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
+    for rows in (SALES_RAW[:7], SALES_RAW[7:], SALES_RAW[:3]):
+        spark.createDataFrame(rows, schemas.SALES_RAW).coalesce(1).write.mode("append").parquet(feed)
+        streams.start_sales_clean_merge(streams.raw_stream(spark, feed, 1), table, ckpt).awaitTermination()
+    same_rows(loads.read_clean_table(spark, table).collect(),
+              quality.sales_clean(spark.createDataFrame(SALES_RAW, schemas.SALES_RAW)).collect())
+
+
 def test_catalog_numbering_matches_a_plain_loop(spark):
     item = lambda n: (n, D("1.00"), D("2.00"))
     feeds = [(5, "B", dt.datetime(2024, 1, 2), [item("x"), item(None)]),
