@@ -313,11 +313,6 @@ def ledger_vs_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- dashboard -----------------------------------------------------------
 
-def _kpis(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    return dashboard.dashboard_kpis(reports.revenue_by_category(clean, products),
-                                    reports.customer_segment(clean, customers), clean)
-
-
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four headline KPIs, from one cleaning pass."""
     t = read_tables(spark, tables_dir, "products", "customers")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.dates import add_months_key, month_key, month_spine
-from brickyard.schemas import INVENTORY_COLUMNS, LEDGER_COLUMNS
+from brickyard.schemas import INVENTORY_COLUMNS
 
 
 def monthly_units_sold(raw: DataFrame, products: DataFrame) -> DataFrame:
@@ -202,7 +202,3 @@ def ledger_vs_snapshot(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
     return both.select("product_id", "month", "ledger_closing_stock", "snapshot_closing_stock",
                        (F.col("snapshot_closing_stock") - F.col("ledger_closing_stock")).alias("difference"))
 
-
-def ledger_columns(df: DataFrame) -> DataFrame:
-    """Project a ledger-shaped frame to the ledger's columns in order."""
-    return df.select(*LEDGER_COLUMNS)
