@@ -201,4 +201,3 @@ def ledger_vs_snapshot(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
         snap, ["product_id", "month"], "full")
     return both.select("product_id", "month", "ledger_closing_stock", "snapshot_closing_stock",
                        (F.col("snapshot_closing_stock") - F.col("ledger_closing_stock")).alias("difference"))
-

@@ -10,8 +10,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from brickyard import schemas
+from brickyard import jobs, schemas
 from brickyard.operators import forecast, inventory, quality
+from tests.conftest import tables_dir
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -75,3 +76,19 @@ def test_fit_equals_numpy(spark, ys):
              .orderBy("month").collect()]
     assert all(abs(a - (intercept + slope * (len(ys) - 1 + h))) <= 0.5 + 1e-6 * abs(a)
                for a, h in zip(ahead, (1, 2, 3)))
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    folder = tables_dir("odd")
+    names = ["revenue_by_category", "city_performance", "inventory_ledger", "forecast_by_product",
+             "flatten_catalog", "dashboard_kpis"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results[n] = {name: sorted(map(tuple, getattr(jobs, name)(spark, folder).collect()), key=repr)
+                          for name in names}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results["3"] == results["17"]
