@@ -148,9 +148,10 @@ def merge_inventory_snapshots(spark: SparkSession, batch: DataFrame, table_path:
 
     Per key the stored row is the one with the greatest ``snapshot_at``;
     copies count once; rows of products missing from the master are kept.
-    Only the month partitions the batch touches are read and rewritten (via
-    a staging copy, then a dynamic partition overwrite). Merging the same
-    rows again changes nothing.
+    Only the month partitions the batch touches are read and rewritten, in
+    one dynamic partition overwrite: the new files are staged by Spark and
+    replace those partitions at commit, after every reading task is done.
+    Merging the same rows again changes nothing.
     """
     incoming = inventory.latest_snapshots(batch)
     months = [r["month"] for r in incoming.select("month").distinct().collect()]
@@ -158,10 +159,8 @@ def merge_inventory_snapshots(spark: SparkSession, batch: DataFrame, table_path:
         return
     stored = _read_or_empty(spark, table_path, schemas.INVENTORY).where(F.col("month").isin(months))
     merged = inventory.latest_snapshots(stored.unionByName(incoming))
-    staging = f"{table_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.schema(schemas.INVENTORY).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(table_path))
 
 
 def read_inventory_table(spark: SparkSession, table_path: str) -> DataFrame:
