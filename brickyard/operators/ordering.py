@@ -18,11 +18,13 @@ from brickyard.session import shared_dir
 
 def exclusive_prefix_sum(df: DataFrame, order: Sequence[str], weight: str, out: str,
                          partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over all rows before this one in ``order``.
+    """The ``order`` keys of ``df`` with ``out``: the sum of ``weight`` over all rows before each.
 
-    ``order`` must be a total order (its last key unique). The range-partitioned
-    keys are checkpointed to the shared checkpoint folder so that partition
-    numbers stay fixed between the two passes and survive a lost executor.
+    ``order`` must be a total order (its last key unique); callers join the
+    result back on those keys where they need other columns. The
+    range-partitioned keys are checkpointed to the shared checkpoint folder
+    so that partition numbers stay fixed between the two passes and survive
+    a lost executor.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -37,6 +39,5 @@ def exclusive_prefix_sum(df: DataFrame, order: Sequence[str], weight: str, out:
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     # ``offsets`` has one row per partition, a bound set by ``n``, so it is broadcast.
-    numbered = local.join(F.broadcast(offsets), "_part").select(
+    return local.join(F.broadcast(offsets), "_part").select(
         *order, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
-    return df.join(numbered, list(order))
