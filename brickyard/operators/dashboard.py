@@ -124,13 +124,35 @@ def report_table(df: DataFrame, columns: Sequence[tuple[str, str, str | None]])
                        for src, label, fmt in columns])
 
 
-# The customer segment sheet's column labels and formats.
+# The dashboard's summary sheets: (report column, sheet label, number format).
 SEGMENT_SHEET = [
     ("customer_type", "Customer Type", None),
     ("num_customers", "Num Customers", None),
     ("revenue", "Revenue", "#,##0"),
     ("avg_revenue_per_customer", "Avg Revenue / Customer", "#,##0"),
 ]
+CATEGORY_SHEET = [
+    ("category", "category", None),
+    ("total_revenue", "total_revenue", "#,##0"),
+    ("gross_margin", "gross_margin", "#,##0"),
+    ("margin_pct", "margin_pct", "0.0"),
+]
+MONTHLY_SHEET = [
+    ("month", "Month", None),
+    ("revenue", "Revenue", "#,##0"),
+    ("moving_avg_3m", "3-Month Moving Avg", "#,##0"),
+]
+CITY_SHEET = [
+    ("city", "City", None),
+    ("revenue", "Revenue", "#,##0"),
+    ("transactions", "Transactions", None),
+]
+TOP10_SHEET = [
+    ("product_name", "Product Name", None),
+    ("category", "Category", None),
+    ("units_sold", "Units Sold", None),
+    ("revenue", "Revenue", "#,##0"),
+]
 
 
 def sales_sample(clean: DataFrame, n: int = 100) -> DataFrame:

@@ -128,3 +128,14 @@ def test_orphan_audit_reports_both_reasons(spark):
     got = {r.reason: (r.lines, r.revenue)
            for r in quality.orphan_sales_audit(clean, products, customers).collect()}
     assert got == {"unknown_product": (0, 0), "unknown_customer": (0, 0)}
+
+
+def test_summary_sheets_label_and_format_columns(spark):
+    raw, products, customers = frames(spark)
+    clean = quality.sales_clean(raw)
+    sheet = dashboard.report_table(reports.revenue_by_category(clean, products), dashboard.CATEGORY_SHEET)
+    assert [tuple(r) for r in sheet.collect()] == [("B", "433", "173", "39.9"), ("A", "300", "120", "40.0")]
+    sheet = dashboard.report_table(reports.city_performance(clean, customers), dashboard.CITY_SHEET)
+    assert sheet.columns == ["City", "Revenue", "Transactions"]
+    big = spark.createDataFrame([("X", 1234567, 2)], "city string, revenue bigint, transactions bigint")
+    assert tuple(dashboard.report_table(big, dashboard.CITY_SHEET).first()) == ("X", "1,234,567", 2)
