@@ -12,8 +12,8 @@ def month_key(date: Column | str) -> Column:
 
 
 def month_start(month: Column | str) -> Column:
-    """First day of a ``yyyy-MM`` month key, as a date."""
-    return F.to_date(month, "yyyy-MM")
+    """First day of a ``yyyy-MM`` month key, as a date; null for a key that is not a month."""
+    return F.try_to_date(F.col(month) if isinstance(month, str) else month, "yyyy-MM")
 
 
 def add_months_key(month: Column | str, n: Column | int) -> Column:
