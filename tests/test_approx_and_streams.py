@@ -11,7 +11,8 @@ from brickyard.operators import inventory, quality, reports
 from brickyard.plans import loads
 from brickyard.sources.tables import read_table
 from brickyard.streaming import sales as streams
-from tests.conftest import same_rows, tables_dir
+from brickyard.operators import sql
+from tests.conftest import duck, same_rows, tables_dir
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -63,11 +64,8 @@ def test_streamed_reports_equal_batch_reports(spark, feed):
     same_rows(streams.duplicate_ids_view(spark, f"{out}/log").collect(), quality.audit_duplicate_ids(raw).collect())
 
     out = _run(spark, feed, "units", lambda s, b: streams.start_units_sold(s, f"{b}/log", f"{b}/ckpt"))
-    units = (raw.where("date IS NOT NULL").selectExpr("product_id", "date_format(date, 'yyyy-MM') AS month",
-                                                       "greatest(quantity, 0) AS q")
-             .groupBy("product_id", "month").agg({"q": "sum"}).toDF("product_id", "month", "sold")
-             .selectExpr("product_id", "month", "coalesce(sold, 0) AS sold"))
-    same_rows(streams.units_sold_view(spark, f"{out}/log").collect(), units.collect())
+    units = duck(path).execute(sql.load("raw_units_by_product_month")).fetchall()
+    same_rows(streams.units_sold_view(spark, f"{out}/log").collect(), units)
 
     out = _run(spark, feed, "cat", lambda s, b: streams.start_category_revenue(s, products, f"{b}/log", f"{b}/ckpt"))
     same_rows(streams.category_revenue_view(spark, f"{out}/log").collect(),
