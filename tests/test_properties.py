@@ -92,3 +92,19 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results["3"] == results["17"]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    folder = tables_dir("odd")
+    names = ["late_load_audit", "calendar_spine", "revenue_by_season", "monthly_revenue_trend",
+             "at_risk_latest_snapshot", "inventory_ledger_check"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = {name: sorted(map(tuple, getattr(jobs, name)(spark, folder).collect()), key=repr)
+                             for name in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["America/New_York"] == results["Asia/Kolkata"]
