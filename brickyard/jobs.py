@@ -321,10 +321,10 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_kpis_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The KPIs with the active-customer count estimated by HyperLogLog++."""
+    """The KPIs with the active-customer count estimated from a HyperLogLog sketch."""
     t = read_tables(spark, tables_dir, "products", "customers")
     facts = dashboard.line_facts(_clean(spark, tables_dir))
-    return dashboard.kpis_from_facts(facts, t["products"], t["customers"], approx_rsd=0.005)
+    return dashboard.kpis_from_facts(facts, t["products"], t["customers"], approx_buyers=True)
 
 
 def kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:

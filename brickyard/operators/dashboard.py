@@ -46,7 +46,7 @@ def line_facts(clean: DataFrame) -> DataFrame:
 
 
 def kpis_from_facts(facts: DataFrame, products: DataFrame, customers: DataFrame,
-                    approx_rsd: float | None = None) -> DataFrame:
+                    approx_buyers: bool = False) -> DataFrame:
     """The four KPIs from :func:`line_facts`, with the same values as :func:`dashboard_kpis`.
 
     One plan, one pass: the facts are left-joined to both masters with match
@@ -54,8 +54,8 @@ def kpis_from_facts(facts: DataFrame, products: DataFrame, customers: DataFrame,
     sums, the per-segment buyers and the grand total together (Spark expands
     each fact row once per set and shuffles once). Category totals are
     rounded per category before they are summed, as the dashboard defines
-    them. ``approx_rsd`` switches the buyer count to a HyperLogLog++ estimate
-    with that relative error.
+    them. ``approx_buyers`` switches the buyer count to a HyperLogLog sketch
+    estimate (about 0.4 % relative error).
     """
     joined = (facts
               .join(products.select("product_id", "category", F.lit(True).alias("_kp")), "product_id", "left")
@@ -65,12 +65,12 @@ def kpis_from_facts(facts: DataFrame, products: DataFrame, customers: DataFrame,
                       F.col("_kp").isNotNull().alias("known_product"),
                       F.col("_kc").isNotNull().alias("known_customer")))
     category_set = ["known_product", "category"]
-    segment_set = ["known_customer", "customer_type"] + ([] if approx_rsd else ["customer_id"])
+    segment_set = ["known_customer", "customer_type"] + ([] if approx_buyers else ["customer_id"])
     keys = category_set + segment_set
     aggs = [F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin"),
             F.sum("lines").alias("lines"), F.grouping_id().alias("gid")]
-    if approx_rsd:
-        aggs.append(F.approx_count_distinct("customer_id", approx_rsd).alias("buyers"))
+    if approx_buyers:
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 16)).alias("buyers"))
     sets = joined.groupingSets([category_set, segment_set, []], *keys).agg(*aggs)
     width = len(keys)
     category_gid = (1 << len(segment_set)) - 1
@@ -78,7 +78,7 @@ def kpis_from_facts(facts: DataFrame, products: DataFrame, customers: DataFrame,
     total_gid = (1 << width) - 1
     in_category = (F.col("gid") == category_gid) & F.col("known_product")
     in_segment = (F.col("gid") == segment_gid) & F.col("known_customer")
-    buyers = F.col("buyers") if approx_rsd else F.lit(1)
+    buyers = F.col("buyers") if approx_buyers else F.lit(1)
     parts = sets.select(
         F.when(in_category, F.round("revenue", 0)).cast("bigint").alias("rev"),
         F.when(in_category, F.round("margin", 0)).cast("bigint").alias("margin"),

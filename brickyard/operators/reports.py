@@ -104,17 +104,21 @@ def city_performance(clean: DataFrame, customers: DataFrame) -> DataFrame:
             .orderBy(F.desc("revenue"), F.asc_nulls_first("city")))
 
 
-def approx_segment_buyers(clean: DataFrame, customers: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Segments with exact revenue and an estimated buyer count (HyperLogLog++).
+def approx_distinct(col: str, lg_config_k: int = 16) -> F.Column:
+    """Estimated distinct count of ``col`` from a HyperLogLog sketch (about 0.4 % error at 16)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("bigint")
+
+
+def approx_segment_buyers(clean: DataFrame, customers: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Segments with exact revenue and an estimated buyer count (HyperLogLog sketch).
 
     Lines are first summed per customer, so the join with the master is at
     customer grain; each segment then keeps one sketch of its buyers.
-    ``rsd`` is the relative standard error.
     """
     per_customer = clean.groupBy("customer_id").agg(F.sum("net_revenue").alias("revenue"))
     joined = per_customer.join(customers.select("customer_id", "customer_type"), "customer_id")
     return (joined.groupBy("customer_type")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("num_customers"),
+            .agg(approx_distinct("customer_id", lg_config_k).alias("num_customers"),
                  rounded(F.sum("revenue")).alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc_nulls_first("customer_type")))
 
