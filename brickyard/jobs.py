@@ -197,6 +197,11 @@ def revenue_forecast_next3(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_next(forecast.linear_trend_fit(_company_series(spark, tables_dir)))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the three-month trend forecast on the last three months, held out."""
+    return forecast.forecast_backtest(_company_series(spark, tables_dir))
+
+
 def actual_and_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly actuals followed by the labelled forecast."""
     series = _company_series(spark, tables_dir)

@@ -116,6 +116,34 @@ def forecast_next(fit: DataFrame, by: Sequence[str] = (), horizon: int = 3) -> D
         F.bround(F.col("intercept") + F.col("slope") * position, 0).cast("bigint").alias("forecast_revenue"))
 
 
+def forecast_backtest(series: DataFrame, by: Sequence[str] = (), value: str = "revenue",
+                      order: str = "month", horizon: int = 3) -> DataFrame:
+    """Held-out accuracy of the trend forecast: fit without the last ``horizon`` months, forecast them.
+
+    One row per held-out month of each series: ``month``, the actual
+    ``revenue``, ``forecast_revenue`` from the line fitted to the earlier
+    months (rounded half to even, null when fewer than two months remain
+    for the fit) and ``error = revenue − forecast_revenue``. The training
+    sums are conditional window aggregates over each series, so the
+    held-out rows never join back to a fitted table.
+    """
+    indexed = period_index(series.where(F.col(order).isNotNull()), by, order)
+    whole = _whole_window(by)
+    with_n = indexed.withColumn("_n", F.count(F.lit(1)).over(whole))
+    train = F.col("x") < F.col("_n") - horizon
+    x = F.col("x").cast(_EXACT)
+    y = F.col(value).cast(_EXACT)
+    n = F.count(F.when(train, F.lit(1))).over(whole).cast(_EXACT)
+    sums = [F.coalesce(F.sum(F.when(train, term)).over(whole), F.lit(0).cast(_EXACT))
+            for term in (x, y, x * x, x * y)]
+    slope, intercept = _fit_from_sums(n, *sums)
+    fitted = with_n.select(*by, order, value, "x", "_n", slope.alias("_slope"), intercept.alias("_intercept"))
+    forecast = F.bround(F.col("_intercept") + F.col("_slope") * F.col("x").cast("double"), 0).cast("bigint")
+    return (fitted.where(F.col("x") >= F.col("_n") - horizon)
+            .select(*by, order, value, forecast.alias("forecast_revenue"),
+                    (F.col(value) - forecast).alias("error")))
+
+
 def actual_and_forecast(trend: DataFrame, forecast: DataFrame) -> DataFrame:
     """Monthly actuals followed by the labelled forecast rows, one row per month."""
     actual = trend.select("month", F.lit("actual").alias("kind"), "revenue", "moving_avg_3m")

@@ -73,3 +73,16 @@ def test_half_to_even_forecast_rounding(spark):
     df = spark.createDataFrame([("2024-01", 0), ("2024-02", 1)], "month string, revenue bigint")
     fit = forecast.linear_trend_fit(df).selectExpr("slope", "intercept + 0.5 AS intercept", "n", "last_month")
     assert [r.forecast_revenue for r in forecast.forecast_next(fit).orderBy("month").collect()] == [2, 4, 4]
+
+
+def test_backtest_matches_numpy_on_held_out_months(spark):
+    ys = [120, 90, 150, 160, 130, 170, 200, 180]
+    df = spark.createDataFrame([(f"2024-{i + 1:02d}", y) for i, y in enumerate(ys)], "month string, revenue bigint")
+    got = [tuple(r) for r in forecast.forecast_backtest(df).orderBy("month").collect()]
+    slope, intercept = np.polyfit(np.arange(5), ys[:5], 1)
+    expected = [(f"2024-{x + 1:02d}", ys[x], int(np.round(intercept + slope * x)),
+                 ys[x] - int(np.round(intercept + slope * x))) for x in (5, 6, 7)]
+    assert got == expected
+    short = spark.createDataFrame([("2024-01", 5), ("2024-02", 6), ("2024-03", 7), ("2024-04", 9)],
+                                  "month string, revenue bigint")
+    assert [r.forecast_revenue for r in forecast.forecast_backtest(short).collect()] == [None, None, None]
