@@ -25,6 +25,11 @@ from brickyard.sources.tables import read_tables
 REPORTS = ("revenue_by_category", "monthly_revenue_trend", "top10_products", "customer_segment",
            "at_risk_inventory", "city_performance", "monthly_trend_with_ma", "revenue_forecast_next3")
 
+# Reports whose size is bounded by the domain (categories, months, segments, cities,
+# ten products, three forecast months) are written as one file; the at-risk list
+# grows with the product master and keeps its partitioning.
+SINGLE_FILE_REPORTS = frozenset(REPORTS) - {"at_risk_inventory"}
+
 DASHBOARD_TABLES = ("kpis", "kpi_display", "category_summary", "monthly_summary", "customer_segment",
                     "city_summary", "top10_products", "sales_sample")
 
@@ -75,9 +80,10 @@ def export_reports(spark: SparkSession, tables_dir: str, out_dir: str, parallel:
     """Audit and clean the raw sales once, then write the eight reports as headed CSV.
 
     Writes ``audit_summary`` and ``sales_clean`` (Parquet) beside the reports
-    under ``out_dir``; each report is one folder holding one CSV file with
-    its header, even when it has no rows. Returns the manifest
-    ``(report, row_count)``, counted from the written files.
+    under ``out_dir``; each report is one folder of headed CSV (a single file
+    for the reports bounded by the domain), written with its header even
+    when it has no rows. Returns the manifest ``(report, row_count)``,
+    counted from the written files.
     """
     t = read_tables(spark, tables_dir, "products", "customers", "sales_raw", "inventory")
 
@@ -92,7 +98,7 @@ def export_reports(spark: SparkSession, tables_dir: str, out_dir: str, parallel:
     def writer(name: str, df: DataFrame) -> Callable[[], DataFrame]:
         def write() -> DataFrame:
             path = f"{out_dir}/{name}"
-            csv_sink(df, path, single_file=True)
+            csv_sink(df, path, single_file=name in SINGLE_FILE_REPORTS)
             return csv_scan(spark, path, df.schema)
         return write
 
