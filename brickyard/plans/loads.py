@@ -2,7 +2,7 @@
 
 Stored tables are Parquet folders partitioned by a column that bounds the
 work of one load: the raw table by source file, the clean table by sale
-date, the inventory table by month. A load rewrites or appends only the
+month, the inventory table by month. A load rewrites or appends only the
 partitions it touches, so a night's work is proportional to the night's
 data, not to the history. Every load is idempotent: applying it again after
 a stop converges to the same table.
