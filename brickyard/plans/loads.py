@@ -34,6 +34,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a folder this process created under a fresh unique name in the same run."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
@@ -71,8 +77,9 @@ def nightly_sales_load(spark: SparkSession, landing_dir: str, store_dir: str) ->
     in ``rejected``. Accepted rows are written into the raw table partitioned
     by source file with dynamic partition overwrite, so a file loaded again
     after a stop replaces its own partition instead of doubling. Repeated
-    lines inside or across files are data and stay. Returns the rebuilt,
-    stored clean table.
+    lines inside or across files are data and stay. The run's staging copy of
+    the parsed files is removed once both tables are written. Returns the
+    rebuilt, stored clean table.
     """
     raw_path, rejected_path = f"{store_dir}/sales_raw", f"{store_dir}/rejected"
     clean_path = f"{store_dir}/sales_clean"
@@ -93,6 +100,7 @@ def nightly_sales_load(spark: SparkSession, landing_dir: str, store_dir: str) ->
         (good.select(*[f.name for f in RAW_WITH_SOURCE.fields]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FILE).parquet(raw_path))
         bad.write.mode("append").parquet(rejected_path)
+        _remove_own_folder(spark, staging)
     raw = _read_or_empty(spark, raw_path, RAW_WITH_SOURCE)
     quality.sales_clean(raw).write.mode("overwrite").parquet(clean_path)
     return spark.read.schema(schemas.SALES_CLEAN).parquet(clean_path)

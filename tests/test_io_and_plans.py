@@ -114,6 +114,8 @@ def test_nightly_load_rejects_bad_files_and_resumes(spark, tmp_path):
     expected = quality.sales_clean(spark.createDataFrame(SALES_RAW, schemas.SALES_RAW)).collect()
     same_rows(clean, expected)
     same_rows(again, expected)
+    staging = tmp_path / "store" / "_staging"
+    assert not staging.exists() or not any(staging.iterdir())
 
 
 def test_clean_upsert_is_idempotent(spark, tmp_path):
