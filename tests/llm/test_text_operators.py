@@ -14,7 +14,7 @@ from brickyard.llm import byte_bpe, chat_format, quality_model, quality_rules
 from brickyard.llm.text_stats import Text
 
 DOCS = "doc_id bigint, text string, kept string, _verdict int"
-PROSE = " ".join(f"word{i} and {'abcdefgh'[i % 8:]} then," for i in range(30))
+PROSE = " ".join(f"word{i} and other{i} then," for i in range(30))
 # Odd texts made up for the tests.
 TEXTS = [None, "", " \n\t ", "one", PROSE, PROSE, "a b c " * 40, "#*$ %&| " * 60, "x" * 70_000,
          " no break   spaces\x1c", "line\nline\n\nother\nline", "SHOUT AT! THEM! " * 3 + PROSE.upper()]
