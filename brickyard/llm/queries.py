@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm import byte_bpe, quality_model, quality_rules
+from brickyard.llm import byte_bpe, jaccard_join, quality_model, quality_rules, suffix_dedup
 from brickyard.session import run_dir
 
 
@@ -15,6 +15,19 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it occurs earlier in the corpus and a digest of the rest."""
+    done = suffix_dedup.dedup(read(spark, folder, "documents"), window=100)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return done.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each document belongs to: 90 % of their 3-word windows are the same."""
+    return jaccard_join.join(read(spark, folder, "documents"), words=3, percent=90)
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and repetition counts of every document and whether the quality rules keep it."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
