@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm import byte_bpe, jaccard_join, quality_model, quality_rules, suffix_dedup
+from brickyard.llm import byte_bpe, jaccard_join, quality_model, quality_rules, source_mix, suffix_dedup, vector_links
 from brickyard.session import run_dir
 
 
@@ -15,6 +15,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many other embeddings each one has at a cosine of 0.9 or more, and the group these links form."""
+    return vector_links.link(read(spark, folder, "embeddings"))
+
+
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it occurs earlier in the corpus and a digest of the rest."""
     done = suffix_dedup.dedup(read(spark, folder, "documents"), window=100)
@@ -23,6 +28,18 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling weight of every document, and how often it is drawn, for flatter shares of sources, languages and
+    topics.
+
+    Labels and word counts, a few bytes per document, are stored once and serve both fitting and drawing.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    stored = run_dir(spark, "mix-labels")
+    source_mix.label(docs, source_mix.fit_topics(docs)).drop("text").write.mode("overwrite").parquet(stored)
+    return source_mix.mix(spark.read.parquet(stored))
+
+
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies each document belongs to: 90 % of their 3-word windows are the same."""
     return jaccard_join.join(read(spark, folder, "documents"), words=3, percent=90)

@@ -28,7 +28,7 @@ and text columns are read, so other columns' names don't matter.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -160,15 +160,21 @@ def repeats(pieces: list[bytes], docs: np.ndarray, starts: np.ndarray, window: i
     yield from zip(piece[run].tolist(), within[run].tolist(), (stop - run).tolist())
 
 
-def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window: int = 100) -> DataFrame:
+def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window: int = 100,
+          carry: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """One row per row of ``df``: ``doc_id``, ``n_bytes``, the ``removed`` spans (start and end byte, maximal and in
-    order) and the ``kept`` bytes."""
+    order) and the ``kept`` bytes.
+
+    Columns named in ``carry`` come along as fields of the struct ``row``. With ``whole_characters`` a character of
+    which some bytes go is removed whole, so that what is kept is valid text.
+    """
     if window < 2 * ANCHOR:
         raise ValueError(f"the window must have {2 * ANCHOR} bytes or more")
     spark = df.sparkSession
     folder = run_dir(spark, "suffix-dedup")
     docs = df.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
-                     F.col(text).cast("binary").alias("text"))
+                     F.col(text).cast("binary").alias("text"),
+                     (F.struct(*carry) if carry else F.lit(True)).alias("row"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +209,7 @@ def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, raw, wanted in zip(*(batch.column(i) for i in range(3))):
+            for doc, raw, wanted in zip(*(batch.column(i) for i in (0, 1, 3))):
                 doc, raw = doc.as_py(), raw.as_py() or b""
                 key = zlib.crc32(raw)
                 rows += [(w["anchor"], doc, key, w["start"], raw[w["start"]:w["start"] + w["windows"] + window - 1])
@@ -235,7 +241,7 @@ def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for raw, ranges in zip(batch.column(1), batch.column(2)):
+            for raw, ranges in zip(batch.column(1), batch.column(3)):
                 raw = raw.as_py() or b""
                 key = zlib.crc32(raw)
                 own = [(r["start"], r["start"] + r["windows"] + window - 1) for r in ranges.as_py() or ()
@@ -246,6 +252,12 @@ def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window:
                         spans[-1][1] = max(spans[-1][1], end)
                     else:
                         spans.append([start, end])
+                if whole_characters:
+                    for span in spans:
+                        while span[0] and raw[span[0]] & 0xC0 == 0x80:
+                            span[0] -= 1
+                        while span[1] < len(raw) and raw[span[1]] & 0xC0 == 0x80:
+                            span[1] += 1
                 edges = [0, *(e for span in spans for e in span), len(raw)]
                 rows.append((len(raw), [{"start": a, "end": b} for a, b in spans],
                              b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))))
@@ -253,13 +265,13 @@ def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window:
                 n, removed, kept = zip(*rows)
                 kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(n, pa.int64()), pa.array(removed, kind), pa.array(kept, pa.binary())],
-                    ["doc_id", "n_bytes", "removed", "kept"])
+                    [batch.column(0), pa.array(n, pa.int64()), pa.array(removed, kind), pa.array(kept, pa.binary()),
+                     batch.column(2)], ["doc_id", "n_bytes", "removed", "kept", "row"])
 
     same_content = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
     same_anchor = Window.partitionBy("anchor")
     place = F.struct("doc_id", "start")
-    (docs.mapInArrow(find, f"anchor bigint, content bigint, {RANGES}, repeat boolean")
+    (docs.drop("row").mapInArrow(find, f"anchor bigint, content bigint, {RANGES}, repeat boolean")
      .repartition("anchor")
      .withColumn("first", F.first(place).over(same_content))
      .withColumn("differs", F.min("content").over(same_anchor) < F.max("content").over(same_anchor))
@@ -272,13 +284,13 @@ def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window:
     # Both joins read the same shuffled texts.
     wanted = marks.where("not repeat").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "text_key", "start", "windows")).alias("wanted"))
-    repeated = (docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    repeated = (docs.join(wanted, "doc_id").select("doc_id", "text", "row", "wanted")
                 .mapInArrow(cut, "anchor bigint, doc_id bigint, text_key bigint, start int, piece binary")
                 .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
                 .mapInArrow(compare, RANGES))
     ranges = marks.where("repeat").select(*repeated.columns).unionByName(repeated).groupBy("doc_id").agg(
         F.collect_list(F.struct("text_key", "start", "windows")).alias("ranges"))
-    return (docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
-            .mapInArrow(remove, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, "
-                                "kept binary")
-            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
+    done = docs.join(ranges, "doc_id", "left").select("doc_id", "text", "row", "ranges").mapInArrow(
+        remove, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary, "
+                f"row {docs.schema['row'].dataType.simpleString()}")
+    return done.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))).drop(*() if carry else ("row",))
