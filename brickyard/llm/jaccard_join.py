@@ -11,16 +11,20 @@ threshold. Candidates come from partitioning the universe of windows:
   It then tolerates one difference and counts twice, so fewer and larger
   segments do. How many of them a band uses is decided by cost: index entries
   against the chance agreements expected from the number of sets in the band.
-* Empty segments agree without meaning anything. A few segments more than
-  needed let most sets leave theirs out; sets with more empty ones index them.
+* Empty segments, and those that hold nothing but windows common to many
+  documents, agree without meaning anything. A few segments more than needed
+  let most sets leave theirs out; sets with more of them index them all. Which
+  windows are common is read off a sample, since it changes only the work.
 
 Sets with equal content are one class from the start. Every class that shares
-a signature meets the group's first class, and the texts of all that met it
-are compared exactly: first with that one, then those not yet connected with
-each other. So groups of near copies cost about one comparison per member,
-and no link that changes a component is lost. Very large groups are split into
-blocks; members that found no link in their block are then compared with all
-other blocks.
+a signature meets the group's first class. Most such meetings are by chance,
+so classes are first compared by bit sketches, which never differ in more bits
+than the sets do in windows; a class that can't be similar to any other one
+there leaves. The texts of the rest are compared exactly: first with the first
+class, then those not yet connected with each other. So groups of near copies
+cost about one comparison per member, and no link that changes a component is
+lost. Very large groups are split into blocks; members that found no link in
+their block are then compared with all other blocks.
 
 Defined cases: null texts and texts without words have an empty set and link
 with nothing; a text shorter than a window has one window, all of its words;
@@ -47,6 +51,10 @@ BAND_GROWTH = 1.3
 # Work of one chance agreement, counted in index entries.
 PAIR_COST = 1.0
 BLOCK = 20_000
+# Windows in COMMON of about SAMPLE sampled documents count as common; at most MOST_COMMON of them are used.
+SAMPLE = 4_000
+COMMON = 8
+MOST_COMMON = 100_000
 LOW32 = np.uint64(0xFFFFFFFF)
 
 
@@ -67,7 +75,8 @@ def allocate(number: int, low: int, high: int, percent: int, sets: int, pair_cos
     best, least = Band(low, high, 0, 0, 0), math.inf
     if not differences:  # only equal sets can link, and those are one class already
         return best
-    spare = math.ceil(2 * (differences + 1) * math.exp(-low / (differences + 1))) + 1
+    blank = (differences + 1) * math.exp(-0.8 * low / (differences + 1))  # expected segments without content
+    spare = math.ceil(blank + 4 * math.sqrt(blank)) + 2
     deleting = 0
     while 2 * deleting <= differences + 1:
         for empty in (0, spare):
@@ -91,9 +100,11 @@ def band_limits(largest: int) -> list[tuple[int, int]]:
     return limits
 
 
-def signatures(sets: np.ndarray, first: np.ndarray, bands: list[Band], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(sets: np.ndarray, first: np.ndarray, bands: list[Band], percent: int,
+               common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of many sets, and for each the number of its set."""
     sizes = np.diff(first)
+    telling = ~np.isin(sets, common)
     lows = np.asarray([b.low for b in bands])
     own = np.searchsorted(lows, sizes, "right") - 1
     out, of = [], []
@@ -116,7 +127,7 @@ def signatures(sets: np.ndarray, first: np.ndarray, bands: list[Band], percent:
         low_half, high_half = token & LOW32, token >> np.uint64(32)
         low_sum = np.bincount(segment, low_half.astype(np.float64), total).astype(np.uint64)
         high_sum = np.bincount(segment, high_half.astype(np.float64), total).astype(np.uint64)
-        held = np.bincount(segment, minlength=total)
+        held = np.bincount(segment[telling[windows]], minlength=total)
         set_of = np.repeat(np.arange(len(sizes)), count)
         at = np.arange(total) - offset[set_of]
         key = mix((number[set_of].astype(np.uint64) << np.uint64(32)) + at.astype(np.uint64))
@@ -148,6 +159,31 @@ def class_ids(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
+def sketch(windows: np.ndarray) -> bytes:
+    """The parities of some 2 to 4 groups of windows per window; a power of two, 64 at least."""
+    groups = 1 << max(6, (2 * len(windows)).bit_length())
+    counts = np.bincount((windows & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def with_partner(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets can be similar to another one, going by their sketches."""
+    words = [np.frombuffer(s, np.uint64) for s in sketches]
+    lengths = np.asarray([len(w) for w in words])
+    found = np.zeros(len(words), bool)
+    for length in np.unique(lengths):  # similar sets have sketches of one length, or of twice that
+        at = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        table = np.stack([words[i] if lengths[i] == length else words[i][:length] ^ words[i][length:] for i in at])
+        own = sizes[at]
+        for i in range(len(at)):
+            if not found[at[i]]:
+                differing = np.bitwise_count(table ^ table[i]).sum(1, dtype=np.int64)
+                near = (100 + percent) * differing <= (100 - percent) * (own + own[i])
+                near &= 100 * np.minimum(own, own[i]) >= percent * np.maximum(own, own[i])
+                found[at[near]] |= near.sum() > 1
+    return found
+
+
 def connect(sets: list[np.ndarray], queries: int, percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets as the complete graph of similar pairs would.
 
@@ -202,10 +238,12 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
             for at, texts in chunks(batch.column(1).to_pylist()):
                 sets, first = shingle_sets(texts, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.array(np.diff(first)), signed(class_ids(sets, first))],
-                    ["doc_id", "n_shingles", "class"])
+                    [batch.column(0).slice(at, len(texts)), pa.array(np.diff(first)), signed(class_ids(sets, first)),
+                     pa.array([sketch(sets[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary())],
+                    ["doc_id", "n_shingles", "class", "sketch"])
 
-    sized = stored(docs.mapInArrow(classify, "doc_id bigint, n_shingles bigint, class bigint"), "classes")
+    sized = stored(docs.mapInArrow(classify, "doc_id bigint, n_shingles bigint, class bigint, sketch binary"),
+                   "classes")
     # One row per band, and bands grow with the logarithm of the largest text.
     largest = sized.agg(F.max("n_shingles")).first()[0] or 0
     limits = band_limits(largest)
@@ -217,6 +255,18 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
     bands = [allocate(k, low, high, percent, filled.get(k, 0) + filled.get(k - 1, 0), pair_cost)
              for k, (low, high) in enumerate(limits)]
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in chunks(batch.column(0).to_pylist()):
+                window, times = np.unique(shingle_sets(texts, words)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([signed(window), pa.array(times)], ["window", "times"])
+
+    share = min(1.0, SAMPLE / max(1, sized.count()))
+    common = np.sort(np.asarray(
+        [r[0] for r in docs.select("text").sample(share, seed=3).mapInArrow(tally, "window bigint, times bigint")
+         .groupBy("window").agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON)
+         .orderBy(F.desc("times"), "window").limit(MOST_COMMON).collect()], np.int64).view(np.uint64))
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = np.zeros(0, np.uint64)
@@ -229,15 +279,44 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
                 seen = np.concatenate([seen, ids[fresh]])
                 keep = np.repeat(fresh, np.diff(first))
                 first = np.concatenate([[0], np.cumsum(np.diff(first)[fresh])])
-                found, of = signatures(sets[keep], first, bands, percent)
+                found, of = signatures(sets[keep], first, bands, percent, common)
                 yield pa.RecordBatch.from_arrays([signed(found), signed(ids[fresh][of])], ["signature", "class"])
 
     if not bands:
         return sized.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+
+        def left() -> pa.RecordBatch:
+            classes, sizes, sketches = zip(*held)
+            keep = with_partner(list(sketches), np.asarray(sizes), percent)
+            rest = [c for c, k in zip(classes, keep) if k and c != current]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([current] * len(rest), pa.int64()), pa.array(rest, pa.int64())], ["leader", "class"])
+
+        for batch in batches:
+            for leader, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if leader != current:
+                    if held:
+                        yield left()
+                    current, held = leader, []
+                held.append(row)
+        if held:
+            yield left()
+
     by_signature = Window.partitionBy("signature").orderBy("class")
     met = stored(docs.select("text").mapInArrow(index, "signature bigint, class bigint")
                  .withColumn("leader", F.first("class").over(by_signature))
                  .where("class <> leader").select("leader", "class").distinct(), "met")
+    small = F.col("members") <= block
+    counted = met.join(met.groupBy("leader").agg(F.count("*").alias("members")), "leader")
+    sketches = sized.where("n_shingles > 0").groupBy("class").agg(F.first("n_shingles").alias("size"),
+                                                                  F.first("sketch").alias("sketch"))
+    meetings = counted.where(small).select("leader", "class")
+    meetings = meetings.unionByName(meetings.select("leader", F.col("leader").alias("class")).distinct())
+    pruned = (meetings.join(sketches, "class").select("leader", "class", "size", "sketch")
+              .repartition("leader").sortWithinPartitions("leader").mapInArrow(prune, "leader bigint, class bigint"))
+    met = stored(pruned.unionByName(counted.where(~small).select("leader", "class")), "candidates")
 
     # The texts of all classes that met a leader, in blocks; the leader is in each of its blocks.
     one_text = sized.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
@@ -297,5 +376,5 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
         "class", "doc_id", F.coalesce("component", "class").alias("component"))
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = classes.join(smallest, "component").select("class", "component_id")
-    return sized.join(named, (sized["class"] == named["class"]) & (sized["n_shingles"] > 0), "left").select(
+    return sized.drop("sketch").join(named, (sized["class"] == named["class"]) & (F.col("n_shingles") > 0), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
