@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brickyard.functions.dates import day_spine, month_key, season, season_factor
 from brickyard.operators import catalog, dashboard, forecast, inventory, pricing, quality, reports
 from brickyard.plans import export, ledger, loads
-from brickyard.session import run_dir
+from brickyard.session import run_dir, stored_dir
 from brickyard.sources import catalog as named
 from brickyard.sources.tables import read_table, read_tables
 
@@ -359,26 +359,28 @@ def supplier_cost_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Supplier catalogue feeds flattened into numbered product rows."""
-    return catalog.flatten_catalog(read_table(spark, tables_dir, "catalog_feed"))
+    """Supplier catalogue feeds flattened into numbered product rows, stored as the product table and read back."""
+    path = stored_dir(spark, "catalog_products")
+    catalog.flatten_catalog(read_table(spark, tables_dir, "catalog_feed")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 
 # ---- stored tables and end-to-end runs -----------------------------------
 
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End-to-end analysis run into a fresh folder under the shared folder; returns its manifest."""
-    return export.export_reports(spark, tables_dir, run_dir(spark, "export_reports"))
+    """End-to-end analysis run into the shared folder, replacing the last run's files; returns its manifest."""
+    return export.export_reports(spark, tables_dir, stored_dir(spark, "export_reports"))
 
 
 def dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dashboard build into a fresh folder under the shared folder; returns its manifest."""
-    return export.dashboard_tables(spark, tables_dir, run_dir(spark, "dashboard_tables"))
+    """Dashboard build into the shared folder, replacing the last run's tables; returns its manifest."""
+    return export.dashboard_tables(spark, tables_dir, stored_dir(spark, "dashboard_tables"))
 
 
 def stock_ledger_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly stock refresh: store the ledger, return the products below reorder level."""
-    return ledger.stock_ledger_refresh(spark, tables_dir, f"{run_dir(spark, 'stock_ledger')}/ledger")
+    return ledger.stock_ledger_refresh(spark, tables_dir, stored_dir(spark, "stock_ledger"))
 
 
 def inventory_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,7 +393,7 @@ def inventory_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_create_as(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the clean table as ``sales_clean`` (dropping any earlier one) and read it back."""
     return named.table_create_as(spark, "default.sales_clean", _clean(spark, tables_dir),
-                  f"{run_dir(spark, 'tables')}/sales_clean")
+                  stored_dir(spark, "sales_clean"))
 
 
 # The city report as SQL text over the registered ``sales_clean`` and ``customers``.

@@ -22,6 +22,27 @@ def rounded(col) -> F.Column:
     return F.round(col, 0).cast("bigint")
 
 
+def rounded_ratio(numerator: F.Column, denominator: F.Column, digits: int = 0) -> F.Column:
+    """Numerator by denominator, half away from zero to ``digits`` decimals, null for a zero denominator.
+
+    A decimal quotient is itself rounded, and rounding it again can tip a value
+    just under a half. Here the quotient is taken from whole numbers instead:
+    twice the numerator plus the denominator, less the remainder, divides evenly.
+    """
+    exact = "decimal(30,2)"
+    top, bottom = F.abs(numerator.cast(exact)), F.abs(denominator.cast(exact))
+    doubled = top * F.lit(2 * 10 ** digits).cast("decimal(5,0)") + bottom
+    twice = F.nullif(bottom * F.lit(2).cast("decimal(1,0)"), F.lit(0))
+    whole = ((doubled - doubled % twice) / twice).cast("decimal(30,0)")
+    sign = F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)
+    return whole * sign / F.lit(10 ** digits) if digits else whole * sign
+
+
+def margin_percent(margin: F.Column, revenue: F.Column) -> F.Column:
+    """Margin in percent of revenue to one decimal, as ``double``."""
+    return rounded_ratio(margin * 100, revenue, 1).cast("double")
+
+
 def revenue_by_category(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, gross margin and margin percent per product category, highest revenue first.
 
@@ -39,7 +60,7 @@ def revenue_by_category(clean: DataFrame, products: DataFrame) -> DataFrame:
         "category",
         rounded(F.col("revenue")).alias("total_revenue"),
         rounded(F.col("margin")).alias("gross_margin"),
-        F.round(F.try_divide(F.col("margin") * 100, F.col("revenue")), 1).cast("double").alias("margin_pct"))
+        margin_percent(F.col("margin"), F.col("revenue")).alias("margin_pct"))
         .orderBy(F.desc("total_revenue"), F.asc_nulls_first("category")))
 
 
@@ -86,7 +107,7 @@ def customer_segment(clean: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_type",
         F.col("num_customers").cast("bigint").alias("num_customers"),
         rounded(F.col("revenue")).alias("revenue"),
-        rounded(F.col("revenue") / F.col("num_customers")).alias("avg_revenue_per_customer"))
+        rounded_ratio(F.col("revenue"), F.col("num_customers")).cast("bigint").alias("avg_revenue_per_customer"))
         .orderBy(F.desc("revenue"), F.asc_nulls_first("customer_type")))
 
 
@@ -155,7 +176,7 @@ def margin_by_product(clean: DataFrame, products: DataFrame) -> DataFrame:
     return (joined.select(
         "product_id", "product_name", "category", F.col("units").cast("bigint").alias("units_sold"),
         rounded(F.col("revenue")).alias("revenue"), rounded(F.col("margin")).alias("gross_margin"),
-        F.round(F.try_divide(F.col("margin") * 100, F.col("revenue")), 1).cast("double").alias("margin_pct"))
+        margin_percent(F.col("margin"), F.col("revenue")).alias("margin_pct"))
         .orderBy(F.asc_nulls_last("margin_pct"), "product_id"))
 
 

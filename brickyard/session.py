@@ -83,3 +83,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stored_dir(spark: SparkSession, job: str) -> str:
+    """The folder under the shared folder where a job's output stays; each run replaces the last one's."""
+    return f"{shared_dir(spark)}/stored/{job}"

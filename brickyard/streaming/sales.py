@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brickyard import schemas
 from brickyard.functions.dates import month_key
 from brickyard.operators.quality import clean_lines
-from brickyard.operators.reports import rounded
+from brickyard.operators.reports import margin_percent, rounded
 from brickyard.plans.loads import merge_clean_batch, merge_inventory_snapshots
 
 BATCH = "batch_id"
@@ -134,7 +134,7 @@ def category_revenue_view(spark: SparkSession, log_path: str) -> DataFrame:
     return cur.select(
         "category", rounded(F.col("revenue_sum")).alias("total_revenue"),
         rounded(F.col("margin_sum")).alias("gross_margin"),
-        F.round(F.try_divide(F.col("margin_sum") * 100, F.col("revenue_sum")), 1).cast("double").alias("margin_pct"))
+        margin_percent(F.col("margin_sum"), F.col("revenue_sum")).alias("margin_pct"))
 
 
 def start_city_revenue(raw: DataFrame, customers: DataFrame, log_path: str, checkpoint: str,

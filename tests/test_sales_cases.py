@@ -139,3 +139,11 @@ def test_summary_sheets_label_and_format_columns(spark):
     assert sheet.columns == ["City", "Revenue", "Transactions"]
     big = spark.createDataFrame([("X", 1234567, 2)], "city string, revenue bigint, transactions bigint")
     assert tuple(dashboard.report_table(big, dashboard.CITY_SHEET).first()) == ("X", "1,234,567", 2)
+
+
+def test_ratios_just_under_a_half_round_down(spark):
+    df = spark.sql("""SELECT CAST(n AS DECIMAL(28,2)) n, CAST(d AS DECIMAL(28,2)) d FROM VALUES
+        (4994999.99, 10000000.00), (4995000.00, 10000000.00), (-4995000.00, 10000000.00), (1.00, 0.00), (null, 1.00) t(n, d)""")
+    assert [r[0] for r in df.select(reports.margin_percent(F.col("n"), F.col("d"))).collect()] == [49.9, 50.0, -50.0, None, None]
+    average = reports.rounded_ratio(F.lit(9999.99).cast("decimal(28,2)"), F.lit(20000)).cast("bigint")
+    assert spark.range(1).select(average).first()[0] == 0
