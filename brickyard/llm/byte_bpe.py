@@ -19,6 +19,7 @@ are kept, and a column that already has the output's name is replaced.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -147,22 +148,21 @@ class Encoder(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.split = regex.compile(pattern).findall
-        self.pool: list[int] = []
-        self.starts: list[int] = []
+        self.pool, self.starts = array("i"), array("q")
 
     def __missing__(self, piece: str) -> int:
         row = self[piece] = len(self.starts)
         self.starts.append(len(self.pool))
-        self.pool += self.vocabulary.encode_piece(piece.encode("utf-8", "surrogatepass"))
+        self.pool.extend(self.vocabulary.encode_piece(piece.encode("utf-8", "surrogatepass")))
         return row
 
     def encode(self, texts: list[str]) -> pa.Array:
         if len(self) > REMEMBERED:
             self.clear()
-            self.pool, self.starts = [], []
+            self.pool, self.starts = array("i"), array("q")
         rows = [np.fromiter(map(self.__getitem__, self.split(t)), np.int64) for t in texts]
-        starts = np.asarray([*self.starts, len(self.pool)], np.int64)
-        lengths, pool = np.diff(starts), np.asarray(self.pool, np.int32)
+        starts = np.append(np.array(self.starts, np.int64), len(self.pool))
+        lengths, pool = np.diff(starts), np.array(self.pool, np.int32)
         counts = [int(lengths[r].sum()) for r in rows]
         every = np.concatenate(rows) if rows else np.zeros(0, np.int64)
         ids = gather(pool, starts[every], lengths[every])
