@@ -384,9 +384,12 @@ def stock_ledger_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inventory_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert all stock snapshots into a fresh stored inventory table and read it back."""
+    """Upsert all stock snapshots, one month of ``snapshot_at`` after the other, into a fresh stored table."""
     path = f"{run_dir(spark, 'inventory')}/inventory"
-    loads.merge_inventory_snapshots(spark, read_table(spark, tables_dir, "inventory"), path)
+    snapshots = read_table(spark, tables_dir, "inventory")
+    taken = month_key("snapshot_at")
+    for month in sorted(snapshots.agg(F.collect_set(taken)).first()[0]):
+        loads.merge_inventory_snapshots(spark, snapshots.where(taken == month), path)
     return loads.read_inventory_table(spark, path)
 
 

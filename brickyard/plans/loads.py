@@ -1,11 +1,11 @@
 """Incremental loads into stored tables: nightly CSV files, clean-table upserts and stock snapshots.
 
 Stored tables are Parquet folders partitioned by a column that bounds the
-work of one load: the raw table by source file, the clean table by sale
-month, the inventory table by month. A load rewrites or appends only the
-partitions it touches, so a night's work is proportional to the night's
-data, not to the history. Every load is idempotent: applying it again after
-a stop converges to the same table.
+work of one load: the raw table by load, the clean table by sale month, the
+inventory table by month. A load appends to the partitions it touches, so a
+night's work is proportional to the night's data, not to the history. Every
+load is idempotent: applying it again after a stop converges to the same
+table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from brickyard import schemas
 from brickyard.functions.dates import month_key
@@ -28,10 +27,12 @@ SOURCE_FILE = "source_file"
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table at ``path``, or an empty one before the first load."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -46,10 +47,12 @@ def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
 
 # ---- nightly CSV load ------------------------------------------------------
 
-RAW_WITH_SOURCE = schemas.T.StructType(schemas.SALES_RAW.fields + [
-    schemas.T.StructField(SOURCE_FILE, schemas.T.StringType())])
-REJECTED = schemas.T.StructType([schemas.T.StructField(SOURCE_FILE, schemas.T.StringType()),
-                                 schemas.T.StructField("bad_lines", schemas.T.LongType())])
+LOAD = "load"
+RAW_STORED = schemas.T.StructType(schemas.SALES_RAW.fields + [
+    schemas.T.StructField(SOURCE_FILE, schemas.T.StringType()), schemas.T.StructField(LOAD, schemas.T.LongType())])
+LOADED_FILES = schemas.T.StructType([
+    schemas.T.StructField(SOURCE_FILE, schemas.T.StringType()), schemas.T.StructField("bad_lines", schemas.T.LongType()),
+    schemas.T.StructField(LOAD, schemas.T.LongType())])
 
 
 def _relative(path: F.Column, root: str) -> F.Column:
@@ -60,88 +63,85 @@ def _relative(path: F.Column, root: str) -> F.Column:
 
 def landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Paths, relative to ``landing_dir``, of the CSV files waiting there (contents are not read)."""
-    try:
-        listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-                  .option("recursiveFileLookup", "true").load(landing_dir).select("path"))
-    except AnalysisException:
+    if not _exists(spark, landing_dir):
         return spark.createDataFrame([], f"{SOURCE_FILE} string")
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+              .option("recursiveFileLookup", "true").load(landing_dir).select("path"))
     return listed.select(_relative(F.col("path"), landing_dir).alias(SOURCE_FILE))
 
 
 def nightly_sales_load(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
     """Load pending nightly CSV files into the stored raw table and rebuild the clean table.
 
-    Files already in the raw table (or already rejected) are skipped. All
-    pending files are parsed in one distributed pass with the declared
-    schema; a file with any unparseable value is rejected whole and recorded
-    in ``rejected``. Accepted rows are written into the raw table partitioned
-    by source file with dynamic partition overwrite, so a file loaded again
-    after a stop replaces its own partition instead of doubling. Repeated
-    lines inside or across files are data and stay. The run's staging copy of
-    the parsed files is removed once both tables are written. Returns the
-    rebuilt, stored clean table.
+    ``loaded_files`` lists every file dealt with, one row each; those are
+    skipped. All pending files are parsed in one distributed pass with the
+    declared schema. A file is rejected whole if a value does not parse or its
+    header is not the declared one, and listed with its number of bad lines.
+
+    Accepted rows become one new partition of the raw table, numbered after
+    the last load listed. The list is written last, so a load stopped before
+    that is done again under the same number and replaces its own partition.
+    Repeated lines inside or across files are data and stay. The run's staging
+    copy of the parsed files is removed once the raw table is written. Returns
+    the rebuilt, stored clean table.
     """
-    raw_path, rejected_path = f"{store_dir}/sales_raw", f"{store_dir}/rejected"
-    clean_path = f"{store_dir}/sales_clean"
-    done = _read_or_empty(spark, raw_path, RAW_WITH_SOURCE).select(SOURCE_FILE).distinct().unionByName(
-        _read_or_empty(spark, rejected_path, REJECTED).select(SOURCE_FILE))
-    pending = [r[SOURCE_FILE] for r in landing_files(spark, landing_dir).join(done, SOURCE_FILE, "left_anti")
-               .orderBy(SOURCE_FILE).collect()]
-    if pending:
+    raw_path, files_path, clean_path = (f"{store_dir}/{name}" for name in ("sales_raw", "loaded_files", "sales_clean"))
+    listed = _read_or_empty(spark, files_path, LOADED_FILES)
+    pending = landing_files(spark, landing_dir).join(listed, SOURCE_FILE, "left_anti")
+    names = [r[SOURCE_FILE] for r in pending.orderBy(SOURCE_FILE).collect()]
+    if names:
+        load = (listed.agg(F.max(LOAD)).first()[0] or 0) + 1
         staging = f"{store_dir}/_staging/{uuid.uuid4().hex}"
-        parsed = (csv_scan_tolerant(spark, [f"{landing_dir.rstrip('/')}/{name}" for name in pending],
-                                    schemas.SALES_RAW)
-                  .withColumn(SOURCE_FILE, _relative(F.input_file_name(), landing_dir)))
-        parsed.write.mode("overwrite").parquet(staging)
+        parsed = csv_scan_tolerant(spark, [f"{landing_dir.rstrip('/')}/{name}" for name in names], schemas.SALES_RAW)
+        parsed.withColumn(SOURCE_FILE, _relative(F.col("_file"), landing_dir)).drop("_file").write.parquet(staging)
         staged = spark.read.parquet(staging)
-        bad = (staged.where(F.col("_corrupt_record").isNotNull())
-               .groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("bad_lines")))
-        good = staged.join(bad.select(SOURCE_FILE), SOURCE_FILE, "left_anti").drop("_corrupt_record")
-        (good.select(*[f.name for f in RAW_WITH_SOURCE.fields]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FILE).parquet(raw_path))
-        bad.write.mode("append").parquet(rejected_path)
+        headers = F.count_if("_is_header")
+        bad = (staged.groupBy(SOURCE_FILE)
+               .agg((F.count_if("_is_bad") + F.abs(headers - 1)).alias("bad_lines")).where("bad_lines > 0"))
+        good = staged.where("not _is_header").join(bad, SOURCE_FILE, "left_anti")
+        good.select(*schemas.SALES_RAW.names, SOURCE_FILE).write.mode("overwrite").parquet(f"{raw_path}/{LOAD}={load}")
+        (spark.createDataFrame([(name,) for name in names], f"{SOURCE_FILE} string").join(bad, SOURCE_FILE, "left")
+         .coalesce(1).write.mode("overwrite").parquet(f"{files_path}/{LOAD}={load}"))
         _remove_own_folder(spark, staging)
-    raw = _read_or_empty(spark, raw_path, RAW_WITH_SOURCE)
+    raw = _read_or_empty(spark, raw_path, RAW_STORED)
     quality.sales_clean(raw).write.mode("overwrite").parquet(clean_path)
     return spark.read.schema(schemas.SALES_CLEAN).parquet(clean_path)
 
 
 def rejected_files(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Files the nightly load rejected, with their number of unparseable lines."""
-    return _read_or_empty(spark, f"{store_dir}/rejected", REJECTED)
+    """Files the nightly load rejected, with their number of bad lines (a missing or wrong header counts as one)."""
+    return _read_or_empty(spark, f"{store_dir}/loaded_files", LOADED_FILES).where("bad_lines > 0").drop(LOAD)
 
 
 # ---- clean-table upsert ----------------------------------------------------
 
 SALE_MONTH = "sale_month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partition value
 CLEAN_STORED = schemas.T.StructType(schemas.SALES_CLEAN.fields + [
     schemas.T.StructField(SALE_MONTH, schemas.T.StringType())])
 
 
-def merge_clean_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
-    """Merge one night's raw lines into the stored clean table; return the batch's new rows.
+def merge_clean_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
+    """Merge one night's raw lines into the stored clean table.
 
     The batch is cleaned as the full table would be; a cleaned line is
     inserted unless a row equal in all ten columns is stored. Equal rows
     share their sale date and so their sale month, the table's partition
-    column: only the partitions of the batch's months (a bounded set of
-    calendar months) are read. Applying a batch twice inserts nothing the
-    second time, and a batch re-applied after a stop mid-write inserts only
-    what is still missing.
+    column: only the folders of the batch's months (a bounded set of
+    calendar months) are listed and read. Applying a batch twice inserts
+    nothing the second time, and a batch re-applied after a stop mid-write
+    inserts only what is still missing.
     """
     cleaned = quality.sales_clean(batch).withColumn(SALE_MONTH, month_key("date")).persist()
-    stored = _read_or_empty(spark, table_path, CLEAN_STORED)
-    months = [r[SALE_MONTH] for r in cleaned.select(SALE_MONTH).distinct().collect()]
-    known = [m for m in months if m is not None]
-    touched = F.col(SALE_MONTH).isin(known) if known else F.lit(False)
-    if None in months:
-        touched = touched | F.col(SALE_MONTH).isNull()
-    existing = stored.where(touched)
-    fresh = cleaned.join(existing, _null_safe_match(cleaned, existing, schemas.SALES_COLUMNS + [SALE_MONTH]),
-                         "left_anti")
-    fresh.write.mode("append").partitionBy(SALE_MONTH).parquet(table_path)
+    months = cleaned.agg(F.collect_set(F.coalesce(SALE_MONTH, F.lit(NO_MONTH)))).first()[0]
+    folders = [path for m in months if _exists(spark, path := f"{table_path}/{SALE_MONTH}={m}")]
+    fresh = cleaned
+    if folders:
+        stored = spark.read.schema(CLEAN_STORED).option("basePath", table_path).parquet(*folders)
+        fresh = cleaned.join(stored, _null_safe_match(cleaned, stored, schemas.SALES_COLUMNS), "left_anti")
+    if months:
+        fresh.write.mode("append").partitionBy(SALE_MONTH).parquet(table_path)
     cleaned.unpersist()
-    return fresh.select(*schemas.SALES_COLUMNS)
 
 
 def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -154,23 +154,23 @@ def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
 def merge_inventory_snapshots(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Upsert stock snapshots into the stored inventory table keyed by (product, month).
 
-    Per key the stored row is the one with the greatest ``snapshot_at``;
-    copies count once; rows of products missing from the master are kept.
-    Only the month partitions the batch touches are read and rewritten, in
-    one dynamic partition overwrite: the new files are staged by Spark and
-    replace those partitions at commit, after every reading task is done.
-    Merging the same rows again changes nothing.
+    A snapshot is appended to its month's partition if none as late is stored
+    for its key; ``read_inventory_table`` returns the latest one per key.
+    Stored files are never rewritten, so a stop at any moment loses nothing
+    and the batch is simply merged again. Merging the same rows again appends
+    nothing. Rows of products missing from the master are kept.
     """
     incoming = inventory.latest_snapshots(batch)
-    months = [r["month"] for r in incoming.select("month").distinct().collect()]
-    if not months:
-        return
-    stored = _read_or_empty(spark, table_path, schemas.INVENTORY).where(F.col("month").isin(months))
-    merged = inventory.latest_snapshots(stored.unionByName(incoming))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(table_path))
+    months = incoming.agg(F.collect_set("month")).first()[0]
+    folders = [path for m in months if _exists(spark, path := f"{table_path}/month={m}")]
+    if folders:
+        stored = spark.read.schema(schemas.INVENTORY).option("basePath", table_path).parquet(*folders)
+        incoming = incoming.join(stored, _null_safe_match(incoming, stored, ["product_id", "month"])
+                                 & (stored["snapshot_at"] >= incoming["snapshot_at"]), "left_anti")
+    incoming.write.mode("append").partitionBy("month").parquet(table_path)
 
 
 def read_inventory_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored inventory table in its eight columns."""
-    return _read_or_empty(spark, table_path, schemas.INVENTORY).select(*schemas.INVENTORY_COLUMNS)
+    """The latest stored snapshot of every product and month, in its eight columns."""
+    return inventory.latest_snapshots(_read_or_empty(spark, table_path, schemas.INVENTORY)) \
+        .select(*schemas.INVENTORY_COLUMNS)

@@ -7,6 +7,9 @@ turning into a silent null.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,37 +44,68 @@ def _restore_empty_strings(df: DataFrame, schema: T.StructType) -> DataFrame:
         for f in schema.fields] + [c for c in df.columns if c not in schema.fieldNames()])
 
 
+def _decimals_as_text(schema: T.StructType) -> T.StructType:
+    """The schema to parse with: the CSV reader would round a decimal with too many digits, so it reads text."""
+    return T.StructType([T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.DecimalType) else f
+                         for f in schema.fields])
+
+
+def _exact(value: F.Column, kind: T.DecimalType) -> F.Column:
+    """``value`` as a decimal; null unless it is one that ``kind`` holds without rounding."""
+    widest = T.DecimalType(38, 38 - kind.precision + kind.scale)
+    narrow = value.try_cast(kind)
+    return F.when(value.try_cast(widest) == narrow, narrow)
+
+
 def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read headed CSV with a declared schema; an empty field is null, a quoted ``""`` is empty text.
 
-    ``FAILFAST`` makes any unparseable value raise when the scan runs, and
+    ``FAILFAST`` makes any unparseable value raise when the scan runs, and so
+    does a decimal with more digits than its column holds.
     ``enforceSchema=false`` checks the header against the declared names.
     """
     raw = (spark.read.options(**_COMMON)
            .option("mode", "FAILFAST")
            .option("enforceSchema", "false")
            .option("emptyValue", _EMPTY_SENTINEL)
-           .schema(schema)
+           .schema(_decimals_as_text(schema))
            .csv(path))
-    return _restore_empty_strings(raw, schema)
 
+    def checked(f: T.StructField) -> F.Column:
+        problem = F.concat(F.lit(f"{f.name} is no {f.dataType.simpleString()}: "), F.col(f.name))
+        return F.when(F.col(f.name).isNotNull(),
+                      F.coalesce(_exact(F.col(f.name), f.dataType), F.raise_error(problem).cast(f.dataType)))
 
-def csv_scan_tolerant(spark: SparkSession, path: str | list[str], schema: T.StructType,
-                      corrupt_column: str = "_corrupt_record") -> DataFrame:
-    """Read CSV keeping unparseable lines visible in ``corrupt_column``.
+    return _restore_empty_strings(raw, schema).select(*[
+        checked(f).alias(f.name) if isinstance(f.dataType, T.DecimalType) else f.name for f in schema.fields])
+
+
+def csv_scan_tolerant(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Read headed CSV files line by line, marking bad lines instead of failing.
 
     Used by loaders that reject a whole file when any of its lines is bad: the
     bad lines are found in one distributed pass instead of one job per file.
+    Besides the declared columns, each line has ``_file`` (its path),
+    ``_is_header`` (it names the declared columns in order) and ``_is_bad``
+    (any other line with a value that does not parse, also another header).
+    The schema needs a column that is not text, or headers cannot be told apart.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-    raw = (spark.read.options(**_COMMON)
+    typed = _decimals_as_text(schema)
+    raw = (spark.read.options(**(_COMMON | {"header": "false"}))
            .option("mode", "PERMISSIVE")
-           .option("recursiveFileLookup", "true")
-           .option("columnNameOfCorruptRecord", corrupt_column)
+           .option("columnNameOfCorruptRecord", "_unparsed")
            .option("emptyValue", _EMPTY_SENTINEL)
-           .schema(with_corrupt)
-           .csv(path))
-    return _restore_empty_strings(raw, schema)
+           .schema(T.StructType(typed.fields + [T.StructField("_unparsed", T.StringType())]))
+           .csv([re.sub(r"([{}\[\]*?\\])", r"\\\1", path) for path in paths]))  # names are no patterns
+    # File names come percent-encoded, in which a plus sign stands for itself.
+    file = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    decimals = [f for f in schema.fields if isinstance(f.dataType, T.DecimalType)]
+    rounded = [F.col(f.name).isNotNull() & _exact(F.col(f.name), f.dataType).isNull() for f in decimals]
+    header = F.coalesce(F.replace("_unparsed", F.lit('"'), F.lit("")) == ",".join(schema.names), F.lit(False))
+    bad = reduce(lambda a, b: a | b, rounded, F.col("_unparsed").isNotNull())
+    marked = _restore_empty_strings(raw, schema).withColumns(
+        {"_file": file, "_is_header": header, "_is_bad": bad & ~header})
+    return marked.withColumns({f.name: _exact(F.col(f.name), f.dataType) for f in decimals}).drop("_unparsed")
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -55,6 +55,18 @@ def test_csv_scan_fails_on_an_unparseable_value(spark, tmp_path):
         csv_scan(spark, str(path), schemas.SALES_RAW).collect()
 
 
+def test_csv_scan_refuses_to_round_a_decimal(spark, tmp_path):
+    path = tmp_path / "rates.csv"
+    for text, good in (("12.34", True), ("12.340", True), ("12.345", False), ("1234.5", False), ("x", False)):
+        path.write_text(f"id,rate\n1,{text}\n2,\n")
+        scan = csv_scan(spark, str(path), schemas.T.StructType.fromDDL("id bigint, rate decimal(5,2)"))
+        if good:
+            assert [tuple(r) for r in scan.collect()] == [(1, D("12.34")), (2, None)]
+        else:
+            with pytest.raises(Exception):
+                scan.collect()
+
+
 def test_csv_sink_replaces_earlier_output(spark, tmp_path):
     path = str(tmp_path / "report")
     csv_sink(spark.createDataFrame([(1,)], "x int"), path)
@@ -118,6 +130,38 @@ def test_nightly_load_rejects_bad_files_and_resumes(spark, tmp_path):
     assert not staging.exists() or not any(staging.iterdir())
 
 
+def test_nightly_load_takes_odd_names_and_rejects_wrong_headers(spark, tmp_path):
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    names = schemas.SALES_RAW.fieldNames()
+    header = ",".join(names)
+    swapped = header.replace("net_revenue", "#").replace("unit_price", "net_revenue").replace("#", "unit_price")
+    line = "T{},2024-02-03,P001,C001,1,1.00,{},1.00,1.00,1.00,2024-03-01T00:00:00.000000Z\n"
+    # Made-up files: three good ones, then one for each fault.
+    files = {"night 1.csv": f"{header}\n" + line.format(1, "2.5"), "50%25+[a].csv": f"{header}\n" + line.format(2, ""),
+             "header only.csv": f"{header}\n", "swapped.csv": f"{swapped}\n" + line.format(3, "0"),
+             "headless.csv": line.format(4, "0"), "too precise.csv": f"{header}\n" + line.format(5, "2.505")}
+    for name, text in files.items():
+        (landing / name).write_text(text)
+    for _ in range(2):
+        clean = loads.nightly_sales_load(spark, str(landing), store).collect()
+        assert sorted((r.transaction_id, r.discount_pct) for r in clean) == [("T1", D("2.50")), ("T2", D("0.00"))]
+        rejected = [tuple(r) for r in loads.rejected_files(spark, store).orderBy("source_file").collect()]
+        assert rejected == [("headless.csv", 1), ("swapped.csv", 2), ("too precise.csv", 1)]
+    listed = spark.read.parquet(f"{store}/loaded_files")
+    assert sorted(r.source_file for r in listed.collect()) == sorted(files)
+
+
+def test_nightly_load_stopped_before_its_last_step_is_done_again(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), tmp_path / "store"
+    _write_day(spark, landing, "day1", SALES_RAW[:5])
+    loads.nightly_sales_load(spark, landing, str(store))
+    (store / "loaded_files").rename(tmp_path / "lost")  # as if the run had stopped before listing its files
+    _write_day(spark, landing, "day2", SALES_RAW[5:])
+    loads.nightly_sales_load(spark, landing, str(store))
+    assert spark.read.parquet(str(store / "sales_raw")).count() == len(SALES_RAW)
+
+
 def test_clean_upsert_is_idempotent(spark, tmp_path):
     table = str(tmp_path / "clean")
     raw = spark.createDataFrame(SALES_RAW, schemas.SALES_RAW)
