@@ -19,6 +19,13 @@ their segments are cut from the texts, collected by anchor, and sorted:
 * adjacent suffixes with a common prefix of a whole window are equal windows,
   and all but the earliest are repeats.
 
+A passage copied into a large part of the corpus leaves a different segment at
+its edges in every document, all with one anchor. Beyond ``MOST_SORTED`` of
+them they aren't sorted in one place: their windows are dealt out by
+fingerprint, and each one's repeats are found in a sorted stream that
+remembers only the earliest. So no task holds more than a fixed number of
+segments, however often a passage occurs.
+
 Defined cases: null and empty texts keep nothing and lose nothing; texts
 shorter than a window stay whole; repeated rows (same id and text) count as
 one document and get the same result; an empty table stays empty. Only the id
@@ -40,10 +47,14 @@ from brickyard.session import run_dir
 
 ANCHOR = 16
 SORT_BYTES = 1 << 19
+# Different segments of one anchor that are sorted together; each has less than two windows' bytes.
+MOST_SORTED = 1000
 RANGES = "doc_id bigint, text_key bigint, start int, windows int"
 NO_ID = -1 << 63
-PIECE = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()),
-                   ("piece", pa.binary())])
+# A segment to sort has its bytes as piece. A window of a crowded anchor has its fingerprint as content instead, and
+# windows already known to repeat an earlier one are marked.
+PIECE = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()),
+                   ("start", pa.int32()), ("windows", pa.int32()), ("repeat", pa.bool_()), ("piece", pa.binary())])
 
 
 def segments(data: np.ndarray, text_ends: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -160,8 +171,36 @@ def repeats(pieces: list[bytes], docs: np.ndarray, starts: np.ndarray, window: i
     yield from zip(piece[run].tolist(), within[run].tolist(), (stop - run).tolist())
 
 
+def single_windows(segments: list[tuple], window: int) -> Iterator[pa.RecordBatch]:
+    """The windows of segments (anchor, document, text key, start, bytes) as rows of ``PIECE``.
+
+    Of windows that are equal here only the earliest needs a partner elsewhere; runs of the others are repeats.
+    """
+    segments = sorted(segments, key=lambda s: (s[1], s[3]))
+    for at, pieces in chunks([s[4] for s in segments]):
+        anchor, doc, key, start = (np.asarray(c, np.int64) for c in list(zip(*segments[at:at + len(pieces)]))[:4])
+        lengths = np.asarray([len(p) for p in pieces])
+        counts = lengths - window + 1
+        of = np.repeat(np.arange(len(pieces)), counts)
+        within = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+        begin = (np.cumsum(lengths) - lengths)[of] + within
+        content = Spans(np.frombuffer(b"".join(pieces), np.uint8)).fingerprint(begin, begin + window)
+        _, first, group = np.unique(mix(anchor.view(np.uint64))[of] ^ content, return_index=True, return_inverse=True)
+        leader, place = first[group], start[of] + within
+        later = (doc[of] != doc[of[leader]]) | (place != place[leader])
+        opens = later & ((within == 0) | ~np.concatenate([[False], later[:-1]]))
+        closes = later & ((within == counts[of] - 1) | ~np.concatenate([later[1:], [False]]))
+        run = np.flatnonzero(opens)
+        rows = np.concatenate([first, run])
+        windows = np.concatenate([np.ones(len(first), np.int64), np.flatnonzero(closes) + 1 - run])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(anchor[of[rows]]), signed(content[rows]), pa.array(doc[of[rows]]), pa.array(key[of[rows]]),
+             pa.array(place[rows], pa.int32()), pa.array(windows, pa.int32()),
+             pa.array(np.arange(len(rows)) >= len(first)), pa.nulls(len(rows), pa.binary())], schema=PIECE)
+
+
 def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window: int = 100,
-          carry: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
+          carry: Sequence[str] = (), whole_characters: bool = False, most_sorted: int = MOST_SORTED) -> DataFrame:
     """One row per row of ``df``: ``doc_id``, ``n_bytes``, the ``removed`` spans (start and end byte, maximal and in
     order) and the ``kept`` bytes.
 
@@ -208,33 +247,51 @@ def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            sort, crowded = [], []
             for doc, raw, wanted in zip(*(batch.column(i) for i in (0, 1, 3))):
                 doc, raw = doc.as_py(), raw.as_py() or b""
                 key = zlib.crc32(raw)
-                rows += [(w["anchor"], doc, key, w["start"], raw[w["start"]:w["start"] + w["windows"] + window - 1])
-                         for w in wanted.as_py() if w["text_key"] == key]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), PIECE.types)], schema=PIECE)
+                for w in wanted.as_py():
+                    if w["text_key"] == key:
+                        piece = raw[w["start"]:w["start"] + w["windows"] + window - 1]
+                        (crowded if w["crowded"] else sort).append((w["anchor"], doc, key, w["start"], piece))
+            if sort:
+                anchor, doc, key, start, pieces = zip(*sort)
+                columns = [anchor, [0] * len(sort), doc, key, start, [len(p) - window + 1 for p in pieces],
+                           [False] * len(sort), pieces]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PIECE.types)], schema=PIECE)
+            yield from single_windows(crowded, window)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+        earliest = None
+
+        def as_ranges(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 4, kinds)],
+                                              ["doc_id", "text_key", "start", "windows"])
 
         def found_repeats() -> pa.RecordBatch:
             _, doc, key, start, pieces = zip(*held)
-            runs = list(repeats(list(pieces), np.asarray(doc), np.asarray(start), window))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([doc[p] for p, _, _ in runs], pa.int64()), pa.array([key[p] for p, _, _ in runs], pa.int64()),
-                 pa.array([start[p] + at for p, at, _ in runs], pa.int32()),
-                 pa.array([n for _, _, n in runs], pa.int32())], ["doc_id", "text_key", "start", "windows"])
+            return as_ranges([(doc[p], key[p], start[p] + at, n)
+                              for p, at, n in repeats(list(pieces), np.asarray(doc), np.asarray(start), window)])
 
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if size >= SORT_BYTES and held[-1][0] != row[0]:
+            known = []
+            for anchor, content, doc, key, start, windows, repeat, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                if piece is None:
+                    if not repeat and (earliest is None or earliest[:2] != (anchor, content)):
+                        earliest = anchor, content, doc, start
+                    elif repeat or earliest[2:] != (doc, start):
+                        known.append((doc, key, start, windows))
+                    continue
+                if size >= SORT_BYTES and held[-1][0] != anchor:
                     yield found_repeats()
                     held, size = [], 0
-                held.append(row)
-                size += len(row[4])
+                held.append((anchor, doc, key, start, piece))
+                size += len(piece)
+            if known:
+                yield as_ranges(known)
         if held:
             yield found_repeats()
 
@@ -274,19 +331,20 @@ def dedup(df: DataFrame, id_column: str = "doc_id", text: str = "text", window:
     (docs.drop("row").mapInArrow(find, f"anchor bigint, content bigint, {RANGES}, repeat boolean")
      .repartition("anchor")
      .withColumn("first", F.first(place).over(same_content))
-     .withColumn("differs", F.min("content").over(same_anchor) < F.max("content").over(same_anchor))
      .withColumn("repeat", F.col("repeat") | (place > F.col("first")))
+     .withColumns({"differs": F.min("content").over(same_anchor) < F.max("content").over(same_anchor),
+                   "crowded": F.count_if(~F.col("repeat")).over(same_anchor) > most_sorted})
      .where("repeat or differs")
-     .select("anchor", "doc_id", "text_key", "start", "windows", "repeat")
+     .select("anchor", "doc_id", "text_key", "start", "windows", "repeat", "crowded")
      .write.mode("overwrite").parquet(f"{folder}/marks"))
     marks = spark.read.parquet(f"{folder}/marks")
 
     # Both joins read the same shuffled texts.
     wanted = marks.where("not repeat").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "text_key", "start", "windows")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "text_key", "start", "windows", "crowded")).alias("wanted"))
     repeated = (docs.join(wanted, "doc_id").select("doc_id", "text", "row", "wanted")
-                .mapInArrow(cut, "anchor bigint, doc_id bigint, text_key bigint, start int, piece binary")
-                .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+                .mapInArrow(cut, f"anchor bigint, content bigint, {RANGES}, repeat boolean, piece binary")
+                .repartition("anchor", "content").sortWithinPartitions("anchor", "content", "doc_id", "start")
                 .mapInArrow(compare, RANGES))
     ranges = marks.where("repeat").select(*repeated.columns).unionByName(repeated).groupBy("doc_id").agg(
         F.collect_list(F.struct("text_key", "start", "windows")).alias("ranges"))

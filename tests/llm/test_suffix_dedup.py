@@ -31,8 +31,8 @@ def test_suffix_order(seed):
     assert found == sorted(found)
 
 
-@pytest.mark.parametrize("window", [100, 40])
-def test_removed_bytes_equal_all_windows(spark, window):
+@pytest.mark.parametrize("window, most_sorted", [(100, 1000), (40, 1000), (100, 0), (40, 3)])
+def test_removed_bytes_equal_all_windows(spark, window, most_sorted):
     rng = random.Random(window)
     word = lambda: rng.choice(["the", "of", "é", "ü", "\n"]) + rng.choice("abcdefgh") * rng.randint(1, 4)
     prose = lambda n: " ".join(word() for _ in range(n))
@@ -45,7 +45,7 @@ def test_removed_bytes_equal_all_windows(spark, window):
     rows = [(i * 7 % 101, t) for i, t in enumerate(texts)]
     rows += [rows[5], rows[20]]
     df = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id bigint, text string, kept string")
-    got = suffix_dedup.dedup(df.repartition(5), window=window).collect()
+    got = suffix_dedup.dedup(df.repartition(5), window=window, most_sorted=most_sorted).collect()
     want = expected(rows, window)
     by_id = {i: (t or "").encode() for i, t in rows}
     assert len(got) == len(rows) and sum(map(len, want.values())) > 1000
