@@ -158,9 +158,13 @@ TOP10_SHEET = [
 def sales_sample(clean: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` clean rows in ascending order of all ten columns, nulls first.
 
-    Planned as a distributed top-k: each task keeps its own ``n`` best rows.
+    The ``n`` smallest distinct ids hold at least ``n`` rows, so only lines up to
+    the last of them are cleaned and sorted; of all others just the id is read.
     """
-    return clean.orderBy(*[F.asc_nulls_first(c) for c in SALES_COLUMNS]).limit(n)
+    ids = clean.select("transaction_id").distinct().orderBy(F.asc_nulls_first("transaction_id")).limit(n)
+    last = ids.select(F.max("transaction_id")).scalar()
+    first_lines = clean.where(F.col("transaction_id").isNull() | (F.col("transaction_id") <= last))
+    return first_lines.orderBy(*[F.asc_nulls_first(c) for c in SALES_COLUMNS]).limit(n)
 
 
 def category_chart_series(category_report: DataFrame) -> DataFrame:

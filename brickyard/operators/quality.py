@@ -106,30 +106,35 @@ def inject_defects(sales: DataFrame, bucket: str = "transaction_id") -> DataFram
                .withColumn("discount_pct",
                            F.when((F.col("_h") >= 5) & (F.col("_h") < 10), F.lit(None).cast(PERCENT))
                            .otherwise(F.col("discount_pct"))))
-    copies = altered.where(F.col("_h").isin(0, 5, 500))
-    return altered.unionByName(copies).select(*SALES_COLUMNS)
+    times = F.when(F.col("_h").isin(0, 5, 500), 2).otherwise(1)
+    return altered.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(*SALES_COLUMNS)
 
 
 def orphan_sales_audit(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Clean lines whose product or customer is missing from the masters.
 
     Two rows, ``unknown_product`` and ``unknown_customer``, with the number of
-    such lines and their rounded revenue; 0 when there are none. Lines are
-    first summed per key (partial aggregation absorbs a hot product), so the
-    anti-joins run at key grain, not line grain.
+    such lines and their rounded revenue; 0 when there are none. One pass sums
+    the lines per product and per customer (partial aggregation absorbs a hot
+    key), so the anti-join runs at key grain, not line grain.
     """
-    def orphans(key: str, master: DataFrame, reason: str) -> DataFrame:
-        per_key = clean.groupBy(key).agg(F.count(F.lit(1)).alias("lines"),
-                                         F.sum("net_revenue").alias("revenue"))
-        unknown = per_key.join(master.select(key).distinct(), key, "left_anti")
-        return unknown.agg(
-            F.lit(reason).alias("reason"),
-            F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
-            F.coalesce(F.round(F.sum("revenue"), 0), F.lit(0)).cast("bigint").alias("revenue"),
-        )
-
-    return orphans("product_id", products, "unknown_product").unionByName(
-        orphans("customer_id", customers, "unknown_customer"))
+    reason = F.when(F.grouping("product_id") == 0, "unknown_product").otherwise("unknown_customer")
+    per_key = (clean.groupingSets([["product_id"], ["customer_id"]], "product_id", "customer_id")
+               .agg(reason.alias("reason"), F.count(F.lit(1)).alias("lines"), F.sum("net_revenue").alias("revenue"))
+               .withColumn("key", F.coalesce("product_id", "customer_id")))
+    known = products.select(F.lit("unknown_product").alias("reason"), F.col("product_id").alias("key")).union(
+        customers.select(F.lit("unknown_customer"), "customer_id"))
+    unknown = per_key.join(known, ["reason", "key"], "left_anti")
+
+    def totals(name: str):
+        own = F.col("reason") == name
+        return F.struct(
+            F.lit(name).alias("reason"),
+            F.coalesce(F.sum(F.when(own, F.col("lines"))), F.lit(0)).cast("bigint").alias("lines"),
+            F.coalesce(F.round(F.sum(F.when(own, F.col("revenue"))), 0), F.lit(0)).cast("bigint").alias("revenue"))
+
+    rows = unknown.agg(F.array(totals("unknown_product"), totals("unknown_customer")).alias("rows"))
+    return rows.select(F.inline("rows"))
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -45,3 +45,15 @@ def test_reports_aggregate_before_joining_the_master(spark):
     assert join_at > 0
     below_join = plan[join_at:]
     assert "HashAggregate(keys=[product_id" in below_join
+
+
+@pytest.mark.parametrize("name", ["orphan_sales_audit", "inject_defects"])
+def test_sales_are_scanned_and_cleaned_once(spark, name):
+    assert len(_raw_read_schemas(_plan(getattr(jobs, name)(spark, tables_dir("sf0.001"))))) == 1
+
+
+def test_sample_filters_lines_before_removing_copies(spark):
+    plan = _plan(jobs.sales_sample(spark, tables_dir("sf0.001")))
+    lines, ids = plan.split("Subquery", 1)
+    assert "transaction_id" in lines[lines.rfind("Filter"):]
+    assert {"transaction_id", "quantity"} in _raw_read_schemas(plan)
