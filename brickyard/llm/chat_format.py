@@ -4,7 +4,9 @@ A turn is written as ``<|im_start|>role``, a line break, the text and
 ``<|im_end|>`` with a line break. Every rendered turn is parsed again; when
 the parser does not give back the same role and text, because the text holds
 control strings of its own, the text is escaped and checked once more. So
-ordinary texts stay as they are, and no text can open or close a turn.
+ordinary texts stay as they are, and no text can open or close a turn. The
+parser takes no marker inside a text, whatever follows it, as other readers
+may look for the markers alone.
 
 Escaping puts a backslash between ``<`` and ``|``, and one more where there
 are some already; reading takes one away. The loss mask covers the assistant's
@@ -51,6 +53,8 @@ def parse(rendered: str) -> list[tuple[str, str, int, int]]:
         found = TURN.match(rendered, at)
         if not found:
             raise ValueError(f"no turn at character {at}")
+        if START in found[2] or END in found[2]:
+            raise ValueError(f"a marker inside the text of the turn at character {at}")
         role = re.sub(r"\\(.)", lambda m: ROLE_READ[m[1]], found[1])
         turns.append((role, unescape(found[2]), *found.span(2)))
         at = found.end()
