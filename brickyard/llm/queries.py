@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm import byte_bpe, jaccard_join, quality_model, quality_rules, source_mix, suffix_dedup, vector_links
+from brickyard.llm import (
+    byte_bpe,
+    jaccard_join,
+    quality_model,
+    quality_rules,
+    source_mix,
+    suffix_dedup,
+    url_trust,
+    vector_links,
+)
 from brickyard.session import run_dir
 
 
@@ -71,6 +80,11 @@ def score_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> D
         "doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by the URL rules and the links that the pages themselves hold."""
+    return url_trust.judge(read(spark, folder, "pages").select("page_id", "url", "html"))
+
+
 def tokenize(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Token count of every document with digests of its ids and of the text decoded from them.
 

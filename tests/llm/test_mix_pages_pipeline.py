@@ -5,7 +5,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from brickyard.llm import arc_to_warc, source_mix, url_trust
+from brickyard.llm import arc_to_warc, queries, source_mix, url_trust
 
 
 def test_weights_meet_all_targets(spark):
@@ -51,6 +51,22 @@ def test_url_rules_and_links(spark):
     assert url_trust.judge(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
+def test_only_links_in_the_pages_count(spark, tmp_path):
+    # Made-up pages: the rules block half of them, and four have no rule.
+    urls = [f"http://example.org/es/{i}" if i % 2 else f"http://shop{i}.net/" for i in range(8)]
+    pages = spark.createDataFrame([(i, url, '<a href="/next">') for i, url in enumerate(urls)],
+                                  "page_id bigint, url string, html string")
+
+    def judged(df, name):
+        df.write.parquet(f"{tmp_path}/{name}/pages.parquet")
+        return {r["page_id"]: r for r in queries.judge_urls(spark, f"{tmp_path}/{name}").collect()}
+
+    own = judged(pages, "own")
+    assert all((own[i]["verdict"], own[i]["distrust"]) == ("allow", None) for i in range(0, 8, 2))
+    redirected = judged(pages.withColumn("html", F.replace("html", F.lit('"/'), F.lit('"http://example.org/'))), "redirected")
+    assert all(redirected[i]["verdict"] == "block" and redirected[i]["distrust"] > 0 for i in range(8))
+
+
 def arc(version, records):
     """A made-up ARC file."""
     about = f"{version} 0 test\n{arc_to_warc.ARC_FIELDS[version]}\n".encode()
