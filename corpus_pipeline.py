@@ -42,9 +42,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def sample_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draws documents so that sources, languages and topics come closer to equal shares; none is repeated."""
+    """Draws documents so that sources, languages and topics reach flatter shares of all tokens.
+
+    A document drawn several times gives as many rows, so small groups grow as much as large ones shrink.
+    """
     labelled = source_mix.label(docs, source_mix.fit_topics(docs))
-    return source_mix.mix(labelled).where("copies > 0").select(docs.columns)
+    drawn = source_mix.mix(labelled).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return drawn.select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -117,3 +117,19 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     assert all(s.columns == docs.columns for s in steps[:-1]) and "token_ids" in steps[-1].columns
     assert steps[3].where("doc_id = 14").first()["text"].startswith(prose(40))
     assert ids[4] <= ids[3] and ids[5] == ids[4]
+
+
+def test_pipeline_mix_reaches_the_target_shares(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    # Made-up texts: one source and one language hold most of them.
+    rows = [(i, " ".join(f"w{(i * 7 + k * k) % 97}" for k in range(20)), "rare" if i % 25 == 0 else "hot",
+             "fr" if i % 16 == 0 else "en") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    mixed = corpus_pipeline.sample_to_target_weights(spark, docs, "").checkpoint()
+    assert mixed.columns == docs.columns
+    tokens = F.sum(F.size(F.split("text", " "))).alias("n")
+    for column in ("source", "lang"):
+        given, found = ({r[column]: r["n"] for r in df.groupBy(column).agg(tokens).collect()} for df in (docs, mixed))
+        flat = {k: n ** source_mix.FLATTEN for k, n in given.items()}
+        for k, n in found.items():
+            assert n / sum(found.values()) == pytest.approx(flat[k] / sum(flat.values()), rel=0.1)
