@@ -23,8 +23,10 @@ than the sets do in windows; a class that can't be similar to any other one
 there leaves. The texts of the rest are compared exactly: first with the first
 class, then those not yet connected with each other. So groups of near copies
 cost about one comparison per member, and no link that changes a component is
-lost. Very large groups are split into blocks; members that found no link in
-their block are then compared with all other blocks.
+lost. Very large groups are split into blocks, for sketches and for texts.
+Members that are not connected with the first class after that are split into
+blocks of their own, and each of these meets each block of the group in a
+separate step, so no step holds more than two blocks.
 
 Defined cases: null texts and texts without words have an empty set and link
 with nothing; a text shorter than a window has one window, all of its words;
@@ -290,16 +292,16 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
         def left() -> pa.RecordBatch:
             classes, sizes, sketches = zip(*held)
             keep = with_partner(list(sketches), np.asarray(sizes), percent)
-            rest = [c for c, k in zip(classes, keep) if k and c != current]
+            rest = [c for c, k in zip(classes, keep) if k and c != current[0]]
             return pa.RecordBatch.from_arrays(
-                [pa.array([current] * len(rest), pa.int64()), pa.array(rest, pa.int64())], ["leader", "class"])
+                [pa.array([current[0]] * len(rest), pa.int64()), pa.array(rest, pa.int64())], ["leader", "class"])
 
         for batch in batches:
-            for leader, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if leader != current:
+            for leader, part, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if (leader, part) != current:
                     if held:
                         yield left()
-                    current, held = leader, []
+                    current, held = (leader, part), []
                 held.append(row)
         if held:
             yield left()
@@ -308,15 +310,20 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
     met = stored(docs.select("text").mapInArrow(index, "signature bigint, class bigint")
                  .withColumn("leader", F.first("class").over(by_signature))
                  .where("class <> leader").select("leader", "class").distinct(), "met")
-    small = F.col("members") <= block
     counted = met.join(met.groupBy("leader").agg(F.count("*").alias("members")), "leader")
     sketches = sized.where("n_shingles > 0").groupBy("class").agg(F.first("n_shingles").alias("size"),
                                                                   F.first("sketch").alias("sketch"))
-    meetings = counted.where(small).select("leader", "class")
-    meetings = meetings.unionByName(meetings.select("leader", F.col("leader").alias("class")).distinct())
-    pruned = (meetings.join(sketches, "class").select("leader", "class", "size", "sketch")
-              .repartition("leader").sortWithinPartitions("leader").mapInArrow(prune, "leader bigint, class bigint"))
-    met = stored(pruned.unionByName(counted.where(~small).select("leader", "class")), "candidates")
+    # Groups larger than a block are dealt out as pairs of half blocks, so all members still meet.
+    halves = F.when(F.col("members") <= block, 1).otherwise(F.ceil(2 * F.col("members") / block)).cast("int")
+    meetings = counted.select("leader", "class", halves.alias("halves"))
+    meetings = meetings.unionByName(meetings.select("leader", F.col("leader").alias("class"), "halves").distinct())
+    half = F.pmod(F.xxhash64("class", "leader"), F.col("halves"))
+    pair = F.least("half", "other") * F.col("halves") + F.greatest("half", "other")
+    dealt = (meetings.join(sketches, "class").withColumn("half", half)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))
+             .where("halves = 1 or other <> half").select("leader", pair.alias("part"), "class", "size", "sketch"))
+    met = stored(dealt.repartition("leader", "part").sortWithinPartitions("leader", "part")
+                 .mapInArrow(prune, "leader bigint, class bigint").distinct(), "candidates")
 
     # The texts of all classes that met a leader, in blocks; the leader is in each of its blocks.
     one_text = sized.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
@@ -364,12 +371,21 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
         joined = components(links)
         home = joined.select(F.col("node").alias("leader"), F.col("component").alias("home"))
         where = joined.select(F.col("node").alias("class"), "component")
-        alone = (met.join(split, "leader").join(home, "leader", "left").join(where, "class", "left")
-                 .where(~F.col("component").eqNullSafe(F.col("home")) | F.col("home").isNull())
-                 .select("leader", "class", every_block.alias("block"), F.lit(1).alias("role")))
-        again = members.join(split.select("leader"), "leader", "left_semi")
-        rest = leaders.join(split.select("leader"), "leader", "left_semi")
-        links = links.unionByName(compared(rest.unionByName(alone).unionByName(again), "more_links"))
+        alone = stored(met.join(split, "leader").join(home, "leader", "left").join(where, "class", "left")
+                       .where(~F.col("component").eqNullSafe(F.col("home")) | F.col("home").isNull())
+                       .select("leader", "class", "blocks"), "alone")
+        # Every block of members that are alone meets every block of the group.
+        crowds = split.join(alone.groupBy("leader").agg(F.ceil(F.count("*") / block).cast("int").alias("crowds")), "leader")
+        each = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+        step = (F.col("crowd") * F.col("blocks") + F.col("block")).alias("block")
+        in_crowd = F.pmod(F.xxhash64("leader", "class"), F.col("crowds")).cast("int")
+        asking = (alone.join(crowds.select("leader", "crowds"), "leader").withColumn("crowd", in_crowd)
+                  .withColumn("block", each(F.col("blocks"))).select("leader", "class", step, F.lit(1).alias("role")))
+        asked = (members.join(crowds, "leader").withColumn("crowd", each(F.col("crowds")))
+                 .select("leader", "class", step, "role"))
+        first = crowds.select("leader", F.col("leader").alias("class"), each(F.col("crowds") * F.col("blocks")).alias("block"),
+                              F.lit(0).alias("role"))
+        links = links.unionByName(compared(first.unionByName(asking).unionByName(asked), "more_links"))
 
     connected = components(links)
     classes = one_text.join(connected, F.col("class") == F.col("node"), "left").select(

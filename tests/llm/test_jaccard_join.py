@@ -60,6 +60,30 @@ def test_join_equals_all_pairs(spark, words, percent, pair_cost, block):
         assert (got[i]["n_shingles"], got[i]["component_id"]) == (len(sets[i]), want[i]), texts[i]
 
 
+def test_large_groups_are_compared_in_bounded_steps(spark, monkeypatch):
+    # Made-up texts: pairs of near copies that all share a long passage, but are not similar to other pairs.
+    rng, block, connect, with_partner = random.Random(4), 20, jaccard_join.connect, jaccard_join.with_partner
+    passage = " ".join(f"p{i}" for i in range(70))
+    texts = []
+    for _ in range(100):
+        own = " ".join(f"w{rng.randrange(10**6)}" for _ in range(30))
+        texts += [f"{passage} {own}", f"{passage} {own} end"]
+
+    def connect_few(sets, queries, percent):
+        assert len(sets) <= 3 * block
+        return connect(sets, queries, percent)
+
+    def few_with_partner(sketches, sizes, percent):
+        assert len(sketches) <= 3 * block
+        return with_partner(sketches, sizes, percent)
+
+    monkeypatch.setattr(jaccard_join, "connect", connect_few)
+    monkeypatch.setattr(jaccard_join, "with_partner", few_with_partner)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = jaccard_join.join(df, words=3, percent=80, block=block).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_costly_pairs_use_deletions():
     assert jaccard_join.allocate(5, 100, 130, 90, 10_000, 1e9).deleting > 0
     assert jaccard_join.allocate(5, 100, 130, 90, 10, 1.0).deleting == 0
