@@ -24,10 +24,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies: four fifths of 5-word windows alike."""
-    grouped = jaccard_join.join(docs, words=5, percent=80)
-    first = grouped.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
+    """Keeps the document with the smallest id of each group of near copies: four fifths of 5-word windows alike.
+
+    Rows are numbered first, so that of rows with one id, too, only one of each group stays.
+    """
+    stored = f"{run_dir(spark, 'near-copies')}/numbered"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(stored)
+    numbered = spark.read.parquet(stored)
+    grouped = jaccard_join.join(numbered, id_column="_row", words=5, percent=80).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = (numbered.select("_row", "doc_id").join(grouped, "_row").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row")))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

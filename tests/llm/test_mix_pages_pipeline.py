@@ -119,6 +119,16 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     assert ids[4] <= ids[3] and ids[5] == ids[4]
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    # Made-up texts: a repeated row, and an id that also names a copy of another document.
+    one, two, three = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(4, one), (4, one), (7, one + " end"), (5, two), (5, one), (6, three), (3, two)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(3, two), (4, one), (6, three)]
+
+
 def test_pipeline_mix_reaches_the_target_shares(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     # Made-up texts: one source and one language hold most of them.
