@@ -10,7 +10,9 @@ sees sales lines.
 
 The least-squares line is computed from exact integer sums (n, Σx, Σy, Σx²,
 Σxy), so slope and intercept are each one correctly rounded division and do
-not depend on partitioning or summation order.
+not depend on partitioning or summation order. Forecasts are not taken from
+the rounded slope and intercept but from the sums themselves: each is one
+fraction of whole numbers, rounded once.
 """
 
 from __future__ import annotations
@@ -62,22 +64,51 @@ def _sum_terms(value: str) -> dict[str, Column]:
     return {"sx": x, "sy": y, "sxx": x * x, "sxy": x * y}
 
 
-def linear_trend_fit(series: DataFrame, by: Sequence[str] = (), value: str = "revenue",
-                     order: str = "month") -> DataFrame:
-    """Least-squares line ``value = intercept + slope × x`` per series.
+def half_even(numerator: Column, denominator: Column) -> Column:
+    """The fraction of two whole decimals, ``denominator`` above 0, rounded half to even; null for a zero denominator.
 
-    One row per series: ``slope``, ``intercept`` (null for one point), ``n``
-    and ``last_month``. No series gives no row.
+    The remainder is taken off first, so the division leaves none and
+    nothing is rounded before the one intended rounding.
+    """
+    bottom = F.nullif(denominator, F.lit(0).cast(_EXACT))
+    rest = F.pmod(numerator, bottom)
+    whole = ((numerator - rest) / bottom).cast(_EXACT)
+    up = (rest * 2 > bottom) | ((rest * 2 == bottom) & (whole % 2 != 0))
+    return (whole + F.when(up, 1).otherwise(0)).cast("bigint")
+
+
+def _line_at(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Column, position: Column) -> Column:
+    """The fitted line's value at ``position``, rounded half to even; null for one point."""
+    return half_even((sy * sxx - sx * sxy) + (n * sxy - sx * sy) * position.cast(_EXACT), n * sxx - sx * sx)
+
+
+def trend_sums(series: DataFrame, by: Sequence[str] = (), value: str = "revenue", order: str = "month") -> DataFrame:
+    """The exact sums of each series that fix its least-squares line: ``n``, ``sx``, ``sy``, ``sxx``, ``sxy``.
+
+    One row per series, with ``last_month``; rows without a month are left out, and no series gives no row.
     """
     indexed = period_index(series.where(F.col(order).isNotNull()), by, order)
-    terms = _sum_terms(value)
     sums = indexed.groupBy(*by).agg(
         F.count(F.lit(1)).cast(_EXACT).alias("n"),
-        *[F.sum(expr).alias(name) for name, expr in terms.items()],
+        *[F.sum(expr).cast(_EXACT).alias(name) for name, expr in _sum_terms(value).items()],
         F.max(order).alias("last_month"))
-    slope, intercept = _fit_from_sums(*(F.col(c) for c in ("n", "sx", "sy", "sxx", "sxy")))
     # A keyless aggregate of an empty series still yields one row; drop it.
-    return sums.where(F.col("n") > 0).select(*by, slope.alias("slope"), intercept.alias("intercept"),
+    return sums.where(F.col("n") > 0)
+
+
+_SUMS = ("n", "sx", "sy", "sxx", "sxy")
+
+
+def linear_trend_fit(series: DataFrame, by: Sequence[str] = (), value: str = "revenue",
+                     order: str = "month") -> DataFrame:
+    """Least-squares line ``value = intercept + slope × x`` per series.
+
+    One row per series: ``slope``, ``intercept`` (null for one point), ``n``
+    and ``last_month``. No series gives no row.
+    """
+    sums = trend_sums(series, by, value, order)
+    slope, intercept = _fit_from_sums(*(F.col(c) for c in _SUMS))
+    return sums.select(*by, slope.alias("slope"), intercept.alias("intercept"),
                        F.col("n").cast("bigint").alias("n"), "last_month")
 
 
@@ -101,19 +132,19 @@ def trend_with_ma(series: DataFrame, by: Sequence[str] = (), value: str = "reven
         (intercept + slope * F.col("x").cast("double")).alias("trend_line"))
 
 
-def forecast_next(fit: DataFrame, by: Sequence[str] = (), horizon: int = 3) -> DataFrame:
-    """Extend each fitted line over the ``horizon`` calendar months after its last month.
+def forecast_next(series: DataFrame, by: Sequence[str] = (), value: str = "revenue", order: str = "month",
+                  horizon: int = 3) -> DataFrame:
+    """Extend each series' least-squares line over the ``horizon`` calendar months after its last month.
 
-    ``forecast_revenue = intercept + slope × (n − 1 + h)`` for h = 1 … horizon,
-    rounded half to even and not floored at zero; null for a one-point
-    series.
+    ``forecast_revenue`` is the line's value at position n − 1 + h for
+    h = 1 … horizon, rounded half to even from the exact fraction and not
+    floored at zero; null for a one-point series.
     """
-    steps = fit.where(F.col("n") > 0).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    position = (F.col("n") - 1 + F.col("h")).cast("double")
+    steps = trend_sums(series, by, value, order).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return steps.select(
         *by,
         add_months_key(F.col("last_month"), F.col("h")).alias("month"),
-        F.bround(F.col("intercept") + F.col("slope") * position, 0).cast("bigint").alias("forecast_revenue"))
+        _line_at(*(F.col(c) for c in _SUMS), F.col("n") - 1 + F.col("h")).alias("forecast_revenue"))
 
 
 def forecast_backtest(series: DataFrame, by: Sequence[str] = (), value: str = "revenue",
@@ -129,19 +160,19 @@ def forecast_backtest(series: DataFrame, by: Sequence[str] = (), value: str = "r
     """
     indexed = period_index(series.where(F.col(order).isNotNull()), by, order)
     whole = _whole_window(by)
-    with_n = indexed.withColumn("_n", F.count(F.lit(1)).over(whole))
-    train = F.col("x") < F.col("_n") - horizon
+    with_n = indexed.withColumn("_length", F.count(F.lit(1)).over(whole))
+    train = F.col("x") < F.col("_length") - horizon
     x = F.col("x").cast(_EXACT)
     y = F.col(value).cast(_EXACT)
     n = F.count(F.when(train, F.lit(1))).over(whole).cast(_EXACT)
     sums = [F.coalesce(F.sum(F.when(train, term)).over(whole), F.lit(0).cast(_EXACT))
             for term in (x, y, x * x, x * y)]
-    slope, intercept = _fit_from_sums(n, *sums)
-    fitted = with_n.select(*by, order, value, "x", "_n", slope.alias("_slope"), intercept.alias("_intercept"))
-    forecast = F.bround(F.col("_intercept") + F.col("_slope") * F.col("x").cast("double"), 0).cast("bigint")
-    return (fitted.where(F.col("x") >= F.col("_n") - horizon)
-            .select(*by, order, value, forecast.alias("forecast_revenue"),
-                    (F.col(value) - forecast).alias("error")))
+    fitted = with_n.select(*by, order, value, "x", "_length", *[c.cast(_EXACT).alias(f"_{name}")
+                                                          for name, c in zip(_SUMS, (n, *sums))])
+    forecast = _line_at(*(F.col(f"_{name}") for name in _SUMS), F.col("x"))
+    return (fitted.where(F.col("x") >= F.col("_length") - horizon)
+            .select(*by, order, value, forecast.alias("forecast_revenue"))
+            .withColumn("error", F.col(value) - F.col("forecast_revenue")))
 
 
 def actual_and_forecast(trend: DataFrame, forecast: DataFrame) -> DataFrame:

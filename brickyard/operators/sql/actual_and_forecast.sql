@@ -6,5 +6,5 @@ FROM series
 WINDOW w AS (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 UNION ALL
 SELECT strftime(strptime(last_month || '-01', '%Y-%m-%d') + to_months(h), '%Y-%m'), 'forecast',
-       CAST(round_even(intercept + slope * CAST(n - 1 + h AS DOUBLE), 0) AS BIGINT), CAST(NULL AS DOUBLE)
-FROM fit, (VALUES (1), (2), (3)) AS steps(h)
+       {{half_even}}, CAST(NULL AS DOUBLE)
+FROM (SELECT *, start + step * (n - 1 + h) AS num FROM fit, (VALUES (1), (2), (3)) AS steps(h))

@@ -9,15 +9,11 @@ train AS (
            COALESCE(SUM(CAST(x AS HUGEINT) * revenue), 0) AS sxy
     FROM sized WHERE x < n - 3
 ),
-line AS (
-    SELECT CASE WHEN n * sxx - sx * sx <> 0
-                THEN CAST(n * sxy - sx * sy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) END AS slope,
-           CASE WHEN n * sxx - sx * sx <> 0
-                THEN CAST(sy * sxx - sx * sxy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) END AS intercept
-    FROM train
+held_out AS (
+    SELECT s.month, s.revenue, NULLIF(n * sxx - sx * sx, 0) AS den, sy * sxx - sx * sxy + (n * sxy - sx * sy) * s.x AS num
+    FROM (SELECT month, revenue, x FROM sized WHERE x >= n - 3) s CROSS JOIN train
+),
+forecast AS (
+    SELECT month, revenue, {{half_even}} AS forecast_revenue FROM held_out
 )
-SELECT s.month, s.revenue,
-       CAST(round_even(l.intercept + l.slope * CAST(s.x AS DOUBLE), 0) AS BIGINT) AS forecast_revenue,
-       s.revenue - CAST(round_even(l.intercept + l.slope * CAST(s.x AS DOUBLE), 0) AS BIGINT) AS error
-FROM sized s CROSS JOIN line l
-WHERE s.x >= s.n - 3
+SELECT month, revenue, forecast_revenue, revenue - forecast_revenue AS error FROM forecast

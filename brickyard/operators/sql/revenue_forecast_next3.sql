@@ -1,5 +1,5 @@
 WITH {{clean}},
 {{series}}
 SELECT strftime(strptime(last_month || '-01', '%Y-%m-%d') + to_months(h), '%Y-%m') AS month,
-       CAST(round_even(intercept + slope * CAST(n - 1 + h AS DOUBLE), 0) AS BIGINT) AS forecast_revenue
-FROM fit, (VALUES (1), (2), (3)) AS steps(h)
+       {{half_even}} AS forecast_revenue
+FROM (SELECT *, start + step * (n - 1 + h) AS num FROM fit, (VALUES (1), (2), (3)) AS steps(h))

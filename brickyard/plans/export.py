@@ -12,14 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard import schemas
 from brickyard.operators import dashboard, forecast, inventory, quality, reports
+from brickyard.session import run_dir
 from brickyard.sources.csv import csv_scan, csv_sink
-from brickyard.sources.tables import read_tables
+from brickyard.sources.tables import read_table, read_tables
 
 # The export's outputs, in the order they are written.
 REPORTS = ("revenue_by_category", "monthly_revenue_trend", "top10_products", "customer_segment",
@@ -28,7 +30,9 @@ REPORTS = ("revenue_by_category", "monthly_revenue_trend", "top10_products", "cu
 # Reports whose size is bounded by the domain (categories, months, segments, cities,
 # ten products, three forecast months) are written as one file; the at-risk list
 # grows with the product master and keeps its partitioning.
-SINGLE_FILE_REPORTS = frozenset(REPORTS) - {"at_risk_inventory"}
+GROWING_REPORTS = {"at_risk_inventory"}
+
+ANALYSIS_INPUTS = ("products", "customers", "sales_raw", "inventory")
 
 DASHBOARD_TABLES = ("kpis", "kpi_display", "category_summary", "monthly_summary", "customer_segment",
                     "city_summary", "top10_products", "sales_sample")
@@ -43,10 +47,7 @@ def store_clean(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
 def _count_rows(spark: SparkSession, name_col: str, written: dict[str, DataFrame]) -> DataFrame:
     counts = [df.agg(F.lit(name).alias(name_col), F.count(F.lit(1)).cast("bigint").alias("row_count"))
               for name, df in written.items()]
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _run_all(writes: dict[str, Callable[[], DataFrame]], parallel: int) -> dict[str, DataFrame]:
@@ -72,39 +73,68 @@ def report_frames(clean: DataFrame, products: DataFrame, customers: DataFrame,
         "at_risk_inventory": inventory.at_risk_inventory(stock, products),
         "city_performance": reports.city_performance(clean, customers),
         "monthly_trend_with_ma": forecast.trend_with_ma(series),
-        "revenue_forecast_next3": forecast.forecast_next(forecast.linear_trend_fit(series)),
+        "revenue_forecast_next3": forecast.forecast_next(series),
     }
 
 
-def export_reports(spark: SparkSession, tables_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
-    """Audit and clean the raw sales once, then write the eight reports as headed CSV.
+# What a control total adds up; the other reports have a column ``revenue``.
+CONTROL_COLUMNS = {"revenue_by_category": "total_revenue", "at_risk_inventory": "closing_stock",
+                   "revenue_forecast_next3": "forecast_revenue"}
+
+
+def write_reports(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
+                  parallel: int = 4) -> dict[str, DataFrame]:
+    """Audit and clean the raw sales once, then write the eight reports as headed CSV, each replacing its last copy.
 
-    Writes ``audit_summary`` and ``sales_clean`` (Parquet) beside the reports
+    ``audit_summary`` and ``sales_clean`` (Parquet) lie beside the reports
     under ``out_dir``; each report is one folder of headed CSV (a single file
     for the reports bounded by the domain), written with its header even
-    when it has no rows. Returns the manifest ``(report, row_count)``,
-    counted from the written files.
+    when it has no rows. Returns the written reports, read back from their files.
     """
-    t = read_tables(spark, tables_dir, "products", "customers", "sales_raw", "inventory")
-
-    def audit() -> DataFrame:
-        csv_sink(quality.audit_summary(t["sales_raw"]), f"{out_dir}/audit_summary", single_file=True)
-        return csv_scan(spark, f"{out_dir}/audit_summary", quality.audit_summary(t["sales_raw"]).schema)
-
-    first = _run_all({"audit_summary": audit,
-                      "sales_clean": lambda: store_clean(spark, t["sales_raw"], f"{out_dir}/sales_clean")}, 2)
-    clean = first["sales_clean"]
-
     def writer(name: str, df: DataFrame) -> Callable[[], DataFrame]:
         def write() -> DataFrame:
             path = f"{out_dir}/{name}"
-            csv_sink(df, path, single_file=name in SINGLE_FILE_REPORTS)
-            return csv_scan(spark, path, df.schema)
+            csv_sink(df, path, single_file=name not in GROWING_REPORTS)
+            return csv_scan(spark, path, df.schema, multi_line=True)
         return write
 
-    frames = report_frames(clean, t["products"], t["customers"], t["inventory"])
-    written = _run_all({name: writer(name, df) for name, df in frames.items()}, parallel)
-    return _count_rows(spark, "report", {name: written[name] for name in REPORTS})
+    first = _run_all({"audit_summary": writer("audit_summary", quality.audit_summary(tables["sales_raw"])),
+                      "sales_clean": lambda: store_clean(spark, tables["sales_raw"], f"{out_dir}/sales_clean")}, 2)
+    frames = report_frames(first["sales_clean"], tables["products"], tables["customers"], tables["inventory"])
+    return _run_all({name: writer(name, frames[name]) for name in REPORTS}, parallel)
+
+
+def export_reports(spark: SparkSession, tables_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
+    """Write the eight reports over a folder of Parquet tables; returns ``(report, row_count)``, counted from the files."""
+    tables = read_tables(spark, tables_dir, *ANALYSIS_INPUTS)
+    return _count_rows(spark, "report", write_reports(spark, tables, out_dir, parallel))
+
+
+def analysis_from_csv(spark: SparkSession, csv_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
+    """The whole analysis from CSV exports: masters, sales and stock in, eight reports and their control totals out.
+
+    ``csv_dir`` has a headed CSV file or folder of files per input, named like
+    the table. All four are first read in full into typed working copies, so
+    a wrong header or value stops the run before any earlier output is
+    touched. Returns ``report``, ``row_count`` and ``control_total``, a sum
+    over the written rows that shows at a glance whether two runs agree.
+    """
+    typed = run_dir(spark, "csv_inputs")
+
+    def convert(name: str) -> Callable[[], DataFrame]:
+        def read() -> DataFrame:
+            rows = csv_scan(spark, f"{csv_dir}/{name}", schemas.TABLES[name], multi_line=True)
+            rows.write.parquet(f"{typed}/{name}.parquet")
+            return read_table(spark, typed, name)
+        return read
+
+    tables = _run_all({name: convert(name) for name in ANALYSIS_INPUTS}, parallel)
+    written = write_reports(spark, tables, out_dir, parallel)
+    totals = [df.agg(F.lit(name).alias("report"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                     F.coalesce(F.sum(CONTROL_COLUMNS.get(name, "revenue")), F.lit(0)).cast("bigint")
+                     .alias("control_total"))
+              for name, df in written.items()]
+    return reduce(DataFrame.unionByName, totals)
 
 
 def dashboard_frames(clean: DataFrame, products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
@@ -114,7 +144,7 @@ def dashboard_frames(clean: DataFrame, products: DataFrame, customers: DataFrame
     kpis = dashboard.kpis_from_facts(dashboard.line_facts(clean), products, customers)
     series = reports.monthly_revenue_trend(clean).where(F.col("month").isNotNull())
     monthly = forecast.actual_and_forecast(forecast.trend_with_ma(series),
-                                           forecast.forecast_next(forecast.linear_trend_fit(series)))
+                                           forecast.forecast_next(series))
     return {
         "kpis": kpis,
         "kpi_display": dashboard.kpi_display(kpis),

@@ -34,6 +34,7 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "lineSep": "\n",
 }
 
 
@@ -57,9 +58,12 @@ def _exact(value: F.Column, kind: T.DecimalType) -> F.Column:
     return F.when(value.try_cast(widest) == narrow, narrow)
 
 
-def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read headed CSV with a declared schema; an empty field is null, a quoted ``""`` is empty text.
 
+    With ``multi_line``, quoted fields may hold line breaks. Each file is then
+    read by one task, so a large export should come as many files.
+
     ``FAILFAST`` makes any unparseable value raise when the scan runs, and so
     does a decimal with more digits than its column holds.
     ``enforceSchema=false`` checks the header against the declared names.
@@ -67,6 +71,7 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType) -
     raw = (spark.read.options(**_COMMON)
            .option("mode", "FAILFAST")
            .option("enforceSchema", "false")
+           .option("multiLine", str(multi_line).lower())
            .option("emptyValue", _EMPTY_SENTINEL)
            .schema(_decimals_as_text(schema))
            .csv(path))

@@ -28,7 +28,7 @@ def test_fit_and_forecast_match_numpy_polyfit(spark):
     slope, intercept = np.polyfit(np.arange(4), [245, 45, 343, 110], 1)
     assert fit.slope == pytest.approx(slope) and fit.intercept == pytest.approx(intercept)
     assert (round(fit.slope, 6), round(fit.intercept, 6), fit.n, fit.last_month) == (-10.7, 201.8, 4, "2024-05")
-    ahead = forecast.forecast_next(forecast.linear_trend_fit(_series(spark))).orderBy("month").collect()
+    ahead = forecast.forecast_next(_series(spark)).orderBy("month").collect()
     assert [tuple(r) for r in ahead] == [("2024-06", 159), ("2024-07", 148), ("2024-08", 138)]
 
 
@@ -42,12 +42,12 @@ def test_one_point_and_empty_series(spark):
     one = spark.createDataFrame([("2024-01", 100)], "month string, revenue bigint")
     fit = forecast.linear_trend_fit(one).collect()
     assert [(r.slope, r.intercept, r.n) for r in fit] == [(None, None, 1)]
-    assert [tuple(r) for r in forecast.forecast_next(forecast.linear_trend_fit(one)).orderBy("month").collect()] \
+    assert [tuple(r) for r in forecast.forecast_next(one).orderBy("month").collect()] \
         == [("2024-02", None), ("2024-03", None), ("2024-04", None)]
     assert forecast.trend_with_ma(one).first().trend_line is None
     empty = spark.createDataFrame([], "month string, revenue bigint")
     assert forecast.linear_trend_fit(empty).count() == 0
-    assert forecast.forecast_next(forecast.linear_trend_fit(empty)).count() == 0
+    assert forecast.forecast_next(empty).count() == 0
 
 
 def test_grouped_fits_equal_separate_fits(spark):
@@ -69,10 +69,16 @@ def test_grouped_fits_equal_separate_fits(spark):
 
 
 def test_half_to_even_forecast_rounding(spark):
-    # A line through 0.5 and 1.5 continues to 2.5, 3.5, 4.5: half to even gives 2, 4, 4.
-    df = spark.createDataFrame([("2024-01", 0), ("2024-02", 1)], "month string, revenue bigint")
-    fit = forecast.linear_trend_fit(df).selectExpr("slope", "intercept + 0.5 AS intercept", "n", "last_month")
-    assert [r.forecast_revenue for r in forecast.forecast_next(fit).orderBy("month").collect()] == [2, 4, 4]
+    # Least-squares lines of 0, 1, 1 and 0, 0, 1 pass 5/3, 13/6, 8/3 and 4/3, 11/6, 7/3; halves come from four points.
+    def ahead(*values):
+        df = spark.createDataFrame([(f"2024-{i + 1:02d}", v) for i, v in enumerate(values)],
+                                   "month string, revenue bigint")
+        return [r.forecast_revenue for r in forecast.forecast_next(df).orderBy("month").collect()]
+    assert ahead(0, 1, 1) == [2, 2, 3]
+    assert ahead(0, 0, 0, 1) == [1, 1, 2]  # 1.0, 1.3, 1.6
+    assert ahead(0, 1, 0, 2) == [2, 2, 3]  # 2.0, 2.5, 3.0
+    # The line passes exactly -167242.5; slope and intercept rounded to doubles would land just below it.
+    assert ahead(441524, 281047, 21143, 42948)[0] == -167242
 
 
 def test_backtest_matches_numpy_on_held_out_months(spark):

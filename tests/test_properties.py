@@ -72,7 +72,7 @@ def test_fit_equals_numpy(spark, ys):
     slope, intercept = np.polyfit(np.arange(len(ys)), ys, 1)
     assert abs(fit.slope - slope) <= 1e-6 * max(1.0, abs(slope))
     assert abs(fit.intercept - intercept) <= 1e-6 * max(1.0, abs(intercept))
-    ahead = [r.forecast_revenue for r in forecast.forecast_next(forecast.linear_trend_fit(series))
+    ahead = [r.forecast_revenue for r in forecast.forecast_next(series)
              .orderBy("month").collect()]
     assert all(abs(a - (intercept + slope * (len(ys) - 1 + h))) <= 0.5 + 1e-6 * abs(a)
                for a, h in zip(ahead, (1, 2, 3)))
