@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.functions.dates import day_spine, month_key, season, season_factor
-from brickyard.operators import catalog, dashboard, forecast, inventory, pricing, quality, reports
+from brickyard.operators import (
+    assortment,
+    catalog,
+    dashboard,
+    demand,
+    forecast,
+    inventory,
+    masters,
+    planning,
+    pricing,
+    quality,
+    reports,
+)
 from brickyard.plans import export, ledger, loads
 from brickyard.session import run_dir, stored_dir
 from brickyard.sources import catalog as named
@@ -23,6 +35,12 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.sales_clean(read_table(spark, tables_dir, "sales_raw"))
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Store a result as Parquet at ``path``, replacing the last run's, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---- audits and cleaning -------------------------------------------------
 
 def audit_bad_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +68,25 @@ def sales_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(spark, tables_dir)
 
 
+def sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw line that cleaning removes, with the reason, stored for correction at the source."""
+    return _stored(quality.removed_lines(read_table(spark, tables_dir, "sales_raw")),
+                   stored_dir(spark, "sales_quarantine"))
+
+
+def conformed_masters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both masters stored anew with one label per category, segment and city; returns the label of each spelling."""
+    base = stored_dir(spark, "conformed_masters")
+    fields = {"products": ["category"], "customers": ["customer_type", "city"]}
+    rows = {name: read_table(spark, tables_dir, name) for name in fields}
+    found = masters.labels(rows["products"], fields["products"]).unionByName(
+        masters.labels(rows["customers"], fields["customers"]))
+    labelled = _stored(found, f"{base}/labels")
+    for name, own in fields.items():
+        masters.conform(rows[name], labelled, own).write.mode("overwrite").parquet(f"{base}/{name}.parquet")
+    return labelled
+
+
 def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table with the project's defects planted by key."""
     return quality.inject_defects(_clean(spark, tables_dir))
@@ -98,6 +135,24 @@ def top10_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_products(_clean(spark, tables_dir), read_table(spark, tables_dir, "products"), 10)
 
 
+def abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All products ranked by revenue and classed A, B or C by their place in cumulative revenue."""
+    return assortment.abc_classes(_clean(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
+def cross_sell_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs that the same customers buy more often than chance suggests.
+
+    Who bought what doesn't depend on copies of a line, so lines are only
+    filtered, not compared with each other.
+    """
+    t = read_tables(spark, tables_dir, "sales_raw", "products", "customers")
+    bought = (quality.clean_lines(t["sales_raw"]).select("customer_id", "product_id").distinct()
+              .join(t["products"].select("product_id"), "product_id", "left_semi")
+              .join(t["customers"].select("customer_id"), "customer_id", "left_semi"))
+    return assortment.cross_sell_pairs(_stored(bought, f"{run_dir(spark, 'baskets')}/baskets"))
+
+
 def customer_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyers, revenue and revenue per buyer per customer segment."""
     return reports.customer_segment(_clean(spark, tables_dir), read_table(spark, tables_dir, "customers"))
@@ -194,7 +249,7 @@ def monthly_trend_with_ma(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_forecast_next3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-month revenue forecast from the linear trend."""
-    return forecast.forecast_next(forecast.linear_trend_fit(_company_series(spark, tables_dir)))
+    return forecast.forecast_next(_company_series(spark, tables_dir))
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +261,7 @@ def actual_and_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly actuals followed by the labelled forecast."""
     series = _company_series(spark, tables_dir)
     return forecast.actual_and_forecast(forecast.trend_with_ma(series),
-                                        forecast.forecast_next(forecast.linear_trend_fit(series)))
+                                        forecast.forecast_next(series))
 
 
 def _series_by(spark: SparkSession, tables_dir: str, master: str, key: str, group: str) -> DataFrame:
@@ -217,19 +272,19 @@ def _series_by(spark: SparkSession, tables_dir: str, master: str, key: str, grou
 def forecast_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-month forecast for every product category's own series."""
     series = _series_by(spark, tables_dir, "products", "product_id", "category")
-    return forecast.forecast_next(forecast.linear_trend_fit(series, ["category"]), ["category"])
+    return forecast.forecast_next(series, ["category"])
 
 
 def forecast_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-month forecast for every city's own series."""
     series = _series_by(spark, tables_dir, "customers", "customer_id", "city")
-    return forecast.forecast_next(forecast.linear_trend_fit(series, ["city"]), ["city"])
+    return forecast.forecast_next(series, ["city"])
 
 
 def forecast_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-month forecast for every customer segment's own series."""
     series = _series_by(spark, tables_dir, "customers", "customer_id", "customer_type")
-    return forecast.forecast_next(forecast.linear_trend_fit(series, ["customer_type"]), ["customer_type"])
+    return forecast.forecast_next(series, ["customer_type"])
 
 
 def _product_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,8 +293,7 @@ def _product_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-month forecast for every product id seen in clean sales."""
-    return forecast.forecast_next(forecast.linear_trend_fit(_product_series(spark, tables_dir), ["product_id"]),
-                                  ["product_id"])
+    return forecast.forecast_next(_product_series(spark, tables_dir), ["product_id"])
 
 
 def trend_fit_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,6 +313,13 @@ def trend_with_ma_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     return forecast.trend_with_ma(series, ["category"])
 
 
+def demand_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly unit demand of every product from a model of all of them, tested on the last three months."""
+    snapshots = inventory.latest_snapshots(read_table(spark, tables_dir, "inventory"))
+    return demand.demand_forecast(_stored(snapshots.select("product_id", "month", "sold"),
+                                          f"{run_dir(spark, 'monthly_sold')}/monthly_sold"))
+
+
 # ---- stock ---------------------------------------------------------------
 
 def monthly_units_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,6 +356,18 @@ def at_risk_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.at_risk_latest_snapshot(t["inventory"], t["products"])
 
 
+def reorder_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units to order per product for three months' forecast demand and the reorder level, with their cost."""
+    t = read_tables(spark, tables_dir, "inventory", "products")
+    return planning.reorder_plan(t["inventory"], t["products"])
+
+
+def slow_moving_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of cover and money tied up for every product in stock, slowest seller first."""
+    t = read_tables(spark, tables_dir, "inventory", "products")
+    return planning.slow_moving_stock(t["inventory"], t["products"])
+
+
 def inventory_ledger_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance, chain and gap issues of the stored stock snapshots."""
     return inventory.inventory_ledger_check(read_table(spark, tables_dir, "inventory"))
@@ -343,6 +416,17 @@ def report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.report_table(segment, dashboard.SEGMENT_SHEET)
 
 
+def summary_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard workbook's five summary sheets, cell by cell, from one cleaning pass."""
+    t = read_tables(spark, tables_dir, "sales_raw", "products", "customers")
+    clean = export.store_clean(spark, t["sales_raw"], f"{run_dir(spark, 'summary_sheets')}/sales_clean")
+    series = reports.monthly_revenue_trend(clean).where(F.col("month").isNotNull())
+    return dashboard.summary_sheets(
+        reports.revenue_by_category(clean, t["products"]), forecast.trend_with_ma(series),
+        forecast.forecast_next(series), reports.customer_segment(clean, t["customers"]),
+        reports.city_performance(clean, t["customers"]), reports.ranked_products(clean, t["products"], 10))
+
+
 def sales_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 100 clean rows in a total sort order."""
     return dashboard.sales_sample(_clean(spark, tables_dir), 100)

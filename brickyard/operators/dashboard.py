@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyard.functions.formatting import display, lakh_label
+from brickyard.functions.formatting import FORMATTERS, display, lakh_label
 from brickyard.schemas import SALES_COLUMNS
 
 
@@ -34,57 +35,41 @@ def dashboard_kpis(category_report: DataFrame, segment_report: DataFrame, clean:
 
 
 def line_facts(clean: DataFrame) -> DataFrame:
-    """Clean lines summed per (product, customer): revenue, margin and line count.
+    """Clean lines summed once per product and once per customer: revenue, margin and line count.
 
-    The KPIs need sums by product, by customer and overall; one aggregate at
-    this grain (map-side partial, so hot keys collapse early) feeds all three.
+    ``master`` tells which of the two ``key`` names. One scan feeds both
+    sums, and each map task passes on one row per product and per customer.
     """
-    return clean.groupBy("product_id", "customer_id").agg(
-        F.sum("net_revenue").alias("revenue"),
-        F.sum(F.col("net_revenue") - F.col("total_cost")).alias("margin"),
-        F.count(F.lit(1)).alias("lines"))
+    master = F.when(F.grouping("product_id") == 0, "products").otherwise("customers")
+    return (clean.groupingSets([["product_id"], ["customer_id"]], "product_id", "customer_id")
+            .agg(master.alias("master"), F.sum("net_revenue").alias("revenue"),
+                 F.sum(F.col("net_revenue") - F.col("total_cost")).alias("margin"), F.count(F.lit(1)).alias("lines"))
+            .withColumn("key", F.coalesce("product_id", "customer_id")).drop("product_id", "customer_id"))
 
 
 def kpis_from_facts(facts: DataFrame, products: DataFrame, customers: DataFrame,
                     approx_buyers: bool = False) -> DataFrame:
     """The four KPIs from :func:`line_facts`, with the same values as :func:`dashboard_kpis`.
 
-    One plan, one pass: the facts are left-joined to both masters with match
-    flags, then a single grouping-sets aggregate produces the per-category
-    sums, the per-segment buyers and the grand total together (Spark expands
-    each fact row once per set and shuffles once). Category totals are
-    rounded per category before they are summed, as the dashboard defines
-    them. ``approx_buyers`` switches the buyer count to a HyperLogLog sketch
-    estimate (about 0.4 % relative error).
+    Both masters are stacked and joined at key grain, then summed per
+    category and per segment. Category totals are rounded before they are
+    added up, as the dashboard defines them. ``approx_buyers`` switches the
+    buyer count to a HyperLogLog sketch estimate (about 0.4 % relative error).
     """
-    joined = (facts
-              .join(products.select("product_id", "category", F.lit(True).alias("_kp")), "product_id", "left")
-              .join(customers.select("customer_id", "customer_type", F.lit(True).alias("_kc")),
-                    "customer_id", "left")
-              .select("category", "customer_type", "customer_id", "revenue", "margin", "lines",
-                      F.col("_kp").isNotNull().alias("known_product"),
-                      F.col("_kc").isNotNull().alias("known_customer")))
-    category_set = ["known_product", "category"]
-    segment_set = ["known_customer", "customer_type"] + ([] if approx_buyers else ["customer_id"])
-    keys = category_set + segment_set
-    aggs = [F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin"),
-            F.sum("lines").alias("lines"), F.grouping_id().alias("gid")]
-    if approx_buyers:
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 16)).alias("buyers"))
-    sets = joined.groupingSets([category_set, segment_set, []], *keys).agg(*aggs)
-    width = len(keys)
-    category_gid = (1 << len(segment_set)) - 1
-    segment_gid = ((1 << width) - 1) ^ category_gid
-    total_gid = (1 << width) - 1
-    in_category = (F.col("gid") == category_gid) & F.col("known_product")
-    in_segment = (F.col("gid") == segment_gid) & F.col("known_customer")
-    buyers = F.col("buyers") if approx_buyers else F.lit(1)
-    parts = sets.select(
-        F.when(in_category, F.round("revenue", 0)).cast("bigint").alias("rev"),
-        F.when(in_category, F.round("margin", 0)).cast("bigint").alias("margin"),
-        F.when(F.col("gid") == total_gid, F.col("lines")).cast("bigint").alias("rows"),
-        F.when(in_segment, buyers).cast("bigint").alias("buyers"))
-    return _kpi_row(parts)
+    known = products.select(F.lit("products").alias("master"), F.col("product_id").alias("key"),
+                            F.struct("category").alias("group")).unionByName(
+        customers.select(F.lit("customers").alias("master"), F.col("customer_id").alias("key"),
+                         F.struct(F.col("customer_type").alias("category")).alias("group")))
+    count = F.hll_sketch_estimate(F.hll_sketch_agg("key", 16)) if approx_buyers else F.count_distinct("key")
+    groups = (facts.join(known, ["master", "key"], "left").groupBy("master", "group")
+              .agg(F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin"),
+                   F.sum("lines").alias("lines"), count.alias("buyers")))
+    product, matched = F.col("master") == "products", F.col("group").isNotNull()
+    return _kpi_row(groups.select(
+        F.when(product & matched, F.round("revenue", 0)).cast("bigint").alias("rev"),
+        F.when(product & matched, F.round("margin", 0)).cast("bigint").alias("margin"),
+        F.when(product, F.col("lines")).cast("bigint").alias("rows"),
+        F.when(~product & matched, F.col("buyers")).cast("bigint").alias("buyers")))
 
 
 def _kpi_row(parts: DataFrame) -> DataFrame:
@@ -155,6 +140,50 @@ TOP10_SHEET = [
 ]
 
 
+# Rows of each sheet come in the order of its report; where ties go by text, null comes first.
+FORECAST_SHEET = [
+    ("month", "Month", None),
+    ("forecast_revenue", "Forecast Revenue", "#,##0"),
+]
+
+
+def sheet_cells(report: DataFrame, sheet: str, columns: Sequence[tuple[str, str, str | None]],
+                order: Sequence[Column], after: DataFrame | None = None) -> DataFrame:
+    """A report as cells: ``sheet``, ``row_no``, ``column_no``, ``label`` and ``value``, a null cell included.
+
+    Rows are numbered from 1 in ``order``, or on from the last row of the
+    report ``after``. Reports shown on a sheet have one row per category,
+    month, segment or city or are cut to the top ten, so one task numbers them.
+    """
+    row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    if after is not None:
+        row_no = row_no + after.select(F.count(F.lit(1))).scalar()
+    cells = F.array(*[
+        F.struct(F.lit(i).cast("bigint").alias("column_no"), F.lit(label).alias("label"),
+                 (FORMATTERS[fmt](F.col(source)) if fmt else F.col(source).cast("string")).alias("value"))
+        for i, (source, label, fmt) in enumerate(columns, 1)])
+    # The rows are numbered first: in one select, Spark would number the cells.
+    return report.withColumn("_row_no", row_no).select(
+        F.lit(sheet).alias("sheet"), F.col("_row_no").alias("row_no"), F.inline(cells))
+
+
+def summary_sheets(category: DataFrame, monthly: DataFrame, forecast: DataFrame, segment: DataFrame,
+                   city: DataFrame, top10: DataFrame) -> DataFrame:
+    """The dashboard workbook's five summary sheets, cell by cell; the forecast follows the months on their sheet."""
+    def highest(measure: str, *ties: str) -> list[Column]:
+        return [F.desc(measure), *[F.asc_nulls_first(c) for c in ties]]
+
+    sheets = [
+        sheet_cells(category, "Category_Summary", CATEGORY_SHEET, highest("total_revenue", "category")),
+        sheet_cells(monthly, "Monthly_Summary", MONTHLY_SHEET, [F.asc("month")]),
+        sheet_cells(forecast, "Monthly_Summary", FORECAST_SHEET, [F.asc("month")], after=monthly),
+        sheet_cells(segment, "Customer_Segment", SEGMENT_SHEET, highest("revenue", "customer_type")),
+        sheet_cells(city, "City_Summary", CITY_SHEET, highest("revenue", "city")),
+        sheet_cells(top10, "Top10_Products", TOP10_SHEET, highest("revenue", "product_id")),
+    ]
+    return reduce(DataFrame.unionByName, sheets)
+
+
 def sales_sample(clean: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` clean rows in ascending order of all ten columns, nulls first.
 

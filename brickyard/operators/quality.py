@@ -9,6 +9,8 @@ exported again on a later night (different ``loaded_at``) is kept once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,43 @@ def sales_clean(raw: DataFrame) -> DataFrame:
     return clean_lines(raw).distinct()
 
 
+# Copies of one line that a single task writes out; more of them are dealt to several tasks.
+COPIES_PER_TASK = 100_000
+
+
+def removed_lines(raw: DataFrame) -> DataFrame:
+    """Every raw line that :func:`sales_clean` leaves out, as stored, with the ``reason``.
+
+    ``missing_quantity`` and ``bad_quantity`` (zero or negative) lines come
+    back as often as stored. Of lines that are equal in the ten columns of
+    the clean table, the one loaded first stays, at equal times one with a
+    stored discount; each other one is a ``copy``. So these rows and those of
+    the clean table together number exactly the raw rows.
+
+    Equal lines are counted, not collected: a line stored a million times is
+    one row with a count until its copies are written out again, in lots of
+    ``COPIES_PER_TASK`` that different tasks take.
+    """
+    dropped = raw.where(F.col("quantity").isNull() | (F.col("quantity") <= 0)).withColumn(
+        "reason", F.when(F.col("quantity").isNull(), "missing_quantity").otherwise("bad_quantity"))
+    stored = raw.where(F.col("quantity") > 0).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    own = [F.col(c) if c != "discount_pct" else F.coalesce(F.col(c), F.lit(0)).cast(PERCENT) for c in SALES_COLUMNS]
+    stored = stored.withColumns({f"_{c}": value for c, value in zip(SALES_COLUMNS, own)}).withColumn(
+        "_order", F.struct("loaded_at", F.col("discount_pct").isNull()))
+    lines = stored.groupBy(*[F.col(f"_{c}").alias(f"_{c}_") for c in SALES_COLUMNS]).agg(
+        F.min("_order").alias("_first"), F.sum("_rows").alias("_all")).where(F.col("_all") > 1)
+    same = reduce(lambda a, b: a & b, [F.col(f"_{c}").eqNullSafe(F.col(f"_{c}_")) for c in SALES_COLUMNS])
+    extra = F.col("_rows") - F.when(F.col("_order").eqNullSafe(F.col("_first")), 1).otherwise(0)
+    lots = (stored.join(lines, same).withColumn("_extra", extra).where(F.col("_extra") > 0)
+            .withColumn("_lot", F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / COPIES_PER_TASK))))
+            .select(*raw.columns, F.least(F.lit(COPIES_PER_TASK), F.col("_extra") - F.col("_lot") * COPIES_PER_TASK)
+                    .alias("_size")))
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = (lots.repartition(tasks).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size"))))
+              .select(*raw.columns, F.lit("copy").alias("reason")))
+    return dropped.unionByName(copies)
+
+
 def transaction_digits_bucket(transaction_id: str = "transaction_id", modulus: int = 1000):
     """The digits of a transaction id read as an integer, modulo ``modulus``."""
     # n mod 1000 is the number formed by n's last three digits, which avoids

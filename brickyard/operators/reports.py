@@ -81,14 +81,18 @@ def top_products(clean: DataFrame, products: DataFrame, n: int = 10) -> DataFram
     Grouped by product id, so products sharing a name stay separate; ties
     break on product id. The sort and limit run as a distributed top-k.
     """
+    return ranked_products(clean, products, n).select("product_name", "category", "units_sold", "revenue")
+
+
+def ranked_products(clean: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """The rows of :func:`top_products` with their product ids."""
     per_product = clean.groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"), F.sum("net_revenue").alias("revenue"))
     ranked = (per_product.join(products.select("product_id", "product_name", "category"), "product_id")
               .select("product_id", "product_name", "category",
                       F.col("units_sold").cast("bigint").alias("units_sold"),
                       rounded(F.col("revenue")).alias("revenue")))
-    return (ranked.orderBy(F.desc("revenue"), F.asc("product_id")).limit(n)
-            .select("product_name", "category", "units_sold", "revenue"))
+    return ranked.orderBy(F.desc("revenue"), F.asc("product_id")).limit(n)
 
 
 def customer_segment(clean: DataFrame, customers: DataFrame) -> DataFrame:

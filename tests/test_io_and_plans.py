@@ -17,7 +17,7 @@ from brickyard.sources import catalog as named
 from brickyard.sources.csv import csv_scan, csv_sink
 from brickyard.streaming import sales as streams
 from tests.conftest import same_rows
-from tests.fixtures import CUSTOMERS, PRODUCTS, SALES_RAW, frames
+from tests.fixtures import CUSTOMERS, PRODUCTS, SALES_RAW, frames, ts
 
 # Made-up lines whose text needs quoting or must survive untrimmed.
 AWKWARD = [
@@ -241,3 +241,40 @@ def test_plans_stay_in_the_jvm_without_cross_products(spark, tmp_path, name):
     plan = getattr(jobs, name)(spark, tables)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def _exports(spark, folder, names):
+    """CSV exports of small tables whose product names hold every kind of break and quote; made up for the test."""
+    odd = ['a\nb', 'a\r\nb', 'a\rb', ' "x", y ', "", "\\", 'c,"\n']
+    raw, products, customers = frames(spark)
+    products = spark.createDataFrame([(f"P{i:03d}", name, "A", None, D("5.00")) for i, name in enumerate(odd)],
+                                     schemas.PRODUCTS)
+    stock = spark.createDataFrame([(f"P{i:03d}", "2024-05", 1, 0, 0, i, 120, ts("2024-06-01"))
+                                   for i in range(len(odd))], schemas.INVENTORY)
+    tables = {"products": products, "customers": customers, "sales_raw": raw, "inventory": stock}
+    for name in names:
+        csv_sink(tables[name], f"{folder}/{name}")
+    return tables
+
+
+def test_analysis_from_csv_reads_line_breaks_and_fails_before_it_writes(spark, tmp_path):
+    tables = _exports(spark, f"{tmp_path}/in", ("products", "customers", "sales_raw", "inventory"))
+    for name, df in tables.items():
+        same_rows(csv_scan(spark, f"{tmp_path}/in/{name}", schemas.TABLES[name], multi_line=True).collect(), df.collect())
+    totals = {r.report: (r.row_count, r.control_total)
+              for r in export.analysis_from_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    # P001 to P003 are sold for 300, 187.50 + 200 and 45; all seven products are below 120 in stock: 0 + 1 + ... + 6.
+    assert totals["at_risk_inventory"] == (7, 21)
+    assert totals["revenue_by_category"][0] == 1 and totals["top10_products"][0] == 3
+    assert sum(totals[n][0] for n in export.REPORTS) == sum(r[0] for r in totals.values())
+    again = csv_scan(spark, f"{tmp_path}/out/top10_products", schemas.T.StructType.fromDDL(
+        "product_name string, category string, units_sold bigint, revenue bigint"), multi_line=True)
+    assert {r.product_name for r in again.collect()} == {"a\r\nb", "a\rb", ' "x", y '}
+    before = sorted(str(p) for p in (tmp_path / "out").rglob("*"))
+    for header, value in (("id,customer_type,city", "C001,Retailer,Delhi"), ("customer_id,customer_type", "C001,Retailer")):
+        broken = tmp_path / f"broken-{len(header)}"
+        _exports(spark, str(broken), ("products", "sales_raw", "inventory"))
+        (broken / "customers").write_text(f"{header}\n{value}\n")
+        with pytest.raises(Exception):
+            export.analysis_from_csv(spark, str(broken), f"{tmp_path}/out")
+    assert sorted(str(p) for p in (tmp_path / "out").rglob("*")) == before
