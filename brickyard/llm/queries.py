@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from brickyard.llm import (
     byte_bpe,
+    fill_in_middle,
     jaccard_join,
+    license_scan,
     quality_model,
     quality_rules,
     source_mix,
     suffix_dedup,
+    token_alignment,
     url_trust,
     vector_links,
 )
@@ -98,3 +101,38 @@ def tokenize(spark: SparkSession, folder: str, ranks: str | None = None) -> Data
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def align_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how strongly the linked tokens belong together.
+
+    ``tokenizers`` is the folder with the two vocabulary files, by default the
+    one that the environment variable TOKENIZER_DIR names. Texts are tokenized
+    once; the links of every document are stored in the shared folder.
+    """
+    base = run_dir(spark, "token-links")
+    files = (os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
+             for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    # Groups as text are long, so only their digest is stored.
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    token_alignment.align_documents(read(spark, folder, "documents"), *files).withColumns(
+        {"groups_sha256": digest, "row": F.monotonically_increasing_id()}).drop("groups").write.parquet(f"{base}/aligned")
+    aligned = spark.read.parquet(f"{base}/aligned")
+    token_alignment.pair_counts(aligned).write.parquet(f"{base}/counts")
+    strength = token_alignment.link_strength(aligned, spark.read.parquet(f"{base}/counts"), "row")
+    return aligned.join(strength, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_best", "count_sum")], "groups_sha256")
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_scan.scan(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in fill-in-the-middle form, as digests of the output and of the text rebuilt from it."""
+    done = fill_in_middle.fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"), seed=42)
+    return done.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore(), 256).alias("restored_sha256"))
