@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from brickyard.functions.dates import day_spine, month_key, season, season_factor
 from brickyard.operators import (
     assortment,
+    buyers,
     catalog,
     dashboard,
     demand,
+    exploration,
     forecast,
     inventory,
     masters,
@@ -24,6 +26,7 @@ from brickyard.operators import (
     pricing,
     quality,
     reports,
+    sourcing,
 )
 from brickyard.plans import export, ledger, loads
 from brickyard.session import run_dir, stored_dir
@@ -74,6 +77,11 @@ def sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
                    stored_dir(spark, "sales_quarantine"))
 
 
+def suspect_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines with a quantity far above what is usual for the product."""
+    return quality.suspect_quantities(_clean(spark, tables_dir))
+
+
 def conformed_masters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both masters stored anew with one label per category, segment and city; returns the label of each spelling."""
     base = stored_dir(spark, "conformed_masters")
@@ -153,6 +161,35 @@ def cross_sell_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assortment.cross_sell_pairs(_stored(bought, f"{run_dir(spark, 'baskets')}/baskets"))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new customers still buy in later months, and what they spend."""
+    return buyers.customer_retention(_clean(spark, tables_dir), read_table(spark, tables_dir, "customers"))
+
+
+def next_month_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who will buy next month, by a model of all customers' purchases that is tested on the last month.
+
+    The months in which somebody bought don't depend on copies of a line, so
+    lines are only filtered, not compared with each other.
+    """
+    t = read_tables(spark, tables_dir, "sales_raw", "customers")
+    months = buyers.purchase_months(quality.clean_lines(t["sales_raw"]), t["customers"])
+    return buyers.next_month_buyers(_stored(months, f"{run_dir(spark, 'purchase_months')}/months"))
+
+
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's revenue change on the same month a year earlier, by volume, price, new and dropped products."""
+    return exploration.revenue_bridge(_clean(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored totals for every combination of month, category, customer segment and city."""
+    t = read_tables(spark, tables_dir, "products", "customers")
+    lines = exploration.cube_lines(_clean(spark, tables_dir), t["products"], t["customers"])
+    return _stored(exploration.sales_cube(_stored(lines, f"{run_dir(spark, 'cube_lines')}/lines")),
+                   stored_dir(spark, "sales_cube"))
+
+
 def customer_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyers, revenue and revenue per buyer per customer segment."""
     return reports.customer_segment(_clean(spark, tables_dir), read_table(spark, tables_dir, "customers"))
@@ -344,6 +381,11 @@ def ledger_stockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.ledger_stockouts(_ledger(spark, tables_dir))
 
 
+def stock_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the units on hand of each product came in, and the money tied up in them."""
+    return inventory.stock_ageing(_ledger(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
 def at_risk_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows below reorder level in the latest month."""
     t = read_tables(spark, tables_dir, "inventory", "products")
@@ -362,6 +404,20 @@ def reorder_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.reorder_plan(t["inventory"], t["products"])
 
 
+def sourcing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase plan as orders to the cheapest suppliers, stored."""
+    t = read_tables(spark, tables_dir, "inventory", "products", "supplier_offers")
+    orders = sourcing.sourcing_plan(planning.reorder_plan(t["inventory"], t["products"]),
+                                    sourcing.cost_history(t["supplier_offers"]), t["inventory"], t["products"])
+    return _stored(orders, stored_dir(spark, "supplier_orders"))
+
+
+def missed_purchase_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each product's sales cost more than the cheapest supplier charged on the day."""
+    t = read_tables(spark, tables_dir, "products", "supplier_offers")
+    return sourcing.missed_savings(_clean(spark, tables_dir), t["products"], sourcing.cost_history(t["supplier_offers"]))
+
+
 def slow_moving_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months of cover and money tied up for every product in stock, slowest seller first."""
     t = read_tables(spark, tables_dir, "inventory", "products")

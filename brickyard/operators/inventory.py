@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyard.functions.dates import add_months_key, month_key, month_spine
+from brickyard.functions.dates import add_months_key, month_key, month_spine, month_start
 from brickyard.schemas import INVENTORY_COLUMNS
 
 
@@ -84,6 +84,32 @@ def ledger_stockouts(ledger: DataFrame) -> DataFrame:
             .select("product_id", "month", "opening_stock", "procured", "sold", short.alias("lost_units")))
 
 
+def stock_ageing(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """How many units of each product's stock came in when, oldest units having left first.
+
+    One row per product and ``received_month`` with units still on hand in the
+    ledger's latest month: going back from it, each month's receipts count
+    until the closing stock is reached, and what is then missing is left from
+    the ``opening`` count. A product's window has a row per month.
+    """
+    back = Window.partitionBy("product_id").orderBy(F.desc("month"))
+    received = F.greatest(F.col("procured"), F.lit(0))
+    rows = ledger.select(
+        "product_id", "month", F.first("month").over(back).alias("latest"),
+        F.first("closing_stock").over(back).alias("stock"), received.alias("received"),
+        F.sum(received).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
+        F.lead("month").over(back).isNull().alias("is_first"))
+    here = F.least(F.col("received"), F.col("stock") - F.col("upto") + F.col("received"))
+    months = F.months_between(month_start("latest"), month_start("month")).cast("bigint")
+    lot = lambda *values: F.struct(*[v.alias(name) for v, name in zip(values, ("received_month", "units", "months_old"))])
+    opening = F.when(F.col("is_first"), F.col("stock") - F.col("upto"))
+    lots = F.array(lot(F.col("month"), here, months), lot(F.lit("opening"), opening, F.lit(None).cast("bigint")))
+    return (rows.select("product_id", F.inline(lots)).where(F.col("units") > 0)
+            .join(products.select("product_id", "unit_cost"), "product_id")
+            .select("product_id", "received_month", "units", "months_old",
+                    (F.col("units").cast("decimal(19,0)") * F.col("unit_cost")).cast("decimal(38,2)").alias("stock_value")))
+
+
 def latest_snapshots(inventory: DataFrame) -> DataFrame:
     """One row per (product, month): the snapshot with the greatest ``snapshot_at``.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.schemas import PERCENT, SALES_COLUMNS
@@ -119,6 +119,29 @@ def removed_lines(raw: DataFrame) -> DataFrame:
     return dropped.unionByName(copies)
 
 
+def suspect_quantities(clean: DataFrame, reach: int = 3) -> DataFrame:
+    """Clean lines whose quantity lies far above the product's usual ones, with the two quartiles it is judged by.
+
+    A quartile is the smallest quantity that at least a quarter (three
+    quarters) of the product's lines reach or stay below; lines above the
+    upper one by more than ``reach`` times their distance come out. Lines are
+    counted per product and quantity first, so a window holds one row per
+    different quantity of a product, not its lines.
+    """
+    counts = clean.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_lines"))
+    own = Window.partitionBy("product_id")
+    upto = F.sum("_lines").over(own.orderBy("quantity"))
+    placed = counts.withColumns({"_upto": upto, "_all": F.sum("_lines").over(own)})
+    quartile = lambda n: F.min(F.when(F.col("_upto") * 4 >= F.col("_all") * n, F.col("quantity")))
+    usual = placed.groupBy("product_id").agg(
+        quartile(1).alias("lower_quartile"), quartile(3).alias("upper_quartile"), F.max("quantity").alias("_most"))
+    limit = F.col("upper_quartile") + reach * (F.col("upper_quartile") - F.col("lower_quartile"))
+    # Products without such a line drop out before the lines are joined.
+    return (clean.join(usual.where(F.col("_most") > limit), "product_id").where(F.col("quantity") > limit)
+            .select("transaction_id", "date", "product_id", "customer_id", "quantity", "net_revenue",
+                    "lower_quartile", "upper_quartile"))
+
+
 def transaction_digits_bucket(transaction_id: str = "transaction_id", modulus: int = 1000):
     """The digits of a transaction id read as an integer, modulo ``modulus``."""
     # n mod 1000 is the number formed by n's last three digits, which avoids

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from brickyard import schemas
 from brickyard.functions.dates import month_key
-from brickyard.operators import inventory, quality
+from brickyard.operators import inventory, quality, sourcing
 from brickyard.sources.csv import csv_scan_tolerant
 
 SOURCE_FILE = "source_file"
@@ -174,3 +174,45 @@ def read_inventory_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest stored snapshot of every product and month, in its eight columns."""
     return inventory.latest_snapshots(_read_or_empty(spark, table_path, schemas.INVENTORY)) \
         .select(*schemas.INVENTORY_COLUMNS)
+
+
+# ---- supplier costs --------------------------------------------------------
+
+BUCKET = "bucket"
+COST_BUCKETS = 16  # a supplier and product stay in one bucket, so this must not change for a stored history
+_BUCKET_FIELD = schemas.T.StructField(BUCKET, schemas.T.IntegerType())
+OFFERS_STORED = schemas.T.StructType(schemas.SUPPLIER_OFFERS.fields + [_BUCKET_FIELD])
+COSTS_STORED = schemas.T.StructType([
+    schemas.T.StructField("supplier_id", schemas.T.StringType()),
+    schemas.T.StructField("product_id", schemas.T.StringType()),
+    schemas.T.StructField("valid_from", schemas.T.DateType()), schemas.T.StructField("valid_to", schemas.T.DateType()),
+    schemas.T.StructField("unit_cost", schemas.MONEY), _BUCKET_FIELD])
+
+
+def merge_supplier_offers(spark: SparkSession, batch: DataFrame, store_dir: str) -> None:
+    """Merge price list entries into the stored cost history.
+
+    New entries are appended to the stored offers; then the history of their
+    buckets of suppliers and products is derived anew from all offers stored
+    there and replaces the old one. A late or corrected entry is thus treated
+    as if it had come in time, and entries merged again, or merged in another
+    order, give the same history. A merge that was stopped is simply run again.
+    """
+    offers_path, history_path = f"{store_dir}/offers", f"{store_dir}/history"
+    incoming = batch.select(*schemas.SUPPLIER_OFFERS.names).withColumn(
+        BUCKET, F.pmod(F.xxhash64(*sourcing.PAIR), F.lit(COST_BUCKETS)).cast("int"))
+    buckets = incoming.agg(F.collect_set(BUCKET)).first()[0]
+    if not buckets:
+        return
+    stored = _read_or_empty(spark, offers_path, OFFERS_STORED).where(F.col(BUCKET).isin(buckets))
+    incoming.join(stored, [BUCKET, "offer_id"], "left_anti").hint("rebalance", BUCKET) \
+        .write.mode("append").partitionBy(BUCKET).parquet(offers_path)
+    offers = spark.read.schema(OFFERS_STORED).parquet(offers_path).where(F.col(BUCKET).isin(buckets))
+    same_bucket = F.pmod(F.xxhash64(*sourcing.PAIR), F.lit(COST_BUCKETS)).cast("int")
+    (sourcing.cost_history(offers).withColumn(BUCKET, same_bucket).hint("rebalance", BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(history_path))
+
+
+def read_cost_history(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored periods of cost per supplier and product."""
+    return _read_or_empty(spark, f"{store_dir}/history", COSTS_STORED).drop(BUCKET)

@@ -83,6 +83,15 @@ CATALOG_FEED = T.StructType([
     T.StructField("items", T.ArrayType(CATALOG_ITEM)),
 ])
 
+SUPPLIER_OFFERS = T.StructType([
+    T.StructField("offer_id", T.LongType()),
+    T.StructField("supplier_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("unit_cost", MONEY),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 TABLES = {
     "products": PRODUCTS,
     "customers": CUSTOMERS,
@@ -91,6 +100,7 @@ TABLES = {
     "receipts": RECEIPTS,
     "opening_counts": OPENING_COUNTS,
     "catalog_feed": CATALOG_FEED,
+    "supplier_offers": SUPPLIER_OFFERS,
 }
 
 # The ledger's output columns, shared by the computed ledger and stored snapshots.

@@ -12,7 +12,8 @@ import pytest
 
 from brickyard.session import build_session
 
-TABLES = ("products", "customers", "sales_raw", "inventory", "receipts", "opening_counts", "catalog_feed")
+TABLES = ("products", "customers", "sales_raw", "inventory", "receipts", "opening_counts", "catalog_feed",
+          "supplier_offers")
 
 
 def data_root() -> str:
