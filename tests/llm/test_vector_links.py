@@ -41,3 +41,17 @@ def test_links_equal_all_pairs(spark, block):
 def test_no_vectors(spark):
     assert vector_links.link(spark.createDataFrame([], KIND)).count() == 0
     assert vector_links.link(spark.createDataFrame([(4, None, 1, "")], KIND)).collect() == [(4, 0, 4, True)]
+
+
+def test_recall_with_many_lists(spark):
+    # Made-up vectors without clusters, each with one neighbour between a cosine of 1 and just under the threshold.
+    rng = np.random.default_rng(8)
+    own = vector_links.unit(rng.normal(size=(20_500, 32)))
+    near = own + vector_links.unit(rng.normal(size=own.shape)) * rng.uniform(0.05, 0.46, (len(own), 1))
+    x = np.concatenate([own, near]).astype(np.float32)
+    assert len(x) > 200 ** 2  # so there are more than 200 lists
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
+    unit = vector_links.unit(x.astype(np.float64))
+    links = sum(int((part @ unit.T >= 0.9).sum()) - len(part) for part in np.array_split(unit, 20))
+    found = sum(r["n_links"] for r in vector_links.link(rows.repartition(8)).select("n_links").collect())
+    assert 0.98 * links <= found <= links
