@@ -11,8 +11,9 @@ Sources may be many, so their factors stay in Spark, with one row per source;
 languages and topics are few, and their factors go through the driver.
 Documents with equal labels are added up before they are shuffled.
 
-Topics are clusters of hashed word counts, fitted on about SAMPLE documents;
-every document gets the topic it is nearest to.
+Topics are clusters of hashed word counts. Their centres start from about SAMPLE
+documents and are then moved by sums over all documents until they stay where
+they are; every document gets the topic it is nearest to.
 
 Defined cases: null and empty texts have no tokens, topic 0 and the weight of
 their labels; a null source or language is a label of its own; repeated rows
@@ -22,6 +23,7 @@ those named like an output are replaced.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +39,9 @@ FLATTEN = 0.7
 TOPICS = 8
 WIDTH = 64
 SAMPLE = 5_000
-ROUNDS = 12
+# Targets are met within this share of all tokens, and centres are final when none moves further.
 CLOSE = 1e-3
+SETTLED = 0.02
 
 
 def word_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,17 +57,44 @@ def word_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_topics(df: DataFrame, text: str = "text", sample: int = SAMPLE) -> np.ndarray:
-    """Topic centres from a random sample of about ``sample`` texts."""
-    share = min(1.0, sample / max(1, df.count()))
-    rows = df.select(F.col(text).cast("binary")).where(F.length(text) > 0).sample(share, seed=5)
+    """Topic centres of all texts, found from a random sample of about ``sample`` texts and refined over all.
 
+    Texts are read once; their word counts, 256 bytes each, are stored in the
+    shared folder for the passes over them. A pass returns one sum per centre.
+    """
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, held in chunks(batch.column(0).to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(list(word_counts(held)[0]))], ["vector"])
-
-    found = rows.mapInArrow(vectors, "vector array<double>").collect()
-    return centroids(np.asarray([r[0] for r in found]), TOPICS) if found else np.zeros((1, WIDTH))
+                made = word_counts(held)[0].astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in made], pa.binary())], ["vector"])
+
+    stored = f"{run_dir(df.sparkSession, 'topics')}/vectors"
+    df.select(F.col(text).cast("binary")).where(F.length(text) > 0).mapInArrow(vectors, "vector binary") \
+        .write.mode("overwrite").parquet(stored)
+    rows = df.sparkSession.read.parquet(stored)
+    unpacked = lambda column: np.frombuffer(b"".join(column), np.float32).reshape(-1, WIDTH).astype(np.float64)
+    found = rows.sample(min(1.0, sample / max(1, rows.count())), seed=5).collect() or rows.limit(1).collect()
+    if not found:
+        return np.zeros((1, WIDTH))
+    centres, moved = centroids(unpacked([r[0] for r in found]), TOPICS), np.inf
+    while moved > SETTLED:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(centres), WIDTH + 1))
+            for batch in batches:
+                if batch.num_rows:
+                    x = unpacked(batch.column(0).to_pylist())
+                    np.add.at(sums, nearest(x, centres)[:, 0], np.column_stack([x, np.ones(len(x))]))
+            place = np.arange(sums.size)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel())], ["place", "sum"])
+
+        sums = np.zeros(len(centres) * (WIDTH + 1))
+        for place, value in rows.mapInArrow(add, "place bigint, sum double").groupBy("place").sum("sum").collect():
+            sums[place] = value
+        sums = sums.reshape(len(centres), -1)
+        size = sums[:, -1:]
+        refined = np.where(size > 0, sums[:, :-1] / np.maximum(size, 1), centres)
+        moved, centres = np.sqrt(((refined - centres) ** 2).sum(1)).max(), refined
+    return centres
 
 
 def label(df: DataFrame, centres: np.ndarray, text: str = "text") -> DataFrame:
@@ -93,7 +123,11 @@ def targets(tokens: np.ndarray) -> np.ndarray:
 
 
 def rake(labelled: DataFrame) -> DataFrame:
-    """The ``weight`` of each ``source``, ``lang`` and ``topic`` that occur together."""
+    """The ``weight`` of each ``source``, ``lang`` and ``topic`` that occur together.
+
+    Rounds go on until all targets are met, or until three in a row bring them
+    no closer; then a warning tells how far off they are.
+    """
     spark = labelled.sparkSession
     folder = run_dir(spark, "source-mix")
     cells = labelled.groupBy("source", "lang", "topic").agg(F.sum("tokens").cast("double").alias("tokens"))
@@ -138,9 +172,16 @@ def rake(labelled: DataFrame) -> DataFrame:
     for r in cells.groupBy("lang", "topic").agg(F.sum("tokens")).collect():
         given[pairs[r[0], r[1]]] = r[2]
     sides = [(side, targets(np.bincount(side, given))) for side in (langs, topics)]
-    for _ in range(ROUNDS if pairs else 0):
+    gap, missed = np.inf, 0
+    while pairs:
         reached = by_pair(factors)
-        if max(np.abs(np.bincount(side, reached) - want).max() for side, want in sides) <= CLOSE * given.sum():
+        before, gap = gap, max(np.abs(np.bincount(side, reached) - want).max() for side, want in sides)
+        if gap <= CLOSE * given.sum():
+            break
+        # Where languages and topics hardly mix, no weights can meet both targets; the closest ones are used.
+        missed = missed + 1 if gap > 0.99 * before else 0
+        if missed == 3:
+            warnings.warn(f"target shares are missed by up to {gap / given.sum():.1%} of all tokens")
             break
         for _ in range(20):
             for side, want in sides:
