@@ -63,7 +63,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_rules.order_rules(docs)
     return quality_rules.judge(docs, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "rejected_by")
+        "rejected_by", "rules_run")
 
 
 def score_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
