@@ -33,7 +33,8 @@ RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "exa
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
 DAMPING = 0.85
-ROUNDS = 10
+# Scores are final once five more rounds raise none by more than this share.
+CLOSE = 0.01
 # How many times a host's trust its distrust must be for its pages to be blocked.
 MARGIN = 2.0
 
@@ -78,16 +79,22 @@ def propagate(links: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
     edges = spark.read.parquet(f"{folder}/edges")
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score"))
-    start.write.mode("overwrite").parquet(f"{folder}/seeds")
-    start = scores = spark.read.parquet(f"{folder}/seeds")
-    for n in range(ROUNDS):
-        passed = (scores.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
-                  .select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") / F.col("degree")).alias("score")))
-        scores = passed.unionByName(start.withColumn("score", (1 - DAMPING) * F.col("score"))) \
-            .groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if n % 5 == 4:  # keeps plans short and finished rounds safe
-            scores.write.mode("overwrite").parquet(f"{folder}/scores{n}")
-            scores = spark.read.parquet(f"{folder}/scores{n}")
+    start.withColumn("score", (1 - DAMPING) * F.col("score")).write.mode("overwrite").parquet(f"{folder}/scores0")
+    start = scores = spark.read.parquet(f"{folder}/scores0")
+    # From here scores only rise, by less each round, so a host however far from a seed is reached before the end.
+    finished, step = False, 0
+    while not finished:
+        before, step = scores, step + 1
+        for _ in range(5):
+            passed = scores.withColumnRenamed("host", "source").join(edges, ["kind", "source"]).select(
+                "kind", F.col("target").alias("host"), (DAMPING * F.col("score") / F.col("degree")).alias("score"))
+            scores = passed.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores.write.mode("overwrite").parquet(f"{folder}/scores{step}")  # keeps plans short and finished rounds safe
+        scores = spark.read.parquet(f"{folder}/scores{step}")
+        known = before.withColumnRenamed("score", "before")
+        risen = scores.join(known, ["kind", "host"], "left").where(
+            F.col("score") * (1 - CLOSE) > F.coalesce("before", F.lit(0.0)))
+        finished = risen.isEmpty()
     return scores
 
 

@@ -67,6 +67,25 @@ def test_only_links_in_the_pages_count(spark, tmp_path):
     assert all(redirected[i]["verdict"] == "block" and redirected[i]["distrust"] > 0 for i in range(8))
 
 
+def test_scores_equal_personalised_pagerank_however_far_from_a_seed(spark, tmp_path):
+    # Made-up hosts: a chain of 30 from the trusted seed, with a side arm and a ring.
+    pairs = [(f"h{i}", f"h{i + 1}") for i in range(30)] + [("h3", "x"), ("x", "y"), ("y", "x"), ("h20", "h5")]
+    links = spark.createDataFrame(pairs, "source string, target string")
+    seeds = spark.createDataFrame([("trust", "h0", 3.0), ("trust", "h9", 1.0), ("distrust", "y", 2.0)],
+                                  "kind string, host string, weight double")
+    got = {(r["kind"], r["host"]): r["score"] for r in url_trust.propagate(links, seeds, str(tmp_path)).collect()}
+    for kind, edges, start in (("trust", pairs, {"h0": 0.75, "h9": 0.25}), ("distrust", [(b, a) for a, b in pairs], {"y": 1.0})):
+        score = {}
+        for _ in range(500):
+            passed = {h: 0.15 * w for h, w in start.items()}
+            for a, b in edges:
+                passed[b] = passed.get(b, 0) + 0.85 * score.get(a, 0) / sum(s == a for s, _ in edges)
+            score = {h: v for h, v in passed.items() if v}
+        assert {h for k, h in got if k == kind} == set(score)
+        assert all(got[kind, h] == pytest.approx(v, rel=0.02) for h, v in score.items())
+    assert ("trust", "h30") in got
+
+
 def arc(version, records):
     """A made-up ARC file."""
     about = f"{version} 0 test\n{arc_to_warc.ARC_FIELDS[version]}\n".encode()
