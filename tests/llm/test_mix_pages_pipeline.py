@@ -109,7 +109,7 @@ def test_archives_keep_payloads_and_mark_revisits(spark, tmp_path):
     for k, payload in payloads.items():
         assert (got[k]["payload_bytes"], got[k]["payload_digest"]) == (len(payload), arc_to_warc.sha1(payload))
         assert got[k]["record_type"] == ("revisit" if got[k]["refers_to"] else "response")
-    fields, block = next(f for p in (tmp_path / "warc").glob("*.gz") for f in arc_to_warc.read_warc(gzip.decompress(p.read_bytes()))
+    fields, block = next(f for p in (tmp_path / "warc").glob("*.gz") for f in arc_to_warc.read_warc(arc_to_warc.opened(p.read_bytes()))
                          if f[0]["WARC-Target-URI"] == "http://a b/3")
     assert fields["WARC-Date"] == "2020-02-03T04:05:06Z" and block.endswith(payloads[3])
 
@@ -117,9 +117,23 @@ def test_archives_keep_payloads_and_mark_revisits(spark, tmp_path):
 def test_broken_archives_are_errors():
     whole = arc(1, [(1, b"text")])
     with pytest.raises(ValueError, match="cut short"):
-        list(arc_to_warc.read_arc(whole[:-3]))
+        list(arc_to_warc.read_arc(arc_to_warc.opened(whole[:-3])))
     with pytest.raises(ValueError, match="version"):
-        list(arc_to_warc.read_arc(whole.replace(b"\n1 0", b"\n2 0")))
+        list(arc_to_warc.read_arc(arc_to_warc.opened(whole.replace(b"\n1 0", b"\n2 0"))))
+
+
+def test_ordinary_archives_need_no_key(spark, tmp_path):
+    # A made-up archive as crawlers wrote them: no added headers, equal pages, and a name lookup instead of a page.
+    page = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n<p>same</p>"
+    records = [(b"http://a/", b"20200101000000", b"text/html", page), (b"http://b/", b"20200301000000", b"text/html", page),
+               (b"http://a/", b"20200101000000", b"text/html", page), (b"dns:a", b"20200101000000", b"text/dns", b"a 192.0.2.1\n")]
+    whole = arc(1, []) + b"".join(b"%b 192.0.2.1 %b %b %d\n%b\n" % (u, d, t, len(c), c) for u, d, t, c in records)
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc/crawl.arc").write_bytes(whole)
+    arc_to_warc.convert(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    found = arc_to_warc.warc_records(spark, str(tmp_path / "warc"))
+    assert sorted(r["record_type"] for r in found.collect()) == ["resource", "response", "revisit", "revisit"]
+    assert sorted(r["payload_bytes"] for r in arc_to_warc.references(found).collect()) == [11, 11, 11, 12]
 
 
 def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):

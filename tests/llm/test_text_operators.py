@@ -63,11 +63,11 @@ def test_rule_order_follows_the_sample_and_not_the_verdicts(spark):
 
 def test_overlapping_rules_count_once(spark):
     # Made-up texts: "%%%" after most words, capitals in some of them; what only capitals catch comes next.
-    marked = [f"{PROSE} {i}".replace(" ", " %%% ") for i in range(20)]
+    marked = [f"{PROSE} {i}".replace(" ", "%%% ") for i in range(20)]
     loud = [f"{PROSE} {i}".upper() for i in range(5)]
     table = docs(spark, marked + loud + [f"{PROSE} {i}" for i in range(20)])
     ordered = quality_rules.order_rules(table, fraction=1.0)
-    assert [r.name for r in ordered[:2]] in (["symbols", "shouting"], ["letters", "shouting"])
+    assert [r.name for r in ordered[:2]] == ["symbols", "shouting"]
     got = {r["doc_id"]: r for r in quality_rules.judge(table, ordered).collect()}
     assert {got[i]["rules_run"] for i in range(20)} == {1} and {got[i]["rules_run"] for i in range(20, 25)} == {2}
     assert all(got[i]["kept"] and got[i]["rules_run"] == len(ordered) for i in range(25, 45))
