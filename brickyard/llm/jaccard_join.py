@@ -42,7 +42,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.llm.components import components
@@ -52,7 +52,9 @@ from brickyard.session import run_dir
 BAND_GROWTH = 1.3
 # Work of one chance agreement, counted in index entries.
 PAIR_COST = 1.0
+# Most members and windows of a group that are compared in one step; a window takes 8 bytes.
 BLOCK = 20_000
+BLOCK_WINDOWS = 8_000_000
 # Windows in COMMON of about SAMPLE sampled documents count as common; at most MOST_COMMON of them are used.
 SAMPLE = 4_000
 COMMON = 8
@@ -292,9 +294,9 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
         def left() -> pa.RecordBatch:
             classes, sizes, sketches = zip(*held)
             keep = with_partner(list(sketches), np.asarray(sizes), percent)
-            rest = [c for c, k in zip(classes, keep) if k and c != current[0]]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([current[0]] * len(rest), pa.int64()), pa.array(rest, pa.int64())], ["leader", "class"])
+            rest = [(current[0], c, n) for c, n, k in zip(classes, sizes, keep) if k and c != current[0]]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rest)) or [()] * 3],
+                                              ["leader", "class", "size"])
 
         for batch in batches:
             for leader, part, *row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -306,9 +308,11 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
         if held:
             yield left()
 
-    by_signature = Window.partitionBy("signature").orderBy("class")
-    met = stored(docs.select("text").mapInArrow(index, "signature bigint, class bigint")
-                 .withColumn("leader", F.first("class").over(by_signature))
+    # A signature's smallest class leads it. Only signatures of several classes are joined back, and a join, unlike a
+    # window, is split where one signature is in very many documents.
+    indexed = stored(docs.select("text").mapInArrow(index, "signature bigint, class bigint"), "index")
+    shared = indexed.groupBy("signature").agg(F.min("class").alias("leader"), F.max("class").alias("last"))
+    met = stored(indexed.join(shared.where("leader < last"), "signature")
                  .where("class <> leader").select("leader", "class").distinct(), "met")
     counted = met.join(met.groupBy("leader").agg(F.count("*").alias("members")), "leader")
     sketches = sized.where("n_shingles > 0").groupBy("class").agg(F.first("n_shingles").alias("size"),
@@ -323,11 +327,12 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))
              .where("halves = 1 or other <> half").select("leader", pair.alias("part"), "class", "size", "sketch"))
     met = stored(dealt.repartition("leader", "part").sortWithinPartitions("leader", "part")
-                 .mapInArrow(prune, "leader bigint, class bigint").distinct(), "candidates")
+                 .mapInArrow(prune, "leader bigint, class bigint, size bigint").distinct(), "candidates")
 
     # The texts of all classes that met a leader, in blocks; the leader is in each of its blocks.
     one_text = sized.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    blocks = met.groupBy("leader").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    needed = F.ceil(F.greatest(F.count("*") / block, F.sum("size") / BLOCK_WINDOWS)).cast("int")
+    blocks = met.groupBy("leader").agg(needed.alias("blocks"))
     in_block = F.pmod(F.xxhash64("class", "leader"), F.col("blocks")).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     leaders = blocks.select("leader", F.col("leader").alias("class"), every_block.alias("block"), F.lit(0).alias("role"))
@@ -373,9 +378,9 @@ def join(df: DataFrame, id_column: str = "doc_id", text: str = "text", words: in
         where = joined.select(F.col("node").alias("class"), "component")
         alone = stored(met.join(split, "leader").join(home, "leader", "left").join(where, "class", "left")
                        .where(~F.col("component").eqNullSafe(F.col("home")) | F.col("home").isNull())
-                       .select("leader", "class", "blocks"), "alone")
+                       .select("leader", "class", "size", "blocks"), "alone")
         # Every block of members that are alone meets every block of the group.
-        crowds = split.join(alone.groupBy("leader").agg(F.ceil(F.count("*") / block).cast("int").alias("crowds")), "leader")
+        crowds = split.join(alone.groupBy("leader").agg(needed.alias("crowds")), "leader")
         each = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
         step = (F.col("crowd") * F.col("blocks") + F.col("block")).alias("block")
         in_crowd = F.pmod(F.xxhash64("leader", "class"), F.col("crowds")).cast("int")

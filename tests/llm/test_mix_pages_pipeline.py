@@ -152,6 +152,20 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     assert ids[4] <= ids[3] and ids[5] == ids[4]
 
 
+def test_pipeline_keeps_columns_of_any_name_and_empty_tables(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    clashing = ["n_words", "kept", "topic", "weight", "copies", "tokens", "row", "number", "component_id", "removed", "class"]
+    text = " ".join(f"word{i} and other{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, "en", "s")], "doc_id bigint, text string, lang string, source string") \
+        .withColumns({name: F.lit(f"own {name}") for name in clashing})
+    full, empty = docs, docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        full, empty = stage(spark, full, "").checkpoint(), stage(spark, empty, "").checkpoint()
+        assert full.columns == empty.columns == docs.columns and empty.count() == 0
+        assert {r[name] for r in full.collect() for name in clashing} <= {f"own {name}" for name in clashing}
+    assert corpus_pipeline.tokenize(spark, empty, "").count() == 0
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     # Made-up texts: a repeated row, and an id that also names a copy of another document.
