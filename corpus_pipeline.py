@@ -4,6 +4,11 @@ STAGES lists the steps. Each takes the session, the documents so far and the
 folder of the input tables, and returns documents again; the last one adds
 their token ids. ``run`` applies them in order and stores each result, so a
 stage starts from finished files.
+
+Documents travel as one column beside what a stage works on, so they may have
+columns of any name. A null or empty text is dropped by the quality rules; the
+other stages keep it, with nothing to compare, cut or count. An empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -17,10 +22,18 @@ from brickyard.llm import byte_bpe, jaccard_join, quality_rules, source_mix, suf
 from brickyard.session import run_dir
 
 
+ROW = "row"
+
+
+def beside(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the documents, and each whole document as the column ``ROW``."""
+    return docs.select(*columns, F.struct(*docs.columns).alias(ROW))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
     rules = quality_rules.order_rules(docs)
-    return quality_rules.judge(docs, rules).where("kept").select(docs.columns)
+    return quality_rules.judge(beside(docs, "text"), rules).where("kept").select(f"{ROW}.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,13 +42,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are numbered first, so that of rows with one id, too, only one of each group stays.
     """
     stored = f"{run_dir(spark, 'near-copies')}/numbered"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(stored)
+    beside(docs).withColumn("number", F.monotonically_increasing_id()).write.mode("overwrite").parquet(stored)
     numbered = spark.read.parquet(stored)
-    grouped = jaccard_join.join(numbered, id_column="_row", words=5, percent=80).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    first = (numbered.select("_row", "doc_id").join(grouped, "_row").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row")))
-    return numbered.join(first, "_row", "left_semi").select(docs.columns)
+    texts = numbered.select("number", F.col(ROW)["doc_id"].alias("doc_id"), F.col(ROW)["text"].alias("text"))
+    grouped = jaccard_join.join(texts, id_column="number", words=5, percent=80).select(
+        F.col("doc_id").alias("number"), "component_id")
+    first = (texts.select("number", "doc_id").join(grouped, "number").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "number"))["number"].alias("number")))
+    return numbered.join(first, "number", "left_semi").select(f"{ROW}.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +68,9 @@ def sample_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A document drawn several times gives as many rows, so small groups grow as much as large ones shrink.
     """
-    labelled = source_mix.label(docs, source_mix.fit_topics(docs))
-    drawn = source_mix.mix(labelled).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return drawn.select(docs.columns)
+    labelled = source_mix.label(beside(docs, "doc_id", "text", "source", "lang"), source_mix.fit_topics(docs))
+    drawn = source_mix.mix(labelled).select(ROW, F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return drawn.select(f"{ROW}.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
