@@ -39,7 +39,8 @@ ARC_FIELDS = {1: "URL IP-address Archive-date Content-type Archive-length",
               2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename "
                  "Archive-length"}
 RECORD_END = "\r\n\r\n"
-RECORDS = pa.schema([("key", pa.int64()), ("url", pa.string()), ("address", pa.string()), ("date", pa.string()),
+# ``tie`` orders records without a key.
+RECORDS = pa.schema([("key", pa.int64()), ("tie", pa.string()), ("url", pa.string()), ("address", pa.string()), ("date", pa.string()),
                      ("media_type", pa.string()), ("record_id", pa.string()), ("digest", pa.string()),
                      ("head", pa.binary()), ("payload", pa.binary())])
 ARCHIVED = pa.schema([("key", pa.int64()), ("record_id", pa.string()), ("record_type", pa.string()),
@@ -137,7 +138,7 @@ def arc_records(spark: SparkSession, folder: str) -> DataFrame:
             digest, date, key = sha1(payload), fields["Archive-date"], record_key(http)
             name = f"{fields['URL']} {date} {'' if key is None else key} {digest}"
             yield len(content), (
-                key, fields["URL"], fields["IP-address"],
+                key, f"{date} {fields['URL']}" if key is None else "", fields["URL"], fields["IP-address"],
                 f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z", fields["Content-type"],
                 f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>", digest, head, payload)
 
@@ -152,12 +153,10 @@ def arc_records(spark: SparkSession, folder: str) -> DataFrame:
 def convert(spark: SparkSession, arc_folder: str, warc_folder: str) -> None:
     """Writes the records of all ARC files in one folder to WARC files in another."""
     records = arc_records(spark, arc_folder)
-    # Nulls are smallest, so a record with a key outranks one without.
-    rank = F.when(F.col("key").isNull(), F.struct(F.lit(None).cast("bigint").alias("key"), "date", "record_id")).otherwise(
-        F.struct("key", F.lit("").alias("date"), F.lit("").alias("record_id")))
     http = F.col("head").isNotNull()
-    latest = records.where(http).groupBy("digest").agg(F.max(F.struct(rank.alias("rank"), "record_id")).alias("latest"))
-    revisit = F.coalesce(http & (rank < F.col("latest.rank")), F.lit(False))
+    # Nulls are smallest, so a record with a key outranks one without.
+    latest = records.where(http).groupBy("digest").agg(F.max(F.struct("key", "tie", "record_id")).alias("latest"))
+    revisit = F.coalesce(http & (F.struct("key", "tie") < F.struct("latest.key", "latest.tie")), F.lit(False))
     block = F.when(http, F.concat(F.col("head"), F.lit(b"\r\n\r\n"), F.when(revisit, F.lit(b"")).otherwise(
         F.col("payload")))).otherwise(F.col("payload"))
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value)
