@@ -16,6 +16,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Streams keep every clean line in their de-duplication state (late lines are
+# never dropped), so state lives in RocksDB on local disk, not on the heap, and
+# all of an executor's stores share one bounded piece of memory. Counting the
+# stored rows would cost a second look-up for each line.
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
+    f"{_ROCKSDB}.boundedMemoryUsage": "true",
+    f"{_ROCKSDB}.maxMemoryUsageMB": "500",
+    f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
+}
+
 # Settings tuned for the analytics jobs. AQE re-plans joins at run time: a
 # dimension that turns out small after filtering becomes a broadcast, and a
 # partition swollen by a hot key (one product takes a tenth of all lines) is
@@ -29,11 +43,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Streams keep every clean line in their de-duplication state (late lines
-    # are never dropped), so state lives in RocksDB on local disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_CONF,
 }
 
 

@@ -9,13 +9,14 @@ Aggregates run in update mode. Each micro-batch's changed rows are written
 by ``foreachBatch`` into a changelog folder partitioned by batch id with
 dynamic partition overwrite, so a batch replayed after a restart replaces its
 own partition rather than adding to it. The current result is the latest
-changelog row per key. The clean table itself is a plain file sink, whose
+changelog row per key; only the city report logs what each batch adds. The clean table itself is a plain file sink, whose
 commit log makes it exactly-once across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from brickyard.functions.dates import month_key
 from brickyard.operators.quality import clean_lines
 from brickyard.operators.reports import margin_percent, rounded
 from brickyard.plans.loads import merge_clean_batch, merge_inventory_snapshots
+from brickyard.session import STATE_CONF
 
 BATCH = "batch_id"
 
@@ -46,8 +48,22 @@ def inventory_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Session settings for streams started inside; each stream keeps a copy, the session gets its own back."""
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    try:
+        for key, value in STATE_CONF.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _start(spark: SparkSession, writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    with _state_on_disk(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:
@@ -59,7 +75,7 @@ def start_sales_clean(raw: DataFrame, table_path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Stream the clean lines into a stored Parquet table (append, exactly once)."""
     writer = clean_stream(raw).writeStream.format("parquet").option("path", table_path).outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    return _start(raw.sparkSession, writer, checkpoint, trigger)
 
 
 def start_sales_clean_merge(raw: DataFrame, table_path: str, checkpoint: str,
@@ -79,7 +95,7 @@ def start_sales_clean_merge(raw: DataFrame, table_path: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_clean_batch(spark, batch, table_path)
 
-    return _start(raw.writeStream.outputMode("append").foreachBatch(merge), checkpoint, trigger)
+    return _start(spark, raw.writeStream.outputMode("append").foreachBatch(merge), checkpoint, trigger)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -99,7 +115,7 @@ def latest_changes(spark: SparkSession, path: str, keys: Sequence[str], values:
 
 def _start_changes(updates: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = updates.writeStream.outputMode("update").foreachBatch(changelog_writer(path))
-    return _start(writer, checkpoint, trigger)
+    return _start(updates.sparkSession, writer, checkpoint, trigger)
 
 
 # ---- running reports -------------------------------------------------------
@@ -139,21 +155,26 @@ def category_revenue_view(spark: SparkSession, log_path: str) -> DataFrame:
 
 def start_city_revenue(raw: DataFrame, customers: DataFrame, log_path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Running revenue per (city, transaction id) of clean lines.
+    """Revenue per (city, transaction id) that each micro-batch of clean lines adds.
 
-    Streaming aggregates cannot count distinct values, so state is kept per
-    (city, id); the view counts the ids and sums their revenue per city.
+    Streaming aggregates cannot count distinct values, and running totals per
+    id would be a second state as large as the de-duplication's. So the log
+    keeps what each batch adds, and the view adds it up.
     """
     joined = clean_stream(raw).join(customers.select("customer_id", "city"), "customer_id")
-    updates = joined.groupBy("city", "transaction_id").agg(F.sum("net_revenue").alias("revenue_sum"))
-    return _start_changes(updates, log_path, checkpoint, trigger)
+    write = changelog_writer(log_path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("city", "transaction_id").agg(F.sum("net_revenue").alias("revenue_added")), batch_id)
+
+    return _start(raw.sparkSession, joined.writeStream.outputMode("append").foreachBatch(add), checkpoint, trigger)
 
 
 def city_revenue_view(spark: SparkSession, log_path: str) -> DataFrame:
     """Current revenue and distinct transactions per city."""
-    cur = latest_changes(spark, log_path, ["city", "transaction_id"], ["revenue_sum"])
-    return cur.groupBy("city").agg(rounded(F.sum("revenue_sum")).alias("revenue"),
-                                   F.count(F.lit(1)).cast("bigint").alias("transactions"))
+    per_id = spark.read.parquet(log_path).groupBy("city", "transaction_id").agg(F.sum("revenue_added").alias("revenue"))
+    return per_id.groupBy("city").agg(rounded(F.sum("revenue")).alias("revenue"),
+                                      F.count(F.lit(1)).cast("bigint").alias("transactions"))
 
 
 def start_units_sold(raw: DataFrame, log_path: str, checkpoint: str,
@@ -225,4 +246,4 @@ def start_inventory_merge(snapshots: DataFrame, table_path: str, checkpoint: str
         merge_inventory_snapshots(spark, batch, table_path)
 
     writer = snapshots.writeStream.outputMode("append").foreachBatch(merge)
-    return _start(writer, checkpoint, trigger)
+    return _start(spark, writer, checkpoint, trigger)

@@ -83,6 +83,26 @@ def test_streamed_reports_equal_batch_reports(spark, feed):
               quality.audit_summary(raw).collect())
 
 
+def test_streams_keep_one_state_on_disk_whatever_the_session_has(spark, feed):
+    key, own = "spark.sql.streaming.stateStore.providerClass", spark.conf.get(
+        "spark.sql.streaming.stateStore.providerClass")
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    customers = read_table(spark, tables_dir("odd"), "customers")
+    source = f"{feed[0]}/state/source"
+    feed[1].write.parquet(source)
+    spark.conf.set(key, in_memory)
+    try:
+        query = streams.start_city_revenue(streams.raw_stream(spark, source), customers,
+                                           f"{feed[0]}/state/log", f"{feed[0]}/state/ckpt")
+        assert spark.conf.get(key) == in_memory
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, own)
+    states = query.lastProgress["stateOperators"]
+    assert [s["operatorName"] for s in states] == ["dedupe"]
+    assert any(name.startswith("rocksdb") for name in states[0]["customMetrics"])
+
+
 def test_streamed_snapshots_equal_batch_merge(spark, tmp_path):
     inv = read_table(spark, tables_dir("odd"), "inventory")
     cut = inv.selectExpr("percentile_approx(snapshot_at, 0.5)").first()[0]
