@@ -54,6 +54,8 @@ LOADED_FILES = schemas.T.StructType([
     schemas.T.StructField(SOURCE_FILE, schemas.T.StringType()), schemas.T.StructField("bad_lines", schemas.T.LongType()),
     schemas.T.StructField(LOAD, schemas.T.LongType())])
 
+CLEAN_BUILT = schemas.T.StructType([schemas.T.StructField(LOAD, schemas.T.LongType())])
+
 
 def _relative(path: F.Column, root: str) -> F.Column:
     """``path`` relative to the folder ``root`` (the same for listing URIs and input file names)."""
@@ -82,10 +84,14 @@ def nightly_sales_load(spark: SparkSession, landing_dir: str, store_dir: str) ->
     the last load listed. The list is written last, so a load stopped before
     that is done again under the same number and replaces its own partition.
     Repeated lines inside or across files are data and stay. The run's staging
-    copy of the parsed files is removed once the raw table is written. Returns
-    the rebuilt, stored clean table.
+    copy of the parsed files is removed once the raw table is written.
+
+    The clean table is rebuilt from all loads, and the last of them is noted
+    when it is complete. A run that finds that load noted and nothing new
+    leaves the table as it is. Returns the stored clean table.
     """
-    raw_path, files_path, clean_path = (f"{store_dir}/{name}" for name in ("sales_raw", "loaded_files", "sales_clean"))
+    raw_path, files_path, clean_path, built_path = (
+        f"{store_dir}/{name}" for name in ("sales_raw", "loaded_files", "sales_clean", "sales_clean_built"))
     listed = _read_or_empty(spark, files_path, LOADED_FILES)
     pending = landing_files(spark, landing_dir).join(listed, SOURCE_FILE, "left_anti")
     names = [r[SOURCE_FILE] for r in pending.orderBy(SOURCE_FILE).collect()]
@@ -103,8 +109,12 @@ def nightly_sales_load(spark: SparkSession, landing_dir: str, store_dir: str) ->
         (spark.createDataFrame([(name,) for name in names], f"{SOURCE_FILE} string").join(bad, SOURCE_FILE, "left")
          .coalesce(1).write.mode("overwrite").parquet(f"{files_path}/{LOAD}={load}"))
         _remove_own_folder(spark, staging)
-    raw = _read_or_empty(spark, raw_path, RAW_STORED)
-    quality.sales_clean(raw).write.mode("overwrite").parquet(clean_path)
+    last, built = (_read_or_empty(spark, path, schema).agg(F.max(LOAD)).first()[0]
+                   for path, schema in ((files_path, LOADED_FILES), (built_path, CLEAN_BUILT)))
+    if last is None or built != last or not _exists(spark, f"{clean_path}/_SUCCESS"):
+        raw = _read_or_empty(spark, raw_path, RAW_STORED)
+        quality.sales_clean(raw).write.mode("overwrite").parquet(clean_path)
+        spark.createDataFrame([(last,)], CLEAN_BUILT).coalesce(1).write.mode("overwrite").parquet(built_path)
     return spark.read.schema(schemas.SALES_CLEAN).parquet(clean_path)
 
 

@@ -78,6 +78,22 @@ def test_csv_sink_replaces_earlier_output(spark, tmp_path):
     assert len(files) == 1 and text == 'category,total_revenue,gross_margin,margin_pct\n"a,b",1,2,\n'
 
 
+def test_clean_table_is_rebuilt_only_after_a_load_or_a_stop(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), tmp_path / "store"
+    files = lambda: sorted(f.name for f in (store / "sales_clean").glob("*.parquet"))
+    _write_day(spark, landing, "day=1", SALES_RAW[:4])
+    loads.nightly_sales_load(spark, landing, str(store))
+    built = files()
+    loads.nightly_sales_load(spark, landing, str(store))
+    assert files() == built
+    (store / "sales_clean" / "_SUCCESS").unlink()
+    loads.nightly_sales_load(spark, landing, str(store))
+    assert files() != built
+    _write_day(spark, landing, "day=2", SALES_RAW[4:])
+    clean = loads.nightly_sales_load(spark, landing, str(store))
+    same_rows(clean.collect(), quality.sales_clean(spark.createDataFrame(SALES_RAW, schemas.SALES_RAW)).collect())
+
+
 def test_named_tables_replace_and_rerun(spark, tmp_path):
     raw, products, customers = frames(spark)
     named.table_replace(products, "customers_test_view")
