@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from brickyard.functions.dates import add_months_key, month_key
 from brickyard.operators.reports import rounded_ratio
 
-DIMENSIONS = ("month", "category", "customer_type", "city")
+SALE, BUYER = ("month", "category"), ("customer_type", "city")
+DIMENSIONS = SALE + BUYER
 _AMOUNT = "decimal(38,2)"
 
 
@@ -22,13 +23,26 @@ def cube_lines(clean: DataFrame, products: DataFrame, customers: DataFrame) -> D
                     (F.col("net_revenue") - F.col("total_cost")).alias("margin")))
 
 
-def _different(lines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """How many ids fall into each single group of all dimensions, and the (group, id) rows of all other ids."""
-    group = F.struct(*DIMENSIONS)
-    span = lines.groupBy(key).agg(F.min(group).alias("low"), F.max(group).alias("high"))
-    one = span.where(F.col("low").eqNullSafe(F.col("high"))).groupBy("low").agg(F.count(F.lit(1)).alias("ids"))
-    several = span.where(~F.col("low").eqNullSafe(F.col("high"))).select(key)
-    return one.select("low.*", "ids"), lines.join(several, key, "left_semi").select(*DIMENSIONS, key).distinct()
+def _different(lines: DataFrame, key: str, name: str) -> list[DataFrame]:
+    """Parts that add up to the number of different ids in each group of each set of dimensions."""
+    group, buyer = F.struct(*DIMENSIONS), F.struct(*BUYER)
+    span = lines.groupBy(key).agg(F.min(group).alias("low"), F.max(group).alias("high"),
+                                  F.min(buyer).alias("buyer"), F.max(buyer).alias("last_buyer"))
+    single, settled = F.col("low").eqNullSafe(F.col("high")), F.col("buyer").eqNullSafe(F.col("last_buyer"))
+    outside = F.grouping_id().alias("outside")
+    once = span.where(single).groupBy("low").agg(F.count(F.lit(1)).alias("ids")).select("low.*", "ids")
+    # Ids of one segment and city are told apart for the sets of the other dimensions only; those counts add up.
+    moving = lines.join(span.where(~single & settled).select(key), key, "left_semi").select(*DIMENSIONS, key).distinct()
+    sets = [[*part, *BUYER, key] for size in range(len(SALE) + 1) for part in combinations(SALE, size)]
+    counts = (moving.groupingSets(sets, *DIMENSIONS, key).agg(F.grouping_id().alias("_set"))
+              .groupBy("_set", *DIMENSIONS).agg(F.count(F.lit(1)).alias("ids")))
+    # The key is the last bit of a set's number and always inside.
+    added = (counts.groupingSets([["_set", *SALE, *part] for size in range(len(BUYER) + 1)
+                                  for part in combinations(BUYER, size)], "_set", *DIMENSIONS)
+             .agg((F.shiftright("_set", 1) + F.grouping_id()).alias("outside"), F.sum("ids").alias(name)).drop("_set"))
+    rest = lines.join(span.where(~settled).select(key), key, "left_semi").select(*DIMENSIONS, key).distinct()
+    return [once.cube(*DIMENSIONS).agg(outside, F.sum("ids").alias(name)), added,
+            rest.cube(*DIMENSIONS).agg(outside, F.count_distinct(key).alias(name))]
 
 
 def sales_cube(lines: DataFrame) -> DataFrame:
@@ -38,16 +52,15 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     first. Amounts are added up to the full set before the other sets are
     built from it. Different ids can't be added up, unless an id occurs in one
     group of the full set only: then it counts once in every set. Nearly all
-    transactions are such, so only the few others and the customers' months
-    are multiplied by the number of sets.
+    transactions are such. An id of one segment and city, like a customer, is
+    told apart per set of month and category, 4 instead of 16. Only the few
+    ids left are multiplied by the number of all sets.
     """
     amounts = lines.groupBy(*DIMENSIONS).agg(F.sum("net_revenue").alias("revenue"), F.sum("margin").alias("gross_margin"))
     parts = [amounts.cube(*DIMENSIONS).agg(F.grouping_id().alias("outside"), F.sum("revenue").alias("revenue"),
                                            F.sum("gross_margin").alias("gross_margin"))]
     for key, name in (("transaction_id", "transactions"), ("customer_id", "customers")):
-        one, several = _different(lines, key)
-        parts += [one.cube(*DIMENSIONS).agg(F.grouping_id().alias("outside"), F.sum("ids").alias(name)),
-                  several.cube(*DIMENSIONS).agg(F.grouping_id().alias("outside"), F.count_distinct(key).alias(name))]
+        parts += _different(lines, key, name)
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part, allowMissingColumns=True)

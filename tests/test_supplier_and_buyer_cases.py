@@ -148,3 +148,28 @@ def test_buyer_model_on_short_histories(spark, months, expected):
     customers = spark.createDataFrame([(f"C{i}",) for i in range(3)], "customer_id string")
     got = buyers.next_month_buyers(buyers.purchase_months(lines, customers)).collect()
     assert len(got) == expected and all(0 <= r.probability <= 1 for r in got)
+
+
+def test_sales_cube_tells_ids_apart_in_every_set(spark):
+    # Made-up lines: C1 and C2 stay in one segment and city, C3 moves, C4 buys once, C5 has neither.
+    places = {"C1": [("a", "x")], "C2": [("a", "y")], "C3": [("a", "x"), ("b", "x")], "C4": [("b", "y")], "C5": [(None, None)]}
+    rows = [(month, category, *places[c][i % len(places[c])], f"T{i % 5}", c, D("1.00"), D("0.50"))
+            for i, (c, month, category) in enumerate(
+                [(c, m, k) for c in ("C1", "C2", "C3", "C5") for m in ("2024-01", None, "2024-02") for k in ("k", "l")]
+                + [("C4", "2024-01", "k")])]
+    lines = spark.createDataFrame(rows, "month string, category string, customer_type string, city string, "
+                                  "transaction_id string, customer_id string, net_revenue decimal(18,2), margin decimal(18,2)")
+    expected = {}
+    for inside in range(16):
+        names = ",".join(n for i, n in enumerate(exploration.DIMENSIONS) if inside >> i & 1)
+        for row in rows:
+            group = expected.setdefault((names, *[row[i] if inside >> i & 1 else None for i in range(4)]), (set(), set()))
+            group[0].add(row[4])
+            group[1].add(row[5])
+    cube = exploration.sales_cube(lines).collect()
+    assert {tuple(r)[:5]: (r.transactions, r.customers) for r in cube} == {
+        key: (len(ids), len(buyers)) for key, (ids, buyers) in expected.items()}
+    assert len(cube) == len(expected)
+    # Only the customer who moved is told apart for all 16 sets.
+    every_set = exploration._different(lines, "customer_id", "customers")[-1]
+    assert every_set.agg({"customers": "max"}).first()[0] == 1
