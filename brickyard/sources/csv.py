@@ -113,15 +113,21 @@ def csv_scan_tolerant(spark: SparkSession, paths: list[str], schema: T.StructTyp
     return marked.withColumns({f.name: _exact(F.col(f.name), f.dataType) for f in decimals}).drop("_unparsed")
 
 
+# A file with line breaks inside fields is read by one task, so large tables are cut into files of so many rows.
+ROWS_PER_FILE = 500_000
+
+
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write headed CSV with no index column, replacing earlier output at ``path``.
 
     Fields holding commas or quotes are quoted; nulls are empty fields. Small
-    reports may ask for ``single_file``; large tables keep their partitioning.
+    reports may ask for ``single_file``; large tables keep their partitioning,
+    and no file of theirs has more than ``ROWS_PER_FILE`` rows.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
         .options(**_COMMON)
         .option("quoteAll", "false")
         .option("emptyValue", '""')
+        .option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE)
         .csv(path))

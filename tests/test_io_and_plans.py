@@ -13,7 +13,7 @@ from brickyard import jobs, schemas
 from brickyard.operators import catalog, quality
 from brickyard.operators.ordering import exclusive_prefix_sum
 from brickyard.plans import export, loads
-from brickyard.sources import catalog as named
+from brickyard.sources import catalog as named, csv
 from brickyard.sources.csv import csv_scan, csv_sink
 from brickyard.streaming import sales as streams
 from tests.conftest import same_rows
@@ -78,6 +78,13 @@ def test_csv_sink_replaces_earlier_output(spark, tmp_path):
     assert len(files) == 1 and text == 'category,total_revenue,gross_margin,margin_pct\n"a,b",1,2,\n'
 
 
+def test_large_csv_exports_come_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    csv_sink(spark.range(35).coalesce(1), str(tmp_path / "rows"))
+    assert len(list((tmp_path / "rows").glob("*.csv"))) == 4
+    assert csv_scan(spark, str(tmp_path / "rows"), spark.range(1).schema, multi_line=True).distinct().count() == 35
+
+
 def test_clean_table_is_rebuilt_only_after_a_load_or_a_stop(spark, tmp_path):
     landing, store = str(tmp_path / "landing"), tmp_path / "store"
     files = lambda: sorted(f.name for f in (store / "sales_clean").glob("*.parquet"))
