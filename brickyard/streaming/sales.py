@@ -5,11 +5,13 @@ size). Late lines count whenever they arrive: no watermark drops anything,
 so the state of the de-duplication and of each aggregate is kept in the
 checkpointed state store for as long as the stream runs.
 
-Aggregates run in update mode. Each micro-batch's changed rows are written
-by ``foreachBatch`` into a changelog folder partitioned by batch id with
-dynamic partition overwrite, so a batch replayed after a restart replaces its
-own partition rather than adding to it. The current result is the latest
-changelog row per key; only the city report logs what each batch adds. The clean table itself is a plain file sink, whose
+Aggregates with few keys run in update mode, and the log holds their changed
+rows: the current result is the latest row per key. Where keys are as many as
+transaction ids, the log holds what each micro-batch adds
+and the view adds it up, so no total per key is looked up and stored again in
+the state store. Either way ``foreachBatch`` writes each micro-batch into its
+own folder of the log, so a batch replayed after a restart replaces its rows
+rather than adding to them. The clean table itself is a plain file sink, whose
 commit log makes it exactly-once across restarts.
 """
 
@@ -99,10 +101,9 @@ def start_sales_clean_merge(raw: DataFrame, table_path: str, checkpoint: str,
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's changed rows under its batch id."""
+    """A ``foreachBatch`` function writing each batch's rows under its batch id."""
     def write(changes: DataFrame, batch_id: int) -> None:
-        (changes.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+        changes.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
     return write
 
 
@@ -118,6 +119,17 @@ def _start_changes(updates: DataFrame, path: str, checkpoint: str, trigger: dict
     return _start(updates.sparkSession, writer, checkpoint, trigger)
 
 
+def _start_additions(lines: DataFrame, keys: Sequence[str], added: F.Column, path: str, checkpoint: str,
+                     trigger: dict | None) -> StreamingQuery:
+    """Log what each micro-batch adds per key."""
+    write = changelog_writer(path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy(*keys).agg(added), batch_id)
+
+    return _start(lines.sparkSession, lines.writeStream.outputMode("append").foreachBatch(add), checkpoint, trigger)
+
+
 # ---- running reports -------------------------------------------------------
 
 def start_monthly_revenue(raw: DataFrame, log_path: str, checkpoint: str,
@@ -162,12 +174,8 @@ def start_city_revenue(raw: DataFrame, customers: DataFrame, log_path: str, chec
     keeps what each batch adds, and the view adds it up.
     """
     joined = clean_stream(raw).join(customers.select("customer_id", "city"), "customer_id")
-    write = changelog_writer(log_path)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy("city", "transaction_id").agg(F.sum("net_revenue").alias("revenue_added")), batch_id)
-
-    return _start(raw.sparkSession, joined.writeStream.outputMode("append").foreachBatch(add), checkpoint, trigger)
+    return _start_additions(joined, ["city", "transaction_id"], F.sum("net_revenue").alias("revenue_added"),
+                            log_path, checkpoint, trigger)
 
 
 def city_revenue_view(spark: SparkSession, log_path: str) -> DataFrame:
@@ -196,16 +204,19 @@ def units_sold_view(spark: SparkSession, log_path: str) -> DataFrame:
 
 def start_duplicate_ids(raw: DataFrame, log_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Report an id as soon as its second raw line arrives, with a count that keeps rising."""
-    updates = (raw.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("occurrences"))
-               .where(F.col("occurrences") > 1))
-    return _start_changes(updates, log_path, checkpoint, trigger)
+    """Count the raw lines of each id in every micro-batch.
+
+    The view reports an id as soon as its second line has arrived, in the
+    same batch or a later one, with a count that keeps rising.
+    """
+    return _start_additions(raw.select("transaction_id"), ["transaction_id"],
+                            F.count(F.lit(1)).alias("occurrences_added"), log_path, checkpoint, trigger)
 
 
 def duplicate_ids_view(spark: SparkSession, log_path: str) -> DataFrame:
     """Current ids on more than one raw line, with their counts."""
-    return latest_changes(spark, log_path, ["transaction_id"], ["occurrences"]).select(
-        "transaction_id", F.col("occurrences").cast("bigint").alias("occurrences"))
+    return (spark.read.parquet(log_path).groupBy("transaction_id")
+            .agg(F.sum("occurrences_added").cast("bigint").alias("occurrences")).where(F.col("occurrences") > 1))
 
 
 def start_line_audits(raw: DataFrame, log_path: str, checkpoint: str,

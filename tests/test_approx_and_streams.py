@@ -103,6 +103,15 @@ def test_streams_keep_one_state_on_disk_whatever_the_session_has(spark, feed):
     assert any(name.startswith("rocksdb") for name in states[0]["customMetrics"])
 
 
+def test_streams_with_many_keys_keep_no_total_per_key_in_state(spark, feed, tmp_path):
+    source = f"{tmp_path}/source"
+    feed[1].write.parquet(source)
+    for name, start in (("ids", streams.start_duplicate_ids),):
+        start(streams.raw_stream(spark, source, 1), f"{tmp_path}/{name}", f"{tmp_path}/{name}_ckpt").awaitTermination()
+        assert (tmp_path / f"{name}_ckpt" / "commits").exists()
+        assert not (tmp_path / f"{name}_ckpt" / "state").exists()
+
+
 def test_streamed_snapshots_equal_batch_merge(spark, tmp_path):
     inv = read_table(spark, tables_dir("odd"), "inventory")
     cut = inv.selectExpr("percentile_approx(snapshot_at, 0.5)").first()[0]
