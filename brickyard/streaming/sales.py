@@ -7,7 +7,7 @@ checkpointed state store for as long as the stream runs.
 
 Aggregates with few keys run in update mode, and the log holds their changed
 rows: the current result is the latest row per key. Where keys are as many as
-transaction ids, the log holds what each micro-batch adds
+products by month or transaction ids, the log holds what each micro-batch adds
 and the view adds it up, so no total per key is looked up and stored again in
 the state store. Either way ``foreachBatch`` writes each micro-batch into its
 own folder of the log, so a batch replayed after a restart replaces its rows
@@ -187,17 +187,17 @@ def city_revenue_view(spark: SparkSession, log_path: str) -> DataFrame:
 
 def start_units_sold(raw: DataFrame, log_path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Running units per product and month from raw lines, copies counted, floored at zero."""
-    updates = (raw.where(F.col("date").isNotNull())
-               .groupBy("product_id", month_key("date").alias("month"))
-               .agg(F.sum(F.greatest(F.col("quantity"), F.lit(0))).alias("sold")))
-    return _start_changes(updates, log_path, checkpoint, trigger)
+    """Units per product and month that each micro-batch of raw lines adds, copies counted, floored at zero."""
+    lines = raw.where(F.col("date").isNotNull()).select("product_id", month_key("date").alias("month"), "quantity")
+    return _start_additions(lines, ["product_id", "month"],
+                            F.sum(F.greatest(F.col("quantity"), F.lit(0))).alias("sold_added"),
+                            log_path, checkpoint, trigger)
 
 
 def units_sold_view(spark: SparkSession, log_path: str) -> DataFrame:
     """Current units sold per product and month."""
-    return (latest_changes(spark, log_path, ["product_id", "month"], ["sold"])
-            .select("product_id", "month", F.coalesce(F.col("sold"), F.lit(0)).cast("bigint").alias("sold")))
+    return (spark.read.parquet(log_path).groupBy("product_id", "month")
+            .agg(F.coalesce(F.sum("sold_added"), F.lit(0)).cast("bigint").alias("sold")))
 
 
 # ---- running audits --------------------------------------------------------

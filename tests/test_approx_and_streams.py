@@ -106,7 +106,7 @@ def test_streams_keep_one_state_on_disk_whatever_the_session_has(spark, feed):
 def test_streams_with_many_keys_keep_no_total_per_key_in_state(spark, feed, tmp_path):
     source = f"{tmp_path}/source"
     feed[1].write.parquet(source)
-    for name, start in (("ids", streams.start_duplicate_ids),):
+    for name, start in (("ids", streams.start_duplicate_ids), ("units", streams.start_units_sold)):
         start(streams.raw_stream(spark, source, 1), f"{tmp_path}/{name}", f"{tmp_path}/{name}_ckpt").awaitTermination()
         assert (tmp_path / f"{name}_ckpt" / "commits").exists()
         assert not (tmp_path / f"{name}_ckpt" / "state").exists()
