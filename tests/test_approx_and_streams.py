@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pytest
@@ -103,13 +104,18 @@ def test_streams_keep_one_state_on_disk_whatever_the_session_has(spark, feed):
     assert any(name.startswith("rocksdb") for name in states[0]["customMetrics"])
 
 
-def test_streams_with_many_keys_keep_no_total_per_key_in_state(spark, feed, tmp_path):
+def test_streams_with_many_keys_keep_no_total_per_key_in_state(spark, tmp_path):
     source = f"{tmp_path}/source"
-    feed[1].write.parquet(source)
+    for quantity in (2, -1, 5):  # one line a file, and one file a micro-batch
+        spark.createDataFrame([("T1", datetime.date(2024, 1, 5), "P1", quantity)],
+                              "transaction_id string, date date, product_id string, quantity bigint") \
+            .coalesce(1).write.mode("append").parquet(source)
     for name, start in (("ids", streams.start_duplicate_ids), ("units", streams.start_units_sold)):
         start(streams.raw_stream(spark, source, 1), f"{tmp_path}/{name}", f"{tmp_path}/{name}_ckpt").awaitTermination()
         assert (tmp_path / f"{name}_ckpt" / "commits").exists()
         assert not (tmp_path / f"{name}_ckpt" / "state").exists()
+    assert [tuple(r) for r in streams.duplicate_ids_view(spark, f"{tmp_path}/ids").collect()] == [("T1", 3)]
+    assert [tuple(r) for r in streams.units_sold_view(spark, f"{tmp_path}/units").collect()] == [("P1", "2024-01", 7)]
 
 
 def test_streamed_snapshots_equal_batch_merge(spark, tmp_path):
