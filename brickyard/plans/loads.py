@@ -25,7 +25,7 @@ from brickyard.sources.csv import csv_scan_tolerant
 SOURCE_FILE = "source_file"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table at ``path``, or an empty one before the first load."""
     return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
@@ -92,7 +92,7 @@ def nightly_sales_load(spark: SparkSession, landing_dir: str, store_dir: str) ->
     """
     raw_path, files_path, clean_path, built_path = (
         f"{store_dir}/{name}" for name in ("sales_raw", "loaded_files", "sales_clean", "sales_clean_built"))
-    listed = _read_or_empty(spark, files_path, LOADED_FILES)
+    listed = read_or_empty(spark, files_path, LOADED_FILES)
     pending = landing_files(spark, landing_dir).join(listed, SOURCE_FILE, "left_anti")
     names = [r[SOURCE_FILE] for r in pending.orderBy(SOURCE_FILE).collect()]
     if names:
@@ -109,10 +109,10 @@ def nightly_sales_load(spark: SparkSession, landing_dir: str, store_dir: str) ->
         (spark.createDataFrame([(name,) for name in names], f"{SOURCE_FILE} string").join(bad, SOURCE_FILE, "left")
          .coalesce(1).write.mode("overwrite").parquet(f"{files_path}/{LOAD}={load}"))
         _remove_own_folder(spark, staging)
-    last, built = (_read_or_empty(spark, path, schema).agg(F.max(LOAD)).first()[0]
+    last, built = (read_or_empty(spark, path, schema).agg(F.max(LOAD)).first()[0]
                    for path, schema in ((files_path, LOADED_FILES), (built_path, CLEAN_BUILT)))
     if last is None or built != last or not _exists(spark, f"{clean_path}/_SUCCESS"):
-        raw = _read_or_empty(spark, raw_path, RAW_STORED)
+        raw = read_or_empty(spark, raw_path, RAW_STORED)
         quality.sales_clean(raw).write.mode("overwrite").parquet(clean_path)
         spark.createDataFrame([(last,)], CLEAN_BUILT).coalesce(1).write.mode("overwrite").parquet(built_path)
     return spark.read.schema(schemas.SALES_CLEAN).parquet(clean_path)
@@ -120,7 +120,7 @@ def nightly_sales_load(spark: SparkSession, landing_dir: str, store_dir: str) ->
 
 def rejected_files(spark: SparkSession, store_dir: str) -> DataFrame:
     """Files the nightly load rejected, with their number of bad lines (a missing or wrong header counts as one)."""
-    return _read_or_empty(spark, f"{store_dir}/loaded_files", LOADED_FILES).where("bad_lines > 0").drop(LOAD)
+    return read_or_empty(spark, f"{store_dir}/loaded_files", LOADED_FILES).where("bad_lines > 0").drop(LOAD)
 
 
 # ---- clean-table upsert ----------------------------------------------------
@@ -131,6 +131,28 @@ CLEAN_STORED = schemas.T.StructType(schemas.SALES_CLEAN.fields + [
     schemas.T.StructField(SALE_MONTH, schemas.T.StringType())])
 
 
+def new_lines(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The clean lines of a batch of raw lines, each once, without those equal in all ten columns to a stored one.
+
+    One grouping of both removes the copies and looks up the stored lines, so
+    each line is shuffled once, and the copies inside a task are one row by then.
+    """
+    marked = [df.select(*schemas.SALES_COLUMNS, F.lit(is_stored).alias("_stored"))
+              for df, is_stored in ((quality.clean_lines(batch), False), (stored, True))]
+    return (marked[0].unionByName(marked[1]).groupBy(*schemas.SALES_COLUMNS).agg(F.max("_stored").alias("_stored"))
+            .where(~F.col("_stored")).drop("_stored"))
+
+
+def in_months_of(batch: DataFrame) -> F.Column:
+    """A filter for the sale dates that share a month with a clean line of ``batch``, and for missing dates.
+
+    Its bounds are plain dates, so a scan skips what is stored for other months.
+    """
+    months = quality.clean_lines(batch).agg(F.collect_set(F.trunc("date", "month"))).first()[0]
+    spans = [F.col("date").between(F.lit(month), F.last_day(F.lit(month))) for month in sorted(months)]
+    return reduce(lambda a, b: a | b, spans, F.col("date").isNull())
+
+
 def merge_clean_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Merge one night's raw lines into the stored clean table.
 
@@ -142,21 +164,20 @@ def merge_clean_batch(spark: SparkSession, batch: DataFrame, table_path: str) ->
     nothing the second time, and a batch re-applied after a stop mid-write
     inserts only what is still missing.
     """
-    cleaned = quality.sales_clean(batch).withColumn(SALE_MONTH, month_key("date")).persist()
-    months = cleaned.agg(F.collect_set(F.coalesce(SALE_MONTH, F.lit(NO_MONTH)))).first()[0]
+    sale_month = F.coalesce(month_key("date"), F.lit(NO_MONTH))
+    months = quality.clean_lines(batch).agg(F.collect_set(sale_month)).first()[0]
+    if not months:
+        return
     folders = [path for m in months if _exists(spark, path := f"{table_path}/{SALE_MONTH}={m}")]
-    fresh = cleaned
-    if folders:
-        stored = spark.read.schema(CLEAN_STORED).option("basePath", table_path).parquet(*folders)
-        fresh = cleaned.join(stored, _null_safe_match(cleaned, stored, schemas.SALES_COLUMNS), "left_anti")
-    if months:
-        fresh.write.mode("append").partitionBy(SALE_MONTH).parquet(table_path)
-    cleaned.unpersist()
+    stored = (spark.read.schema(CLEAN_STORED).option("basePath", table_path).parquet(*folders) if folders
+              else spark.createDataFrame([], CLEAN_STORED))
+    (new_lines(batch, stored).withColumn(SALE_MONTH, month_key("date"))
+     .write.mode("append").partitionBy(SALE_MONTH).parquet(table_path))
 
 
 def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored clean table in its ten columns."""
-    return _read_or_empty(spark, table_path, CLEAN_STORED).select(*schemas.SALES_COLUMNS)
+    return read_or_empty(spark, table_path, CLEAN_STORED).select(*schemas.SALES_COLUMNS)
 
 
 # ---- stock snapshot merge --------------------------------------------------
@@ -182,7 +203,7 @@ def merge_inventory_snapshots(spark: SparkSession, batch: DataFrame, table_path:
 
 def read_inventory_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest stored snapshot of every product and month, in its eight columns."""
-    return inventory.latest_snapshots(_read_or_empty(spark, table_path, schemas.INVENTORY)) \
+    return inventory.latest_snapshots(read_or_empty(spark, table_path, schemas.INVENTORY)) \
         .select(*schemas.INVENTORY_COLUMNS)
 
 
@@ -214,7 +235,7 @@ def merge_supplier_offers(spark: SparkSession, batch: DataFrame, store_dir: str)
     buckets = incoming.agg(F.collect_set(BUCKET)).first()[0]
     if not buckets:
         return
-    stored = _read_or_empty(spark, offers_path, OFFERS_STORED).where(F.col(BUCKET).isin(buckets))
+    stored = read_or_empty(spark, offers_path, OFFERS_STORED).where(F.col(BUCKET).isin(buckets))
     incoming.join(stored, [BUCKET, "offer_id"], "left_anti").hint("rebalance", BUCKET) \
         .write.mode("append").partitionBy(BUCKET).parquet(offers_path)
     offers = spark.read.schema(OFFERS_STORED).parquet(offers_path).where(F.col(BUCKET).isin(buckets))
@@ -225,4 +246,4 @@ def merge_supplier_offers(spark: SparkSession, batch: DataFrame, store_dir: str)
 
 def read_cost_history(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored periods of cost per supplier and product."""
-    return _read_or_empty(spark, f"{store_dir}/history", COSTS_STORED).drop(BUCKET)
+    return read_or_empty(spark, f"{store_dir}/history", COSTS_STORED).drop(BUCKET)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brickyard import jobs, schemas
-from brickyard.operators import catalog, quality
+from brickyard.operators import catalog, quality, reports
 from brickyard.operators.ordering import exclusive_prefix_sum
 from brickyard.plans import export, loads
 from brickyard.sources import catalog as named, csv
@@ -193,6 +193,13 @@ def test_clean_upsert_is_idempotent(spark, tmp_path):
     same_rows(loads.read_clean_table(spark, table).collect(), quality.sales_clean(raw).collect())
 
 
+def test_clean_upsert_writes_a_small_batch_to_one_file(spark, tmp_path):
+    lines = [(f"T{n}", *SALES_RAW[0][1:]) for n in range(50)]
+    loads.merge_clean_batch(spark, spark.createDataFrame(lines, schemas.SALES_RAW), str(tmp_path / "clean"))
+    assert len(list((tmp_path / "clean").glob("*/*.parquet"))) == 1
+    assert loads.read_clean_table(spark, str(tmp_path / "clean")).count() == 50
+
+
 def test_snapshot_merge_keeps_latest_and_is_idempotent(spark, tmp_path):
     table = str(tmp_path / "inv")
     rows = [("P1", "2024-01", 1, 1, 1, 1, 120, dt.datetime(2024, 2, 1)),
