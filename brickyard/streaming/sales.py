@@ -28,7 +28,8 @@ from brickyard import schemas
 from brickyard.functions.dates import month_key
 from brickyard.operators.quality import clean_lines
 from brickyard.operators.reports import margin_percent, rounded
-from brickyard.plans.loads import merge_clean_batch, merge_inventory_snapshots
+from brickyard.plans.loads import (
+    in_months_of, merge_clean_batch, merge_inventory_snapshots, new_lines, read_or_empty)
 from brickyard.session import STATE_CONF
 
 BATCH = "batch_id"
@@ -75,9 +76,20 @@ def clean_stream(raw: DataFrame) -> DataFrame:
 
 def start_sales_clean(raw: DataFrame, table_path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Stream the clean lines into a stored Parquet table (append, exactly once)."""
-    writer = clean_stream(raw).writeStream.format("parquet").option("path", table_path).outputMode("append")
-    return _start(raw.sparkSession, writer, checkpoint, trigger)
+    """Stream the clean lines into a stored Parquet table, each line once.
+
+    The table itself tells which lines have been seen. A micro-batch reads the
+    sale months it has lines for; its own lines are stored in order of date, so
+    that later ones can skip the rest. A batch replayed after a restart adds
+    only what is still missing.
+    """
+    spark = raw.sparkSession
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stored = read_or_empty(spark, table_path, schemas.SALES_CLEAN).where(in_months_of(batch))
+        new_lines(batch, stored).sortWithinPartitions("date").write.mode("append").parquet(table_path)
+
+    return _start(spark, raw.writeStream.outputMode("append").foreachBatch(add), checkpoint, trigger)
 
 
 def start_sales_clean_merge(raw: DataFrame, table_path: str, checkpoint: str,

@@ -225,6 +225,26 @@ def test_clean_stream_survives_a_restart(spark, tmp_path):
         ("2024-01", 245), ("2024-02", 45), ("2024-04", 343), ("2024-05", 110)]
 
 
+def _run_with_last_batch_replayed(spark, tmp_path, start):
+    """Three files in three micro-batches; the last is done again, as after a stop before it was noted as complete."""
+    feed, ckpt = str(tmp_path / "feed"), tmp_path / "ckpt"
+    for rows in (SALES_RAW[:6], SALES_RAW[6:], SALES_RAW[:3] + SALES_RAW[-2:]):
+        spark.createDataFrame(rows, schemas.SALES_RAW).coalesce(1).write.mode("append").parquet(feed)
+        start(streams.raw_stream(spark, feed, 1), str(ckpt)).awaitTermination()
+    for name in ("2", ".2.crc"):
+        (ckpt / "commits" / name).unlink(missing_ok=True)
+    start(streams.raw_stream(spark, feed, 1), str(ckpt)).awaitTermination()
+    assert (ckpt / "commits" / "2").exists()
+    assert not (ckpt / "state").exists()
+
+
+def test_clean_stream_keeps_no_second_copy_of_its_lines(spark, tmp_path):
+    table = str(tmp_path / "table")
+    _run_with_last_batch_replayed(spark, tmp_path, lambda s, c: streams.start_sales_clean(s, table, c))
+    same_rows(spark.read.schema(schemas.SALES_CLEAN).parquet(table).collect(),
+              quality.sales_clean(spark.createDataFrame(SALES_RAW, schemas.SALES_RAW)).collect())
+
+
 def test_merging_clean_stream_survives_a_restart(spark, tmp_path):
     feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
     for rows in (SALES_RAW[:7], SALES_RAW[7:], SALES_RAW[:3]):
