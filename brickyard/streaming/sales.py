@@ -142,20 +142,39 @@ def _start_additions(lines: DataFrame, keys: Sequence[str], added: F.Column, pat
     return _start(lines.sparkSession, lines.writeStream.outputMode("append").foreachBatch(add), checkpoint, trigger)
 
 
+def _start_clean_additions(raw: DataFrame, report: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                           trigger: dict | None) -> StreamingQuery:
+    """Log the report on the clean lines that each micro-batch is the first to bring.
+
+    These lines are stored with the checkpoint, in a folder per micro-batch and
+    in order of date. A batch is compared with the earlier folders only, so one
+    replayed after a restart finds the same lines again and replaces its own.
+    """
+    spark, seen = raw.sparkSession, f"{checkpoint}/lines"
+    schema = schemas.T.StructType([*schemas.SALES_CLEAN.fields, schemas.T.StructField(BATCH, schemas.T.LongType())])
+    store, write = changelog_writer(seen), changelog_writer(path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_or_empty(spark, seen, schema).where((F.col(BATCH) < batch_id) & in_months_of(batch))
+        store(new_lines(batch, earlier).sortWithinPartitions("date"), batch_id)
+        write(report(spark.read.schema(schemas.SALES_CLEAN).parquet(f"{seen}/{BATCH}={batch_id}")), batch_id)
+
+    return _start(spark, raw.writeStream.outputMode("append").foreachBatch(add), checkpoint, trigger)
+
+
 # ---- running reports -------------------------------------------------------
 
 def start_monthly_revenue(raw: DataFrame, log_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Running revenue per month of the clean lines; a repeated line counts once."""
-    updates = (clean_stream(raw).groupBy(month_key("date").alias("month"))
-               .agg(F.sum("net_revenue").alias("revenue_sum")))
-    return _start_changes(updates, log_path, checkpoint, trigger)
+    """Revenue per month that each micro-batch of clean lines adds; a repeated line counts once."""
+    def report(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(month_key("date").alias("month")).agg(F.sum("net_revenue").alias("revenue_added"))
+    return _start_clean_additions(raw, report, log_path, checkpoint, trigger)
 
 
 def monthly_revenue_view(spark: SparkSession, log_path: str) -> DataFrame:
     """Current monthly revenue, rounded half away from zero."""
-    return (latest_changes(spark, log_path, ["month"], ["revenue_sum"])
-            .select("month", rounded(F.col("revenue_sum")).alias("revenue")))
+    return spark.read.parquet(log_path).groupBy("month").agg(rounded(F.sum("revenue_added")).alias("revenue"))
 
 
 def start_category_revenue(raw: DataFrame, products: DataFrame, log_path: str, checkpoint: str,

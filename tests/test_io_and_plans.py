@@ -245,6 +245,13 @@ def test_clean_stream_keeps_no_second_copy_of_its_lines(spark, tmp_path):
               quality.sales_clean(spark.createDataFrame(SALES_RAW, schemas.SALES_RAW)).collect())
 
 
+def test_monthly_stream_counts_a_replayed_batch_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+    _run_with_last_batch_replayed(spark, tmp_path, lambda s, c: streams.start_monthly_revenue(s, log, c))
+    assert sorted(tuple(r) for r in streams.monthly_revenue_view(spark, log).collect()) == [
+        ("2024-01", 245), ("2024-02", 45), ("2024-04", 343), ("2024-05", 110)]
+
+
 def test_merging_clean_stream_survives_a_restart(spark, tmp_path):
     feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
     for rows in (SALES_RAW[:7], SALES_RAW[7:], SALES_RAW[:3]):
