@@ -179,21 +179,21 @@ def monthly_revenue_view(spark: SparkSession, log_path: str) -> DataFrame:
 
 def start_category_revenue(raw: DataFrame, products: DataFrame, log_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Running revenue and margin per category of clean lines (a stream-static join to products)."""
-    joined = clean_stream(raw).join(products.select("product_id", "category"), "product_id")
-    updates = joined.groupBy("category").agg(
-        F.sum("net_revenue").alias("revenue_sum"),
-        F.sum(F.col("net_revenue") - F.col("total_cost")).alias("margin_sum"))
-    return _start_changes(updates, log_path, checkpoint, trigger)
+    """Revenue and margin per category that each micro-batch of clean lines adds, summed per product before the join."""
+    def report(lines: DataFrame) -> DataFrame:
+        per_product = lines.groupBy("product_id").agg(
+            F.sum("net_revenue").alias("revenue"), F.sum(F.col("net_revenue") - F.col("total_cost")).alias("margin"))
+        return per_product.join(products.select("product_id", "category"), "product_id").groupBy("category").agg(
+            F.sum("revenue").alias("revenue_added"), F.sum("margin").alias("margin_added"))
+    return _start_clean_additions(raw, report, log_path, checkpoint, trigger)
 
 
 def category_revenue_view(spark: SparkSession, log_path: str) -> DataFrame:
     """Current category revenue, margin and margin percent."""
-    cur = latest_changes(spark, log_path, ["category"], ["revenue_sum", "margin_sum"])
-    return cur.select(
-        "category", rounded(F.col("revenue_sum")).alias("total_revenue"),
-        rounded(F.col("margin_sum")).alias("gross_margin"),
-        margin_percent(F.col("margin_sum"), F.col("revenue_sum")).alias("margin_pct"))
+    revenue, margin = F.sum("revenue_added"), F.sum("margin_added")
+    return spark.read.parquet(log_path).groupBy("category").agg(
+        rounded(revenue).alias("total_revenue"), rounded(margin).alias("gross_margin"),
+        margin_percent(margin, revenue).alias("margin_pct"))
 
 
 def start_city_revenue(raw: DataFrame, customers: DataFrame, log_path: str, checkpoint: str,

@@ -252,6 +252,14 @@ def test_monthly_stream_counts_a_replayed_batch_once(spark, tmp_path):
         ("2024-01", 245), ("2024-02", 45), ("2024-04", 343), ("2024-05", 110)]
 
 
+def test_category_stream_counts_a_replayed_batch_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+    clean = quality.sales_clean(spark.createDataFrame(SALES_RAW, schemas.SALES_RAW))
+    products = clean.select("product_id", F.lit("all").alias("category")).distinct()
+    _run_with_last_batch_replayed(spark, tmp_path, lambda s, c: streams.start_category_revenue(s, products, log, c))
+    same_rows(streams.category_revenue_view(spark, log).collect(), reports.revenue_by_category(clean, products).collect())
+
+
 def test_merging_clean_stream_survives_a_restart(spark, tmp_path):
     feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
     for rows in (SALES_RAW[:7], SALES_RAW[7:], SALES_RAW[:3]):
