@@ -1,18 +1,15 @@
 """Structured Streaming versions of the cleaning, audits and reports.
 
 Raw lines arrive as a stream (in ``loaded_at`` order, in batches of any
-size). Late lines count whenever they arrive: no watermark drops anything,
-so the state of the de-duplication and of each aggregate is kept in the
-checkpointed state store for as long as the stream runs.
-
-Aggregates with few keys run in update mode, and the log holds their changed
-rows: the current result is the latest row per key. Where keys are as many as
-products by month or transaction ids, the log holds what each micro-batch adds
-and the view adds it up, so no total per key is looked up and stored again in
-the state store. Either way ``foreachBatch`` writes each micro-batch into its
-own folder of the log, so a batch replayed after a restart replaces its rows
-rather than adding to them. The clean table itself is a plain file sink, whose
-commit log makes it exactly-once across restarts.
+size). Late lines count whenever they arrive: no watermark drops anything, so
+every clean line is kept for as long as the stream runs, to know its copies.
+The clean table and the monthly and category reports keep them in Parquet
+files and read back only the sale months that a micro-batch has lines for; the
+city report keeps them in the checkpointed state store.
+
+Each report logs what every micro-batch adds, and its view adds it up.
+``foreachBatch`` writes each micro-batch into its own folder of the log, so a
+batch replayed after a restart replaces its rows rather than adding to them.
 """
 
 from __future__ import annotations
@@ -119,25 +116,13 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_changes(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current value of each key: its row from the latest batch of a changelog."""
-    log = spark.read.parquet(path)
-    latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH, *values)).alias("_last"))
-    return latest.select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
-
-
-def _start_changes(updates: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = updates.writeStream.outputMode("update").foreachBatch(changelog_writer(path))
-    return _start(updates.sparkSession, writer, checkpoint, trigger)
-
-
-def _start_additions(lines: DataFrame, keys: Sequence[str], added: F.Column, path: str, checkpoint: str,
+def _start_additions(lines: DataFrame, keys: Sequence[str], added: Sequence[F.Column], path: str, checkpoint: str,
                      trigger: dict | None) -> StreamingQuery:
     """Log what each micro-batch adds per key."""
     write = changelog_writer(path)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy(*keys).agg(added), batch_id)
+        write(batch.groupBy(*keys).agg(*added), batch_id)
 
     return _start(lines.sparkSession, lines.writeStream.outputMode("append").foreachBatch(add), checkpoint, trigger)
 
@@ -205,7 +190,7 @@ def start_city_revenue(raw: DataFrame, customers: DataFrame, log_path: str, chec
     keeps what each batch adds, and the view adds it up.
     """
     joined = clean_stream(raw).join(customers.select("customer_id", "city"), "customer_id")
-    return _start_additions(joined, ["city", "transaction_id"], F.sum("net_revenue").alias("revenue_added"),
+    return _start_additions(joined, ["city", "transaction_id"], [F.sum("net_revenue").alias("revenue_added")],
                             log_path, checkpoint, trigger)
 
 
@@ -221,7 +206,7 @@ def start_units_sold(raw: DataFrame, log_path: str, checkpoint: str,
     """Units per product and month that each micro-batch of raw lines adds, copies counted, floored at zero."""
     lines = raw.where(F.col("date").isNotNull()).select("product_id", month_key("date").alias("month"), "quantity")
     return _start_additions(lines, ["product_id", "month"],
-                            F.sum(F.greatest(F.col("quantity"), F.lit(0))).alias("sold_added"),
+                            [F.sum(F.greatest(F.col("quantity"), F.lit(0))).alias("sold_added")],
                             log_path, checkpoint, trigger)
 
 
@@ -241,7 +226,7 @@ def start_duplicate_ids(raw: DataFrame, log_path: str, checkpoint: str,
     same batch or a later one, with a count that keeps rising.
     """
     return _start_additions(raw.select("transaction_id"), ["transaction_id"],
-                            F.count(F.lit(1)).alias("occurrences_added"), log_path, checkpoint, trigger)
+                            [F.count(F.lit(1)).alias("occurrences_added")], log_path, checkpoint, trigger)
 
 
 def duplicate_ids_view(spark: SparkSession, log_path: str) -> DataFrame:
@@ -252,20 +237,19 @@ def duplicate_ids_view(spark: SparkSession, log_path: str) -> DataFrame:
 
 def start_line_audits(raw: DataFrame, log_path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Running totals of bad-quantity and missing-discount lines (one global aggregate)."""
-    updates = raw.groupBy(F.lit(0).alias("total")).agg(
-        F.count_if(F.col("quantity") <= 0).alias("bad_quantity_rows"),
-        F.count_if(F.col("discount_pct").isNull()).alias("missing_discount_rows"))
-    return _start_changes(updates, log_path, checkpoint, trigger)
+    """Count the bad-quantity and missing-discount lines of every micro-batch."""
+    return _start_additions(raw.select("quantity", "discount_pct"), [], [
+        F.count_if(F.col("quantity") <= 0).alias("bad_quantity_added"),
+        F.count_if(F.col("discount_pct").isNull()).alias("missing_discount_added")], log_path, checkpoint, trigger)
 
 
 def audit_summary_view(spark: SparkSession, audits_path: str, duplicates_path: str) -> DataFrame:
     """Current audit totals: line audits plus the number of ids seen more than once."""
-    lines = latest_changes(spark, audits_path, ["total"], ["bad_quantity_rows", "missing_discount_rows"])
+    lines = spark.read.parquet(audits_path)
     dups = duplicate_ids_view(spark, duplicates_path)
     nothing = F.lit(None).cast("bigint")
-    stacked = (lines.select(F.col("bad_quantity_rows").cast("bigint").alias("bad"),
-                            F.col("missing_discount_rows").cast("bigint").alias("missing"), nothing.alias("dup"))
+    stacked = (lines.select(F.col("bad_quantity_added").alias("bad"),
+                            F.col("missing_discount_added").alias("missing"), nothing.alias("dup"))
                .unionByName(dups.agg(nothing.alias("bad"), nothing.alias("missing"),
                                      F.count(F.lit(1)).cast("bigint").alias("dup"))))
     return stacked.agg(F.coalesce(F.sum("bad"), F.lit(0)).cast("bigint").alias("bad_quantity_rows"),

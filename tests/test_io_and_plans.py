@@ -260,6 +260,15 @@ def test_category_stream_counts_a_replayed_batch_once(spark, tmp_path):
     same_rows(streams.category_revenue_view(spark, log).collect(), reports.revenue_by_category(clean, products).collect())
 
 
+def test_audit_stream_counts_a_replayed_batch_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+    _run_with_last_batch_replayed(spark, tmp_path, lambda s, c: streams.start_line_audits(s, log, c))
+    rows = SALES_RAW + SALES_RAW[:3] + SALES_RAW[-2:]
+    raw = spark.createDataFrame(rows, schemas.SALES_RAW)
+    got = spark.read.parquet(log).agg(F.sum("bad_quantity_added"), F.sum("missing_discount_added")).first()
+    assert tuple(got) == tuple(quality.audit_summary(raw).first())[:2]
+
+
 def test_merging_clean_stream_survives_a_restart(spark, tmp_path):
     feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
     for rows in (SALES_RAW[:7], SALES_RAW[7:], SALES_RAW[:3]):
