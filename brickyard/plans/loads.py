@@ -27,10 +27,10 @@ SOURCE_FILE = "source_file"
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table at ``path``, or an empty one before the first load."""
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
@@ -65,7 +65,7 @@ def _relative(path: F.Column, root: str) -> F.Column:
 
 def landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Paths, relative to ``landing_dir``, of the CSV files waiting there (contents are not read)."""
-    if not _exists(spark, landing_dir):
+    if not exists(spark, landing_dir):
         return spark.createDataFrame([], f"{SOURCE_FILE} string")
     listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
               .option("recursiveFileLookup", "true").load(landing_dir).select("path"))
@@ -111,7 +111,7 @@ def nightly_sales_load(spark: SparkSession, landing_dir: str, store_dir: str) ->
         _remove_own_folder(spark, staging)
     last, built = (read_or_empty(spark, path, schema).agg(F.max(LOAD)).first()[0]
                    for path, schema in ((files_path, LOADED_FILES), (built_path, CLEAN_BUILT)))
-    if last is None or built != last or not _exists(spark, f"{clean_path}/_SUCCESS"):
+    if last is None or built != last or not exists(spark, f"{clean_path}/_SUCCESS"):
         raw = read_or_empty(spark, raw_path, RAW_STORED)
         quality.sales_clean(raw).write.mode("overwrite").parquet(clean_path)
         spark.createDataFrame([(last,)], CLEAN_BUILT).coalesce(1).write.mode("overwrite").parquet(built_path)
@@ -168,7 +168,7 @@ def merge_clean_batch(spark: SparkSession, batch: DataFrame, table_path: str) ->
     months = quality.clean_lines(batch).agg(F.collect_set(sale_month)).first()[0]
     if not months:
         return
-    folders = [path for m in months if _exists(spark, path := f"{table_path}/{SALE_MONTH}={m}")]
+    folders = [path for m in months if exists(spark, path := f"{table_path}/{SALE_MONTH}={m}")]
     stored = (spark.read.schema(CLEAN_STORED).option("basePath", table_path).parquet(*folders) if folders
               else spark.createDataFrame([], CLEAN_STORED))
     (new_lines(batch, stored).withColumn(SALE_MONTH, month_key("date"))
@@ -193,7 +193,7 @@ def merge_inventory_snapshots(spark: SparkSession, batch: DataFrame, table_path:
     """
     incoming = inventory.latest_snapshots(batch)
     months = incoming.agg(F.collect_set("month")).first()[0]
-    folders = [path for m in months if _exists(spark, path := f"{table_path}/month={m}")]
+    folders = [path for m in months if exists(spark, path := f"{table_path}/month={m}")]
     if folders:
         stored = spark.read.schema(schemas.INVENTORY).option("basePath", table_path).parquet(*folders)
         incoming = incoming.join(stored, _null_safe_match(incoming, stored, ["product_id", "month"])

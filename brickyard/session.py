@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Streams keep every clean line in their de-duplication state (late lines are
+# The city stream keeps every clean line in its de-duplication state (late lines are
 # never dropped), so state lives in RocksDB on local disk, not on the heap, and
 # all of an executor's stores share one bounded piece of memory. Counting the
 # stored rows would cost a second look-up for each line.

@@ -26,7 +26,7 @@ from brickyard.functions.dates import month_key
 from brickyard.operators.quality import clean_lines
 from brickyard.operators.reports import margin_percent, rounded
 from brickyard.plans.loads import (
-    in_months_of, merge_clean_batch, merge_inventory_snapshots, new_lines, read_or_empty)
+    exists, in_months_of, merge_clean_batch, merge_inventory_snapshots, new_lines, read_or_empty)
 from brickyard.session import STATE_CONF
 
 BATCH = "batch_id"
@@ -81,6 +81,8 @@ def start_sales_clean(raw: DataFrame, table_path: str, checkpoint: str,
     only what is still missing.
     """
     spark = raw.sparkSession
+    if exists(spark, f"{table_path}/_spark_metadata"):  # readers would see only the files listed there
+        raise ValueError(f"{table_path} was written by a file sink: name a new table and checkpoint")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         stored = read_or_empty(spark, table_path, schemas.SALES_CLEAN).where(in_months_of(batch))
@@ -93,9 +95,8 @@ def start_sales_clean_merge(raw: DataFrame, table_path: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Stream the clean lines into the stored table by merging each micro-batch.
 
-    The same result as :func:`start_sales_clean`, with the stored table
-    (partitioned by sale month) as the de-duplication state instead of the
-    state store: each micro-batch is de-duplicated with a map-side combine,
+    The same lines as :func:`start_sales_clean` stores, in a table partitioned
+    by sale month: each micro-batch is de-duplicated with a map-side combine,
     so a very hot group of copies collapses before any shuffle, and only the
     stored months it touches are read. The merge is idempotent, so a batch
     replayed after a restart inserts nothing twice. Read the result with

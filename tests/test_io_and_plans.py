@@ -245,6 +245,12 @@ def test_clean_stream_keeps_no_second_copy_of_its_lines(spark, tmp_path):
               quality.sales_clean(spark.createDataFrame(SALES_RAW, schemas.SALES_RAW)).collect())
 
 
+def test_clean_stream_refuses_a_table_whose_new_files_would_stay_unseen(spark, tmp_path):
+    (tmp_path / "table" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="file sink"):
+        streams.start_sales_clean(streams.raw_stream(spark, str(tmp_path)), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+
+
 def test_monthly_stream_counts_a_replayed_batch_once(spark, tmp_path):
     log = str(tmp_path / "log")
     _run_with_last_batch_replayed(spark, tmp_path, lambda s, c: streams.start_monthly_revenue(s, log, c))
